@@ -49,3 +49,6 @@ AGE_BAND_SQL = """CASE WHEN PRSN_AGE IS NULL OR PRSN_AGE > 120 THEN 'unknown'
   WHEN PRSN_AGE < 16 THEN '<16' WHEN PRSN_AGE <= 20 THEN '16-20' WHEN PRSN_AGE <= 24 THEN '21-24'
   WHEN PRSN_AGE <= 34 THEN '25-34' WHEN PRSN_AGE <= 44 THEN '35-44' WHEN PRSN_AGE <= 54 THEN '45-54'
   WHEN PRSN_AGE <= 64 THEN '55-64' ELSE '65-120' END"""
+
+
+CUR_SQL = current_crashes_sql()
