@@ -14,6 +14,7 @@ from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
 from roadlens.operators.dedup import current_crashes, dedup_rows, units_by_key
+from roadlens.operators.graph import bipartite_components
 from roadlens.operators.pairs import pairs_per_key
 from roadlens.operators.ranking import dense_rank_all, top_k
 from roadlens.plans.crash_analytics import write_table
@@ -555,3 +556,25 @@ def units_dedup_by_key_job(spark: SparkSession, source_dir: str, output: str | N
     """Reduce units to one row per vehicle key, write the table and read it back."""
     reduced = units_by_key(CrashTables(spark, source_dir).units)
     return write_table(reduced, output or shared_path(spark, "units_by_key"))
+
+
+# ---------------------------------------------------------------------------------------
+# Crashes linked through shared vehicles.
+
+def linked_crash_groups(units: DataFrame) -> DataFrame:
+    """Crashes connected (transitively) through a shared usable VIN, with group id and size.
+
+    'NA' does not link crashes here. Only VINs seen in two or more crashes form edges, and
+    the components are found on the crash-VIN graph without pairing crashes.
+    """
+    linking = units.filter(P.usable_vin() & (F.col("VIN") != "NA"))
+    edges = _vin_crashes(linking)
+    comps = bipartite_components(edges, "CRASH_ID", "VIN")
+    sizes = comps.groupBy("component").agg(_count().alias("group_size"))
+    return comps.join(sizes, "component").select(
+        "CRASH_ID", F.col("component").alias("group_id"), "group_size").filter(F.col("group_size") >= 2)
+
+
+
+def linked_crash_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return linked_crash_groups(CrashTables(spark, source_dir).units)
