@@ -68,4 +68,4 @@ def dense_rank_all(df: DataFrame, measure: str, rank_col: str = "rank") -> DataF
 def keep_top_k_values(df: DataFrame, column: str, top: DataFrame, value_col: str = "value") -> DataFrame:
     """Rows whose ``column`` is among the values of a top-k list (at most k rows, broadcast)."""
     keys = top.select(F.col(value_col).alias(column))
-    return df.join(F.broadcast(keys), column, "left_semi")
+    return df.join(F.broadcast(keys), column, "left_semi").select(*df.columns)

@@ -290,16 +290,27 @@ def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame,
     limited to the 10 most common colours and 25 most common plate states.
 
     The colour and state lists are taken over all vehicles (one row per key) before the
-    crash and make filters; both are at most 25 rows and are broadcast.
+    crash and make filters. The keyed vehicles are counted once per (make, colour, state,
+    eligible crash) — a table bounded by the label cardinalities — and the two lists and
+    the final ranking are all read from those counts, so the vehicle table is shuffled
+    and reduced only once. Both lists are at most 25 rows and are broadcast.
     """
-    units_k = units_by_key(units)
-    eligible = licensed_driver_crash_ids(persons).join(speeding_crash_ids(charges), "CRASH_ID", "left_semi")
-    kept = units_k.filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
-    kept = kept.join(eligible, "CRASH_ID", "left_semi")
-    kept = keep_top_k_values(kept, "VEH_COLOR_ID", top_colors(units_k, n_colors))
-    kept = keep_top_k_values(kept, "VEH_LIC_STATE_ID", top_plate_states(units_k, n_states))
-    counts = kept.groupBy(F.col("VEH_MAKE_ID").alias("make")).agg(F.count(F.lit(1)).alias("vehicle_count"))
-    return top_k(counts, k, "vehicle_count", ["make"]).select("rank", "make", "vehicle_count")
+    eligible = (licensed_driver_crash_ids(persons).join(speeding_crash_ids(charges), "CRASH_ID", "left_semi")
+                .distinct().withColumn("_eligible", F.lit(True)))
+    flagged = units_by_key(units).join(eligible, "CRASH_ID", "left")
+    counts = flagged.groupBy("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
+                             F.col("_eligible").isNotNull().alias("eligible")).agg(F.count(F.lit(1)).alias("n"))
+    colors = top_k(counts.filter(P.usable_label("VEH_COLOR_ID", S.COLOR_PLACEHOLDERS))
+                   .groupBy(F.col("VEH_COLOR_ID").alias("value")).agg(F.sum("n").alias("unit_count")),
+                   n_colors, "unit_count", ["value"])
+    states = top_k(counts.filter(P.usable_label("VEH_LIC_STATE_ID", S.PLATE_STATE_PLACEHOLDERS))
+                   .groupBy(F.col("VEH_LIC_STATE_ID").alias("value")).agg(F.sum("n").alias("unit_count")),
+                   n_states, "unit_count", ["value"])
+    kept = counts.filter(F.col("eligible") & P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
+    kept = keep_top_k_values(kept, "VEH_COLOR_ID", colors)
+    kept = keep_top_k_values(kept, "VEH_LIC_STATE_ID", states)
+    per_make = kept.groupBy(F.col("VEH_MAKE_ID").alias("make")).agg(F.sum("n").cast("long").alias("vehicle_count"))
+    return top_k(per_make, k, "vehicle_count", ["make"]).select("rank", "make", "vehicle_count")
 
 
 TOP_SPEEDING_MAKES_SQL = f"""
