@@ -1,9 +1,18 @@
-"""Connected components of a bipartite graph, by iterative minimum-label propagation.
+"""Connected components of a bipartite graph, by minimum-label propagation with pointer jumping.
 
 Nodes on the left (for example crashes) are linked through shared right nodes (for
-example vehicles). Labels start as the left node ids; each round, every right node takes
-the smallest label of its left nodes and every left node the smallest label of its right
-nodes. When no label changes, each component is labelled by its smallest left id.
+example vehicles). Every left node holds a label, initially its own id. Each round:
+
+1. every right node takes the smallest label of its left nodes, and every left node the
+   smallest label of its right nodes (one step along the graph);
+2. the node a label points to takes that smaller label too (hooking), so a whole tree of
+   nodes sharing a label moves at once;
+3. every left node then takes the label of its label (pointer jumping), so labels travel
+   doubling distances along long chains and the number of rounds grows with the log of
+   the component size rather than with its diameter.
+
+Labels are always ids of nodes in the same component, so when no label changes each
+component is labelled by its smallest left id.
 
 The graph is never expanded into left-left pairs, so a right node shared by very many
 left nodes costs linear, not quadratic, work. Each round's labels are checkpointed to
@@ -17,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest left id) of every left node that has an edge.
 
     Returns (left, component). Raises if the labels do not settle in ``max_rounds``.
@@ -26,12 +35,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     e = e.checkpoint(eager=True)
     labels = e.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), left)
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        with_labels = e.join(labels, left)
+        right_min = with_labels.groupBy(right).agg(F.min("label").alias("_rmin"))
+        seen = with_labels.join(right_min, right)
+        own = seen.groupBy(left).agg(F.min("_rmin").alias("label"))
+        hooked = seen.groupBy(F.col("label").alias(left)).agg(F.min("_rmin").alias("label"))
+        stepped = own.unionByName(hooked).unionByName(labels).groupBy(left).agg(F.min("label").alias("label"))
+        target = stepped.select(F.col(left).alias("_target"), F.col("label").alias("_target_label"))
+        jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
+            left, F.least("label", F.coalesce("_target_label", "label")).alias("label"))
+        flagged = jumped.join(labels.withColumnRenamed("label", "_old"), left).select(
+            left, "label", (F.col("label") != F.col("_old")).alias("_changed"))
+        flagged = flagged.checkpoint(eager=True)
+        labels = flagged.select(left, "label")
+        if flagged.filter("_changed").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

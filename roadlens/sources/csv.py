@@ -65,7 +65,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     Values with commas, quotes or surrounding spaces are quoted so they read back unchanged;
     an empty result still writes its header line.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.repartition(1).write.mode("overwrite")
        .options(**{k: v for k, v in _CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
        .option("quoteAll", "false")
        .csv(path))
