@@ -54,11 +54,16 @@ def earliest_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
     return _pick_by_order(df, keys, order_col, latest=False)
 
 
-def current_crashes(crashes: DataFrame) -> DataFrame:
+def current_crashes(crashes: DataFrame, *columns: str) -> DataFrame:
     """The current report of every crash: its latest-received row, all columns unchanged.
 
-    Rows that share a crash id and arrival time are copies, so the pick is exact.
+    Rows that share a crash id and arrival time are copies, so the pick is exact. Naming
+    the ``columns`` a query needs keeps the scan pruned to them (plus the key and arrival
+    time); with none named every column is kept.
     """
+    if columns:
+        keep = ["CRASH_ID", "RECEIVED_TS"] + [c for c in columns if c not in ("CRASH_ID", "RECEIVED_TS")]
+        crashes = crashes.select(*keep)
     return latest_by_key(crashes, ["CRASH_ID"], "RECEIVED_TS")
 
 

@@ -56,7 +56,8 @@ def speeding_crash_ids(charges: DataFrame) -> DataFrame:
 def crash_facts(crashes: DataFrame, units: DataFrame, persons: DataFrame, damages: DataFrame,
                 charges: DataFrame) -> DataFrame:
     """One summary row per crash: current report plus vehicle, person, damage and charge facts."""
-    cur = current_crashes(crashes).select("CRASH_ID", "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID")
+    cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID").select(
+        "CRASH_ID", "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID")
     u = units.groupBy("CRASH_ID").agg(
         F.count_distinct("UNIT_NBR").alias("unit_count"),
         F.bool_or(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("hit_and_run"),
@@ -107,7 +108,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def fatalities_by_county_month(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Crashes, fatal crashes and deaths (distinct person rows) per county and crash month."""
-    cur = current_crashes(crashes)
+    cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID")
     joined = cur.join(person_deaths(persons), "CRASH_ID", "left")
     return joined.groupBy("CNTY_ID", C.utc_month_start("CRASH_TS").alias("month")).agg(
         _count().alias("crash_count"),
@@ -128,7 +129,7 @@ FROM cur LEFT JOIN d USING (CRASH_ID) GROUP BY 1, 2
 
 def crashes_by_severity_year(crashes: DataFrame) -> DataFrame:
     """Current crash reports per crash year and severity label."""
-    cur = current_crashes(crashes)
+    cur = current_crashes(crashes, "CRASH_TS", "CRASH_SEV_ID")
     return cur.groupBy(C.utc_year("CRASH_TS").alias("year"), "CRASH_SEV_ID").agg(
         _count().alias("crash_count"))
 
@@ -148,7 +149,7 @@ def _share_by_county(cur: DataFrame, flagged_ids: DataFrame, count_name: str, sh
 
 def hit_and_run_by_county(crashes: DataFrame, units: DataFrame) -> DataFrame:
     """Share of current crashes per county with a hit-and-run vehicle."""
-    return _share_by_county(current_crashes(crashes), hit_and_run_crash_ids(units), "hit_and_run_crashes")
+    return _share_by_county(current_crashes(crashes, "CNTY_ID"), hit_and_run_crash_ids(units), "hit_and_run_crashes")
 
 
 HIT_AND_RUN_BY_COUNTY_SQL = f"""
@@ -162,7 +163,7 @@ FROM cur LEFT JOIN h USING (CRASH_ID) GROUP BY 1
 
 def speeding_share_by_county(crashes: DataFrame, charges: DataFrame) -> DataFrame:
     """Share of current crashes per county with a speeding-related charge."""
-    return _share_by_county(current_crashes(crashes), speeding_crash_ids(charges), "speeding_crashes")
+    return _share_by_county(current_crashes(crashes, "CNTY_ID"), speeding_crash_ids(charges), "speeding_crashes")
 
 
 SPEEDING_SHARE_BY_COUNTY_SQL = f"""
@@ -176,7 +177,8 @@ FROM cur LEFT JOIN s USING (CRASH_ID) GROUP BY 1
 
 def alcohol_crashes_by_county(crashes: DataFrame, units: DataFrame) -> DataFrame:
     """Current crashes and alcohol-involved crashes per county and crash year."""
-    cur = current_crashes(crashes).join(_flag_ids(alcohol_crash_ids(units), "_f"), "CRASH_ID", "left")
+    cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID").join(
+        _flag_ids(alcohol_crash_ids(units), "_f"), "CRASH_ID", "left")
     return cur.groupBy("CNTY_ID", C.utc_year("CRASH_TS").alias("year")).agg(
         _count().alias("crash_count"), F.count_if(F.col("_f").isNotNull()).alias("alcohol_crashes"))
 
@@ -191,7 +193,7 @@ FROM cur LEFT JOIN a USING (CRASH_ID) GROUP BY 1, 2
 
 def crash_hour_weekday(crashes: DataFrame) -> DataFrame:
     """Current crashes per ISO weekday (1 = Monday) and UTC hour."""
-    cur = current_crashes(crashes)
+    cur = current_crashes(crashes, "CRASH_TS")
     return cur.groupBy(C.iso_weekday("CRASH_TS").alias("weekday"), C.utc_hour("CRASH_TS").alias("hour")).agg(
         _count().alias("crash_count"))
 
@@ -205,7 +207,7 @@ FROM ({CUR}) GROUP BY 1, 2
 
 def monthly_trend_yoy(crashes: DataFrame) -> DataFrame:
     """Crashes per month with the same month a year earlier and the percentage change."""
-    monthly = current_crashes(crashes).groupBy(C.utc_month_start("CRASH_TS").alias("month")).agg(
+    monthly = current_crashes(crashes, "CRASH_TS").groupBy(C.utc_month_start("CRASH_TS").alias("month")).agg(
         _count().alias("crash_count"))
     prev = monthly.select(F.add_months("month", 12).alias("month"),
                           F.col("crash_count").alias("prev_year_count"))
@@ -226,7 +228,7 @@ FROM m a LEFT JOIN m b ON b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
 
 def rolling_7day_county(crashes: DataFrame) -> DataFrame:
     """Daily crashes per county and the trailing seven-calendar-day total."""
-    daily = current_crashes(crashes).groupBy("CNTY_ID", C.utc_date("CRASH_TS").alias("day")).agg(
+    daily = current_crashes(crashes, "CRASH_TS", "CNTY_ID").groupBy("CNTY_ID", C.utc_date("CRASH_TS").alias("day")).agg(
         _count().alias("crash_count"))
     w = Window.partitionBy("CNTY_ID").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return daily.withColumn("rolling_7d", F.sum("crash_count").over(w).cast("long"))
@@ -243,7 +245,7 @@ FROM d
 
 def top_counties_per_year(crashes: DataFrame, n: int = 3) -> DataFrame:
     """The n counties with most current crashes in each year, ties to the smaller name."""
-    counts = current_crashes(crashes).groupBy(C.utc_year("CRASH_TS").alias("year"), "CNTY_ID").agg(
+    counts = current_crashes(crashes, "CRASH_TS", "CNTY_ID").groupBy(C.utc_year("CRASH_TS").alias("year"), "CNTY_ID").agg(
         _count().alias("crash_count"))
     ranked = top_per_group(counts, ["year"], "crash_count", ["CNTY_ID"], n=n, rank_col="rank")
     return ranked.select("year", "rank", "CNTY_ID", "crash_count")
@@ -260,7 +262,7 @@ FROM r WHERE rank <= 3
 
 def weather_light_severity(crashes: DataFrame) -> DataFrame:
     """Share of serious or fatal current crashes per weather and light condition."""
-    cur = current_crashes(crashes)
+    cur = current_crashes(crashes, "WTHR_COND_ID", "LIGHT_COND_ID", "CRASH_SEV_ID")
     out = cur.groupBy("WTHR_COND_ID", "LIGHT_COND_ID").agg(
         _count().alias("crash_count"),
         F.count_if(F.col("CRASH_SEV_ID").isin(S.FATAL_SEVERITY, S.SERIOUS_SEVERITY)).alias("severe_crashes"))
@@ -301,7 +303,7 @@ FROM crashes GROUP BY 1
 
 def hotspot_grid_cells(crashes: DataFrame, k: int = 20) -> DataFrame:
     """The k tenth-of-a-degree cells with most current crashes (positions present and not 0/0)."""
-    cur = current_crashes(crashes).filter(
+    cur = current_crashes(crashes, "LATITUDE", "LONGITUDE", "CRASH_SEV_ID").filter(
         F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
         & ~((F.col("LATITUDE") == 0) & (F.col("LONGITUDE") == 0)))
     cells = cur.groupBy(F.floor(F.col("LATITUDE") * 10).cast("int").alias("cell_lat"),
@@ -326,7 +328,7 @@ FROM c ORDER BY crash_count DESC, cell_lat, cell_lon LIMIT 20
 def multi_fatality_crashes(persons: DataFrame, crashes: DataFrame, min_deaths: int = 3) -> DataFrame:
     """Crashes with at least three deaths, with county and time of the current report if any."""
     deaths = person_deaths(persons).filter(F.col("deaths") >= min_deaths)
-    cur = current_crashes(crashes).select("CRASH_ID", "CNTY_ID", "CRASH_TS")
+    cur = current_crashes(crashes, "CNTY_ID", "CRASH_TS").select("CRASH_ID", "CNTY_ID", "CRASH_TS")
     return deaths.join(cur, "CRASH_ID", "left").select("CRASH_ID", "deaths", "CNTY_ID", "CRASH_TS")
 
 
@@ -339,7 +341,7 @@ FROM d LEFT JOIN ({CUR}) cur USING (CRASH_ID) WHERE d.deaths >= 3
 
 def crash_severity_vs_deaths(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Current reports whose severity disagrees with the deaths recorded for their persons."""
-    cur = current_crashes(crashes).select("CRASH_ID", "CRASH_SEV_ID")
+    cur = current_crashes(crashes, "CRASH_SEV_ID").select("CRASH_ID", "CRASH_SEV_ID")
     joined = cur.join(person_deaths(persons), "CRASH_ID", "left").withColumn(
         "deaths", F.coalesce(F.col("deaths"), F.lit(0)).cast("long"))
     fatal = F.col("CRASH_SEV_ID") == S.FATAL_SEVERITY

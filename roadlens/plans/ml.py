@@ -34,7 +34,7 @@ def _fatal() -> F.Column:
 
 def crash_positions(crashes: DataFrame) -> DataFrame:
     """Current crash reports with a usable position (present and not 0/0)."""
-    return current_crashes(crashes).filter(
+    return current_crashes(crashes, "LATITUDE", "LONGITUDE", "CRASH_SEV_ID").filter(
         F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
         & ~((F.col("LATITUDE") == 0) & (F.col("LONGITUDE") == 0)))
 
@@ -82,7 +82,7 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) ->
     Injury and death fields are left out, since they state the outcome being predicted.
     Each child table is aggregated per crash before the (one-to-one) joins.
     """
-    cur = current_crashes(crashes)
+    cur = current_crashes(crashes, "CRASH_TS", "CRASH_SEV_ID", "RPT_SPEED_LIMIT", *CATEGORICAL)
     u = dedup_rows(units).groupBy("CRASH_ID").agg(
         F.count_distinct("UNIT_NBR").alias("unit_count"),
         F.max(F.col("VEH_BODY_STYL_ID").isin(*S.TWO_WHEELER_STYLES).cast("int")).alias("motorcycle"),
@@ -112,8 +112,8 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) ->
             "alcohol_positive", "unrestrained", "ejected", "no_helmet", "youngest_driver", "oldest_driver")],
         (C.utc_year("CRASH_TS") - F.col("_oldest_year")).cast("double").alias("oldest_vehicle_age"),
         _fatal().cast("double").alias("label"))
-    # Missing numbers become 0 plus nothing else: counts and flags are absent when the crash
-    # has no child rows, and unknown ages or limits carry no signal of their own.
+    # Missing numbers become 0: counts and flags are absent when a crash has no child rows,
+    # and an unknown age or speed limit is treated as carrying no signal.
     return feats.fillna(0.0, subset=NUMERIC)
 
 
@@ -157,7 +157,7 @@ def _month_index(month: F.Column) -> F.Column:
 def monthly_county_counts(crashes: DataFrame) -> DataFrame:
     """Current crashes per county and month, with zero-filled months from each county's first
     month to the last month of the whole feed."""
-    cur = current_crashes(crashes)
+    cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID")
     counts = cur.groupBy("CNTY_ID", C.utc_month_start("CRASH_TS").alias("month")).agg(
         F.count(F.lit(1)).alias("crash_count"))
     span = counts.groupBy("CNTY_ID").agg(F.min("month").alias("first_month"))

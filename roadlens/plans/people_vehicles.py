@@ -270,7 +270,7 @@ def vehicle_crash_history(units: DataFrame, crashes: DataFrame) -> DataFrame:
     computed per (VIN, crash day); the first crash of a day then takes the last crash of
     the vehicle's previous crash day, found over at most one row per VIN and day.
     """
-    ts = current_crashes(crashes).select("CRASH_ID", "CRASH_TS")
+    ts = current_crashes(crashes, "CRASH_TS").select("CRASH_ID", "CRASH_TS")
     rows = _vin_crashes(units).join(ts, "CRASH_ID", "left")
     rows = rows.withColumn("_day", F.coalesce(F.unix_date(C.utc_date("CRASH_TS")), F.lit(2**31 - 1)))
     w_day = Window.partitionBy("VIN", "_day").orderBy(F.col("CRASH_TS").asc_nulls_last(), "CRASH_ID")
