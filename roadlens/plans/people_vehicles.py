@@ -380,7 +380,7 @@ MAKE_CASUALTY_RANKING_SQL = MAKE_CASUALTIES_SQL
 def crashes_without_females(persons: DataFrame) -> DataFrame:
     """Every person row of crashes in which no person is recorded exactly 'FEMALE'."""
     female = persons.filter(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
-    return persons.join(female, "CRASH_ID", "left_anti")
+    return persons.join(female.distinct(), "CRASH_ID", "left_anti")
 
 
 CRASHES_WITHOUT_FEMALES_SQL = """
@@ -402,7 +402,7 @@ SELECT CRASH_ID, CAST(count(*) AS BIGINT) AS driver_rows FROM persons WHERE {LIC
 def speeding_licensed_crashes(persons: DataFrame, charges: DataFrame) -> DataFrame:
     """Crashes having both a licensed driver and a speeding-related charge, each once."""
     return (licensed_driver_crash_ids(persons).distinct()
-            .join(speeding_crash_ids(charges), "CRASH_ID", "left_semi"))
+            .join(speeding_crash_ids(charges).distinct(), "CRASH_ID", "left_semi"))
 
 
 SPEEDING_LICENSED_CRASHES_SQL = f"""

@@ -96,7 +96,11 @@ FROM m ORDER BY pair_count DESC, make LIMIT 5
 # Hit-and-run vehicles in crashes with a licensed driver.
 
 def licensed_driver_crash_ids(persons: DataFrame) -> DataFrame:
-    """Crash ids with at least one licensed driver (see :func:`predicates.licensed_driver`)."""
+    """Crash id of every licensed-driver person row (see :func:`predicates.licensed_driver`).
+
+    One row per person row; callers that test existence take the distinct ids, so that a
+    crash with very many such persons reaches a join as a single key.
+    """
     return persons.filter(P.licensed_driver()).select("CRASH_ID")
 
 
@@ -106,7 +110,7 @@ def licensed_hit_and_run_vehicles(persons: DataFrame, units: DataFrame) -> DataF
     The licensed driver may sit in another vehicle of the same crash.
     """
     hnr = units.filter((F.col("VEH_HNR_FL") == "Y") & P.usable_vin())
-    hnr = hnr.join(licensed_driver_crash_ids(persons), "CRASH_ID", "left_semi")
+    hnr = hnr.join(licensed_driver_crash_ids(persons).distinct(), "CRASH_ID", "left_semi")
     return _scalar(hnr, "vehicle_count", F.count_distinct("VIN"))
 
 
@@ -127,7 +131,7 @@ def top_state_without_females(persons: DataFrame) -> DataFrame:
     """
     female_crashes = persons.filter(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
     rest = (persons.filter(P.usable_label("DRVR_LIC_STATE_ID", S.LICENCE_STATE_PLACEHOLDERS))
-            .join(female_crashes, "CRASH_ID", "left_anti"))
+            .join(female_crashes.distinct(), "CRASH_ID", "left_anti"))
     counts = rest.groupBy(F.col("DRVR_LIC_STATE_ID").alias("state")).agg(
         F.count(F.lit(1)).alias("person_count"))
     return top_k(counts, 1, "person_count", ["state"]).select("state", "person_count")
@@ -249,7 +253,7 @@ def insured_severe_no_property_damage(units: DataFrame, damages: DataFrame, min_
     """
     clean = no_damage_crash_flags(damages).filter("all_no_damage").select("CRASH_ID")
     severe = units.filter((P.worst_damage_level() >= min_level) & P.insured_unit()).select("CRASH_ID")
-    both = clean.join(severe, "CRASH_ID", "left_semi")
+    both = clean.join(severe.distinct(), "CRASH_ID", "left_semi")
     return _scalar(both, "crash_count", F.count_distinct("CRASH_ID"))
 
 
@@ -295,7 +299,7 @@ def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame,
     the final ranking are all read from those counts, so the vehicle table is shuffled
     and reduced only once. Both lists are at most 25 rows and are broadcast.
     """
-    eligible = (licensed_driver_crash_ids(persons).join(speeding_crash_ids(charges), "CRASH_ID", "left_semi")
+    eligible = (licensed_driver_crash_ids(persons).join(speeding_crash_ids(charges).distinct(), "CRASH_ID", "left_semi")
                 .distinct().withColumn("_eligible", F.lit(True)))
     flagged = units_by_key(units).join(eligible, "CRASH_ID", "left")
     counts = flagged.groupBy("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",

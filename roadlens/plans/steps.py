@@ -171,7 +171,7 @@ FROM p JOIN u ON p.CRASH_ID = u.CRASH_ID WHERE u.VEH_MAKE_ID <> 'NA' GROUP BY 1,
 
 def join_semi(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Hit-and-run vehicles of crashes that have a licensed driver (an existence test)."""
-    return units.filter(F.col("VEH_HNR_FL") == "Y").join(licensed_driver_crash_ids(persons), "CRASH_ID",
+    return units.filter(F.col("VEH_HNR_FL") == "Y").join(licensed_driver_crash_ids(persons).distinct(), "CRASH_ID",
                                                          "left_semi")
 
 
