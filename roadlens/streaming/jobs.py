@@ -200,8 +200,9 @@ def run_hourly_hit_and_run(spark: SparkSession, location: str, crashes: DataFram
     Unit rows stream in; ``crashes`` is the lookup (each crash's latest report). Vehicles
     and crashes are counted once each however often their rows arrive.
     """
+    # The lookup is reduced and written once per run, not recomputed in every micro-batch.
     lookup = current_crashes(crashes, "CRASH_TS").select(
-        "CRASH_ID", C.utc_hour_start("CRASH_TS").alias("window_start"))
+        "CRASH_ID", C.utc_hour_start("CRASH_TS").alias("window_start")).checkpoint(eager=True)
     unit_set = KeyedTable(spark, f"{work}/hnr_units", _HNR_UNIT, ["CRASH_ID", "UNIT_NBR"], "first")
     crash_set = KeyedTable(spark, f"{work}/hnr_crashes", _HNR_CRASH, ["CRASH_ID"], "first")
     log = f"{work}/window_changes"
