@@ -1,4 +1,4 @@
-"""Helpers that build the SQL text of the reference queries from the declared schemas."""
+"""Helpers that build the SQL statements of the queries from the declared schemas."""
 
 from __future__ import annotations
 
