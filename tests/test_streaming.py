@@ -33,10 +33,11 @@ CRASH_JOBS = {
 }
 
 
+@pytest.mark.parametrize("scale", [SRC, "odd"])
 @pytest.mark.parametrize("name", sorted(CRASH_JOBS))
-def test_crash_streams_match_sql_after_restart(spark, scratch_dir, name):
+def test_crash_streams_match_sql_after_restart(spark, scratch_dir, name, scale):
     run, sql = CRASH_JOBS[name]
-    src = data_dir(SRC)
+    src = data_dir(scale)
     full = os.path.join(scratch_dir, "full")
     files = split_table(spark, src, "crashes", full)
     live = os.path.join(scratch_dir, "live")
@@ -53,23 +54,25 @@ def test_crash_streams_match_sql_after_restart(spark, scratch_dir, name):
 
 
 UNIT_JOBS = {
-    "stream_units_dedup": (lambda spark, loc, work, **kw: J.run_units_dedup(spark, loc, work, **kw),
+    "stream_units_dedup": (lambda spark, src, loc, work, **kw: J.run_units_dedup(spark, loc, work, **kw),
                            J.STREAM_UNITS_DEDUP_SQL),
-    "stream_alcohol_crash_feed": (J.run_alcohol_crash_feed, J.STREAM_ALCOHOL_CRASH_FEED_SQL),
+    "stream_alcohol_crash_feed": (lambda spark, src, loc, work, **kw: J.run_alcohol_crash_feed(spark, loc, work, **kw),
+                                  J.STREAM_ALCOHOL_CRASH_FEED_SQL),
     "stream_hourly_hit_and_run": (
-        lambda spark, loc, work, **kw: J.run_hourly_hit_and_run(
-            spark, loc, read_table(spark, data_dir(SRC), "crashes"), work, **kw),
+        lambda spark, src, loc, work, **kw: J.run_hourly_hit_and_run(
+            spark, loc, read_table(spark, src, "crashes"), work, **kw),
         J.STREAM_HOURLY_HIT_AND_RUN_SQL),
 }
 
 
+@pytest.mark.parametrize("scale", [SRC, "odd"])
 @pytest.mark.parametrize("name", sorted(UNIT_JOBS))
-def test_unit_streams_match_sql(spark, scratch_dir, name):
+def test_unit_streams_match_sql(spark, scratch_dir, name, scale):
     run, sql = UNIT_JOBS[name]
-    src = data_dir(SRC)
+    src = data_dir(scale)
     folder = os.path.join(scratch_dir, "units")
     split_table(spark, src, "units", folder, parts=3)
-    result = run(spark, folder, os.path.join(scratch_dir, "work"), max_files_per_trigger=1)
+    result = run(spark, src, folder, os.path.join(scratch_dir, "work"), max_files_per_trigger=1)
     expected = duck(src).execute(sql).df()
     assert_same_rows(result.select(*expected.columns).toPandas(), expected)
 
