@@ -12,9 +12,12 @@ repeats rows:
   or day to another adds -1 there and +1 here), each batch's partition being replaced
   on replay; the current counts are the sums of the log.
 
-``run_*`` functions take a stream location (a folder, or a glob naming the files) and a
-work folder, run the stream until the available files are processed, and return the
-result. ``*_job`` functions run them over a folder of Parquet tables.
+Each job has three entry points. ``start_*`` takes a stream location (a folder, or a glob
+naming the files) and a work folder and starts the stream: until the available files are
+processed, or continuously with a processing-time ``trigger`` such as '1 minute'.
+``*_result`` reads the job's current result from the work folder. ``run_*`` starts the
+stream for the available files, waits, and returns the result; ``*_job`` functions do
+that over a folder of Parquet tables.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +49,12 @@ def table_stream(spark: SparkSession, location: str, declared: T.StructType,
     return conform(reader.parquet(location), declared, keep_extra=False)
 
 
-def _run(stream: DataFrame, per_batch, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _start(stream: DataFrame, per_batch, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Start a foreachBatch stream: until the available input is processed when ``trigger``
+    is None, else continuously with that processing-time interval (for example '1 minute')."""
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def _schema_of(names: list[str], declared: T.StructType) -> T.StructType:
@@ -58,16 +64,25 @@ def _schema_of(names: list[str], declared: T.StructType) -> T.StructType:
 # ---------------------------------------------------------------------------------------
 # Current-crash table.
 
-def run_crash_upsert(spark: SparkSession, location: str, work: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def _current_table(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable(spark, f"{work}/current", S.CRASHES, ["CRASH_ID"], "latest", "RECEIVED_TS")
+
+
+def start_crash_upsert(spark: SparkSession, location: str, work: str, trigger: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert crash reports into a current-crash table: latest RECEIVED_TS per crash wins."""
-    table = KeyedTable(spark, f"{work}/current", S.CRASHES, ["CRASH_ID"], "latest", "RECEIVED_TS")
+    table = _current_table(spark, work)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
 
-    _run(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch, f"{work}/checkpoint")
-    return table.read()
+    return _start(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch,
+                  f"{work}/checkpoint", trigger)
+
+
+def crash_upsert_result(spark: SparkSession, work: str) -> DataFrame:
+    """The current-crash table."""
+    return _current_table(spark, work).read()
 
 
 # ---------------------------------------------------------------------------------------
@@ -85,20 +100,24 @@ def _signed_changes(changes: DataFrame, key_of) -> DataFrame:
     return minus.unionByName(plus)
 
 
-def run_county_counts(spark: SparkSession, location: str, work: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def start_county_counts(spark: SparkSession, location: str, work: str, trigger: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Crashes per county, a crash belonging to the county of its latest-received report."""
     state = KeyedTable(spark, f"{work}/crash_county", _COUNTY_STATE, ["CRASH_ID"], "latest", "RECEIVED_TS")
-    log = f"{work}/county_changes"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         changes = state.merge(batch.select(*_COUNTY_STATE.fieldNames()), batch_id)
         deltas = _signed_changes(changes, lambda s: [F.col(f"{s}.CNTY_ID").alias("CNTY_ID")])
         write_batch_partition(deltas.groupBy("CNTY_ID").agg(F.sum("delta").cast("long").alias("delta")),
-                              log, batch_id)
+                              f"{work}/county_changes", batch_id)
+
+    return _start(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch,
+                  f"{work}/checkpoint", trigger)
 
-    _run(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch, f"{work}/checkpoint")
-    totals = read_parquet_or_empty(spark, log, _COUNTY_LOG).groupBy("CNTY_ID").agg(
+
+def county_counts_result(spark: SparkSession, work: str) -> DataFrame:
+    """Current crash count per county: the sum of the logged changes."""
+    totals = read_parquet_or_empty(spark, f"{work}/county_changes", _COUNTY_LOG).groupBy("CNTY_ID").agg(
         F.sum("delta").cast("long").alias("crash_count"))
     return totals.filter(F.col("crash_count") > 0)
 
@@ -111,11 +130,14 @@ _DAILY_LOG = T.StructType([T.StructField("day", T.DateType()), T.StructField("la
                            T.StructField("delta", T.LongType()), T.StructField("_batch", T.LongType())])
 
 
-def run_daily_counts_with_late(spark: SparkSession, location: str, work: str, late_days: int = 7,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Crashes per UTC day of their earliest-received report, split by whether it came late."""
+def start_daily_counts_with_late(spark: SparkSession, location: str, work: str, late_days: int = 7,
+                                 trigger: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Crashes per UTC day of their earliest-received report, split by whether it came late.
+
+    Each batch logs the days it changed (the updated days are emitted as late reports arrive).
+    """
     state = KeyedTable(spark, f"{work}/first_report", _FIRST_STATE, ["CRASH_ID"], "earliest", "RECEIVED_TS")
-    log = f"{work}/day_changes"
 
     def group(s: str):
         late = (F.unix_micros(F.col(f"{s}.RECEIVED_TS")) - F.unix_micros(F.col(f"{s}.CRASH_TS"))
@@ -126,10 +148,15 @@ def run_daily_counts_with_late(spark: SparkSession, location: str, work: str, la
         changes = state.merge(batch.select(*_FIRST_STATE.fieldNames()), batch_id)
         deltas = _signed_changes(changes, group)
         write_batch_partition(deltas.groupBy("day", "late").agg(F.sum("delta").cast("long").alias("delta")),
-                              log, batch_id)
+                              f"{work}/day_changes", batch_id)
+
+    return _start(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch,
+                  f"{work}/checkpoint", trigger)
 
-    _run(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch, f"{work}/checkpoint")
-    days = read_parquet_or_empty(spark, log, _DAILY_LOG).groupBy("day").agg(
+
+def daily_counts_with_late_result(spark: SparkSession, work: str) -> DataFrame:
+    """Current crashes per day with their on-time and late split."""
+    days = read_parquet_or_empty(spark, f"{work}/day_changes", _DAILY_LOG).groupBy("day").agg(
         F.sum("delta").cast("long").alias("crashes"),
         F.coalesce(F.sum(F.when(~F.col("late"), F.col("delta"))), F.lit(0)).cast("long").alias("on_time"),
         F.coalesce(F.sum(F.when(F.col("late"), F.col("delta"))), F.lit(0)).cast("long").alias("late"))
@@ -142,15 +169,17 @@ def run_daily_counts_with_late(spark: SparkSession, location: str, work: str, la
 _ALERT_STATE = _schema_of(["CRASH_ID", "RECEIVED_TS", "CNTY_ID"], S.CRASHES)
 
 
-def run_fatal_alerts(spark: SparkSession, location: str, work: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def _fatal_table(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable(spark, f"{work}/fatal", _ALERT_STATE, ["CRASH_ID"], "earliest", "RECEIVED_TS")
+
+
+def start_fatal_alerts(spark: SparkSession, location: str, work: str, trigger: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """One alert per crash the first time a report of it says fatal.
 
-    Each alert is appended once to ``<work>/alerts`` (the alert sink). The returned table
-    holds, per alerted crash, the earliest RECEIVED_TS among its fatal reports and that
-    report's county, which a fatal report arriving out of order can still correct.
+    Each alert is appended once to ``<work>/alerts`` (the alert sink).
     """
-    state = KeyedTable(spark, f"{work}/fatal", _ALERT_STATE, ["CRASH_ID"], "earliest", "RECEIVED_TS")
+    state = _fatal_table(spark, work)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fatal = batch.filter(F.col("CRASH_SEV_ID") == S.FATAL_SEVERITY).select(*_ALERT_STATE.fieldNames())
@@ -159,25 +188,35 @@ def run_fatal_alerts(spark: SparkSession, location: str, work: str,
             "CRASH_ID", F.col("new.RECEIVED_TS").alias("alert_ts"), F.col("new.CNTY_ID").alias("CNTY_ID"))
         write_batch_partition(alerts, f"{work}/alerts", batch_id)
 
-    _run(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch, f"{work}/checkpoint")
-    return state.read().select("CRASH_ID", F.col("RECEIVED_TS").alias("alert_ts"), "CNTY_ID")
+    return _start(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch,
+                  f"{work}/checkpoint", trigger)
+
+
+def fatal_alerts_result(spark: SparkSession, work: str) -> DataFrame:
+    """Per alerted crash, the earliest RECEIVED_TS among its fatal reports and that report's
+    county; a fatal report arriving out of order still corrects it."""
+    return _fatal_table(spark, work).read().select("CRASH_ID", F.col("RECEIVED_TS").alias("alert_ts"), "CNTY_ID")
 
 
 # ---------------------------------------------------------------------------------------
 # Re-sent unit rows.
 
-def run_units_dedup(spark: SparkSession, location: str, work: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def start_units_dedup(spark: SparkSession, location: str, work: str, trigger: str | None = None,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct unit row once to a Parquet table (Spark's streaming de-duplication).
 
     The de-duplication state holds one entry per distinct row; the file sink commits each
     batch exactly once, so a restart neither loses nor repeats rows.
     """
     stream = table_stream(spark, location, S.UNITS, max_files_per_trigger).dropDuplicates()
-    query = (stream.writeStream.format("parquet").option("path", f"{work}/distinct_units")
-             .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.format("parquet").option("path", f"{work}/distinct_units")
+              .option("checkpointLocation", f"{work}/checkpoint").outputMode("append"))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def units_dedup_result(spark: SparkSession, work: str) -> DataFrame:
+    """The distinct unit rows written so far."""
     return read_parquet_or_empty(spark, f"{work}/distinct_units", S.UNITS)
 
 
@@ -193,19 +232,19 @@ _HNR_LOG = T.StructType([T.StructField("window_start", T.TimestampType()),
                          T.StructField("_batch", T.LongType())])
 
 
-def run_hourly_hit_and_run(spark: SparkSession, location: str, crashes: DataFrame, work: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def start_hourly_hit_and_run(spark: SparkSession, location: str, crashes: DataFrame, work: str,
+                             trigger: str | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hit-and-run vehicles and crashes per UTC hour of crash time.
 
     Unit rows stream in; ``crashes`` is the lookup (each crash's latest report). Vehicles
     and crashes are counted once each however often their rows arrive.
     """
-    # The lookup is reduced and written once per run, not recomputed in every micro-batch.
+    # The lookup is reduced and written once per start, not recomputed in every micro-batch.
     lookup = current_crashes(crashes, "CRASH_TS").select(
         "CRASH_ID", C.utc_hour_start("CRASH_TS").alias("window_start")).checkpoint(eager=True)
     unit_set = KeyedTable(spark, f"{work}/hnr_units", _HNR_UNIT, ["CRASH_ID", "UNIT_NBR"], "first")
     crash_set = KeyedTable(spark, f"{work}/hnr_crashes", _HNR_CRASH, ["CRASH_ID"], "first")
-    log = f"{work}/window_changes"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         hnr = (batch.filter(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID", "UNIT_NBR").distinct()
@@ -217,10 +256,15 @@ def run_hourly_hit_and_run(spark: SparkSession, location: str, crashes: DataFram
             F.count(F.lit(1)).alias("hnr_units"), F.lit(0).cast("long").alias("crashes"))
         c = new_crashes.groupBy(F.col("new.window_start").alias("window_start")).agg(
             F.lit(0).cast("long").alias("hnr_units"), F.count(F.lit(1)).alias("crashes"))
-        write_batch_partition(u.unionByName(c), log, batch_id)
+        write_batch_partition(u.unionByName(c), f"{work}/window_changes", batch_id)
+
+    return _start(table_stream(spark, location, S.UNITS, max_files_per_trigger), per_batch,
+                  f"{work}/checkpoint", trigger)
 
-    _run(table_stream(spark, location, S.UNITS, max_files_per_trigger), per_batch, f"{work}/checkpoint")
-    return read_parquet_or_empty(spark, log, _HNR_LOG).groupBy("window_start").agg(
+
+def hourly_hit_and_run_result(spark: SparkSession, work: str) -> DataFrame:
+    """Hit-and-run vehicles and crashes per hour window, from the logged changes."""
+    return read_parquet_or_empty(spark, f"{work}/window_changes", _HNR_LOG).groupBy("window_start").agg(
         F.sum("hnr_units").cast("long").alias("hnr_units"), F.sum("crashes").cast("long").alias("crashes"))
 
 
@@ -231,13 +275,14 @@ _ALC_UNIT = _schema_of(["CRASH_ID", "UNIT_NBR"], S.UNITS)
 _ALC_CRASH = _schema_of(["CRASH_ID"], S.UNITS)
 
 
-def run_alcohol_crash_feed(spark: SparkSession, location: str, work: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Crashes enter the feed (``<work>/feed``) once, with their first alcohol-involved unit row.
+def _alcohol_units(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable(spark, f"{work}/alcohol_units", _ALC_UNIT, ["CRASH_ID", "UNIT_NBR"], "first")
 
-    The returned table counts, per fed crash, the distinct units with alcohol factors.
-    """
-    unit_set = KeyedTable(spark, f"{work}/alcohol_units", _ALC_UNIT, ["CRASH_ID", "UNIT_NBR"], "first")
+
+def start_alcohol_crash_feed(spark: SparkSession, location: str, work: str, trigger: str | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Crashes enter the feed (``<work>/feed``) once, with their first alcohol-involved unit row."""
+    unit_set = _alcohol_units(spark, work)
     crash_set = KeyedTable(spark, f"{work}/alcohol_crashes", _ALC_CRASH, ["CRASH_ID"], "first")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -246,8 +291,58 @@ def run_alcohol_crash_feed(spark: SparkSession, location: str, work: str,
         entered = crash_set.merge(rows.select("CRASH_ID"), batch_id).filter(F.col("old").isNull())
         write_batch_partition(entered.select("CRASH_ID"), f"{work}/feed", batch_id)
 
-    _run(table_stream(spark, location, S.UNITS, max_files_per_trigger), per_batch, f"{work}/checkpoint")
-    return unit_set.read().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("alcohol_units"))
+    return _start(table_stream(spark, location, S.UNITS, max_files_per_trigger), per_batch,
+                  f"{work}/checkpoint", trigger)
+
+
+def alcohol_crash_feed_result(spark: SparkSession, work: str) -> DataFrame:
+    """Per fed crash, the distinct units with alcohol factors seen so far."""
+    return _alcohol_units(spark, work).read().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("alcohol_units"))
+
+
+# ---------------------------------------------------------------------------------------
+# Process what is available, then return the result.
+
+def run_crash_upsert(spark: SparkSession, location: str, work: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    start_crash_upsert(spark, location, work, None, max_files_per_trigger).awaitTermination()
+    return crash_upsert_result(spark, work)
+
+
+def run_county_counts(spark: SparkSession, location: str, work: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    start_county_counts(spark, location, work, None, max_files_per_trigger).awaitTermination()
+    return county_counts_result(spark, work)
+
+
+def run_daily_counts_with_late(spark: SparkSession, location: str, work: str, late_days: int = 7,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    start_daily_counts_with_late(spark, location, work, late_days, None, max_files_per_trigger).awaitTermination()
+    return daily_counts_with_late_result(spark, work)
+
+
+def run_fatal_alerts(spark: SparkSession, location: str, work: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    start_fatal_alerts(spark, location, work, None, max_files_per_trigger).awaitTermination()
+    return fatal_alerts_result(spark, work)
+
+
+def run_units_dedup(spark: SparkSession, location: str, work: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    start_units_dedup(spark, location, work, None, max_files_per_trigger).awaitTermination()
+    return units_dedup_result(spark, work)
+
+
+def run_hourly_hit_and_run(spark: SparkSession, location: str, crashes: DataFrame, work: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    start_hourly_hit_and_run(spark, location, crashes, work, None, max_files_per_trigger).awaitTermination()
+    return hourly_hit_and_run_result(spark, work)
+
+
+def run_alcohol_crash_feed(spark: SparkSession, location: str, work: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    start_alcohol_crash_feed(spark, location, work, None, max_files_per_trigger).awaitTermination()
+    return alcohol_crash_feed_result(spark, work)
 
 
 # ---------------------------------------------------------------------------------------

@@ -106,3 +106,23 @@ def test_batch_upsert_is_order_free_and_rerunnable(spark, scratch_dir):
     CT.crash_report_upsert(spark, halves[0], path)
     again = CT.crash_report_upsert(spark, halves[1], path)
     assert_same_rows(again.toPandas(), duck(src).execute(CT.CRASH_REPORT_UPSERT_SQL).df())
+
+
+def test_continuous_stream_follows_arriving_files(spark, scratch_dir):
+    src = data_dir(SRC)
+    full = os.path.join(scratch_dir, "full")
+    files = split_table(spark, src, "crashes", full, parts=3)
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(live)
+    work = os.path.join(scratch_dir, "work")
+    os.link(os.path.join(full, files[0]), os.path.join(live, files[0]))
+    query = J.start_county_counts(spark, live, work, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        for f in files[1:]:
+            os.link(os.path.join(full, f), os.path.join(live, f))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(J.county_counts_result(spark, work).toPandas(),
+                     duck(src).execute(J.STREAM_COUNTY_COUNTS_SQL).df())
