@@ -63,13 +63,10 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.02, floor: floa
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, counters), schema)
     merged = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("est_rows"))
-    total = merged.filter("is_total").select(F.col("est_rows").alias("_n"), F.lit(0).alias("_k"))
-    items = merged.filter(~F.col("is_total")).withColumn("_k", F.lit(0))
-    # The total is a single row, so the broadcast is bounded.
-    joined = items.join(F.broadcast(total), "_k")
+    total = merged.filter("is_total").agg(F.sum("est_rows")).scalar()
     threshold = (support + floor) / 2
-    out = joined.select("value", F.col("est_rows").cast("double").alias("est_rows"),
-                        (F.col("est_rows") / F.col("_n")).alias("est_share"))
+    out = merged.filter(~F.col("is_total")).select(
+        "value", F.col("est_rows").cast("double").alias("est_rows"), (F.col("est_rows") / total).alias("est_share"))
     return out.filter(F.col("est_share") >= threshold)
 
 

@@ -160,11 +160,9 @@ def monthly_county_counts(crashes: DataFrame) -> DataFrame:
     cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID")
     counts = cur.groupBy("CNTY_ID", C.utc_month_start("CRASH_TS").alias("month")).agg(
         F.count(F.lit(1)).alias("crash_count"))
+    last_month = counts.agg(F.max("month")).scalar()
     span = counts.groupBy("CNTY_ID").agg(F.min("month").alias("first_month"))
-    last = counts.agg(F.max("month").alias("last_month")).withColumn("_k", F.lit(0))
-    # The feed's last month is one row, so this broadcast is bounded.
-    span = span.withColumn("_k", F.lit(0)).join(F.broadcast(last), "_k").drop("_k")
-    grid = span.select("CNTY_ID", F.explode(F.sequence("first_month", "last_month",
+    grid = span.select("CNTY_ID", F.explode(F.sequence("first_month", last_month,
                                                         F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return grid.join(counts, ["CNTY_ID", "month"], "left").select(
         "CNTY_ID", "month", F.coalesce(F.col("crash_count"), F.lit(0)).cast("long").alias("crash_count"))
