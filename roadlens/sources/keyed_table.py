@@ -1,19 +1,23 @@
 """A Parquet table that holds one current row per key and is merged batch by batch.
 
-Rows are stored in hash buckets of the key (a partition column), so a merge reads and
-rewrites only the buckets its batch touches (dynamic partition overwrite). Each stored
-row remembers the batch that last changed it and the value it replaced, which makes a
-merge idempotent: replaying batch ``b`` after a stop computes the same result from the
-state *before* ``b``, so a restarted stream neither loses nor repeats a change.
+The table is append-only: a merge writes only the rows its batch *changed* (new keys and
+better versions), into partitions of its own batch id, bucketed by a hash of the key.
+The current row of a key is the one written by the latest batch, since a row is only
+ever written when it beats every earlier one. So a merge never rewrites stored data;
+it reads the earlier batches' rows of the buckets it touches to find the values it
+replaces, and writes work proportional to its changes.
+
+A merge of batch ``b`` reads only batches before ``b`` and replaces only the partitions
+of batch ``b`` (dynamic partition overwrite). Replaying a batch after a stop therefore
+computes and writes exactly the same changes, so a restarted stream neither loses nor
+repeats a change. Batch ids must grow with each new batch, as Structured Streaming's
+``foreachBatch`` ids do; one table belongs to one stream checkpoint.
 
 Merge rules:
 
 * ``latest`` / ``earliest``: keep the row with the largest / smallest ``order_col``; the
   remaining columns break ties, so the pick is deterministic.
 * ``first``: keep the first row seen for a key (for sets of keys).
-
-The merged buckets are checkpointed (to the session's ``spark.checkpoint.dir``) before
-they overwrite the table, since Spark cannot overwrite files it is still reading.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import types as T
 
 from roadlens.operators.dedup import dedup_by_key, earliest_by_key, latest_by_key
 
-BUCKET, BATCH, PREV = "_bucket", "_batch", "_prev"
+BUCKET, BATCH = "_bucket", "_batch"
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -45,10 +49,10 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class KeyedTable:
-    """One current row per key in a bucketed Parquet folder."""
+    """One current row per key in an append-only, bucketed Parquet folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 keep: str = "latest", order_col: str | None = None, buckets: int = 32):
+                 keep: str = "latest", order_col: str | None = None, buckets: int = 64):
         if keep not in ("latest", "earliest", "first"):
             raise ValueError(f"unknown merge rule {keep}")
         if keep != "first" and order_col is None:
@@ -67,9 +71,8 @@ class KeyedTable:
     @property
     def storage_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [
-            T.StructField(PREV, self.schema, True),
-            T.StructField(BATCH, T.LongType(), True),
             T.StructField(BUCKET, T.IntegerType(), True),
+            T.StructField(BATCH, T.LongType(), True),
         ])
 
     def _bucket(self) -> Column:
@@ -78,9 +81,15 @@ class KeyedTable:
     def _stored(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path, self.storage_schema)
 
+    @staticmethod
+    def _latest_written(stored: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+        """Per key, the row written by the latest batch (the current row)."""
+        picked = stored.groupBy(*keys).agg(F.max(F.struct(BATCH, *columns)).alias("_row"))
+        return picked.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+
     def read(self) -> DataFrame:
-        """The current rows, without bookkeeping columns."""
-        return self._stored().select(*self.columns)
+        """The current rows."""
+        return self._latest_written(self._stored(), self.keys, self.columns)
 
     # -- merging --------------------------------------------------------------------------
 
@@ -97,13 +106,13 @@ class KeyedTable:
         first = [self.order_col] if self.order_col else []
         return F.struct(*[F.col(f"{row}.{c}") for c in first + rest])
 
-    def _better(self, new: str, base: str) -> Column:
-        """True when the batch row should replace the stored one."""
+    def _better(self, new: str, old: str) -> Column:
+        """True when the batch row should replace the current one."""
         if self.keep == "first":
             return F.lit(False)
         if self.keep == "latest":
-            return self._rank(new) > self._rank(base)
-        return self._rank(new) < self._rank(base)
+            return self._rank(new) > self._rank(old)
+        return self._rank(new) < self._rank(old)
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch; return the changes ``(keys..., old, new)`` it made.
@@ -114,28 +123,23 @@ class KeyedTable:
         data = [F.col(c) for c in self.columns]
         best = self._pick(batch.select(*data)).withColumn(BUCKET, self._bucket())
         touched = best.select(BUCKET).distinct()
-        stored = self._stored().join(F.broadcast(touched), BUCKET, "left_semi")
-
-        base = F.when(F.col(BATCH) == batch_id, F.col(PREV)).otherwise(F.struct(*data))
-        old = stored.select(*self.keys, BUCKET, base.alias("_base"), F.struct(*data).alias("_cur"),
-                            F.col(PREV).alias("_old_prev"), F.col(BATCH).alias("_old_batch"))
-        new = best.select(*self.keys, BUCKET, F.struct(*data).alias("_new"))
-        j = old.join(new, self.keys + [BUCKET], "full_outer")
-
-        inserted = F.col("_base").isNull() & F.col("_new").isNotNull()
-        replaced = F.col("_base").isNotNull() & F.col("_new").isNotNull() & self._better("_new", "_base")
-        changed = inserted | replaced
-        cur = F.when(changed, F.col("_new")).otherwise(F.col("_cur"))
-        prev = F.when(changed, F.col("_base")).otherwise(F.col("_old_prev"))
-        batch_col = F.when(changed, F.lit(batch_id).cast("long")).otherwise(F.col("_old_batch"))
-        merged = j.select(cur.alias("_row"), prev.alias(PREV), batch_col.alias(BATCH), F.col(BUCKET))
-        merged = merged.filter(F.col("_row").isNotNull()).select(
-            *[F.col("_row").getField(c).alias(c) for c in self.columns], PREV, BATCH, BUCKET)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        changes = merged.filter(F.col(BATCH) == batch_id)
-        return changes.select(*self.keys, F.col(PREV).alias("old"), F.struct(*data).alias("new"))
+        # Earlier batches only, in the touched buckets (at most ``buckets`` ids, broadcast),
+        # and only for keys of this batch.
+        earlier = (self._stored().filter(F.col(BATCH) < batch_id)
+                   .join(F.broadcast(touched), BUCKET, "left_semi")
+                   .join(best.select(*self.keys, BUCKET), self.keys + [BUCKET], "left_semi"))
+        current = self._latest_written(earlier, self.keys, self.columns)
+        old = current.select(*self.keys, F.struct(*data).alias("old"))
+        new = best.select(*self.keys, BUCKET, F.struct(*data).alias("new"))
+        j = new.join(old, self.keys, "left")
+        changed = F.col("old").isNull() | self._better("new", "old")
+        changes = j.filter(changed).select(*self.keys, BUCKET, "old", "new").checkpoint(eager=True)
+        # One file per touched bucket: the changes are small, so the shuffle is cheap.
+        (changes.select(*[F.col(f"new.{c}").alias(c) for c in self.columns], BUCKET,
+                        F.lit(batch_id).cast("long").alias(BATCH))
+         .repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, BATCH).parquet(self.path))
+        return changes.select(*self.keys, "old", "new")
 
     def next_batch_id(self) -> int:
         """One more than the largest batch id stored (0 for a new table)."""
