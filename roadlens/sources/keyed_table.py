@@ -33,6 +33,10 @@ from roadlens.operators.dedup import dedup_by_key, earliest_by_key, latest_by_ke
 
 BUCKET, BATCH = "_bucket", "_batch"
 
+# Name of the storage layout; state folders carry it so that a layout change never reads
+# folders written by another.
+LAYOUT = "append-v1"
+
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet folder at ``path``, or an empty frame of ``schema`` if nothing was written yet."""

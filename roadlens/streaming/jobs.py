@@ -34,7 +34,7 @@ from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
 from roadlens.operators.dedup import current_crashes
 from roadlens.session import shared_path
-from roadlens.sources.keyed_table import KeyedTable, read_parquet_or_empty, write_batch_partition
+from roadlens.sources.keyed_table import LAYOUT, KeyedTable, read_parquet_or_empty, write_batch_partition
 from roadlens.sources.tables import conform, read_table
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -359,7 +359,7 @@ def table_location(source_dir: str, name: str) -> str:
 
 def work_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """The job's state and result folder under the shared folder, one per source."""
-    return shared_path(spark, "streams", job, hashlib.sha1(source_dir.encode()).hexdigest()[:12])
+    return shared_path(spark, "streams", LAYOUT, job, hashlib.sha1(source_dir.encode()).hexdigest()[:12])
 
 
 def stream_crash_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
