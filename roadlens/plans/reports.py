@@ -22,6 +22,8 @@ from roadlens.operators.pairs import pair_counts
 from roadlens.operators.ranking import dense_rank_band, keep_top_k_values, top_k, top_per_group
 from roadlens.plans.sqltext import (ALCOHOL_UNIT_SQL, LICENSED_DRIVER_SQL, NO_DAMAGE_SQL,
                                     USABLE_VIN_SQL, damage_level_sql, quoted, units_by_key_sql)
+from roadlens.session import shared_path
+from roadlens.sources.csv import read_report_csv, write_single_csv
 from roadlens.sources.tables import CrashTables
 
 
@@ -362,41 +364,51 @@ def run_report(name: str, tables: CrashTables) -> DataFrame:
 
 # Jobs over a folder of Parquet tables: (spark, source_dir) -> DataFrame.
 
+def report_job(name: str, spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run one report over the delivery in ``source_dir`` and save it as one CSV file with a
+    header in ``<output_root>/<name>`` (default: under the shared folder), replacing what
+    was there; return the saved file read back with the report's column types."""
+    result = run_report(name, CrashTables(spark, source_dir))
+    path = f"{(output_root or shared_path(spark, 'reports')).rstrip('/')}/{name}"
+    write_single_csv(result, path)
+    return read_report_csv(spark, path, result.schema)
+
+
 def male_fatality_crashes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("male_fatality_crashes", CrashTables(spark, source_dir))
+    return report_job("male_fatality_crashes", spark, source_dir)
 
 
 def two_wheeler_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("two_wheeler_count", CrashTables(spark, source_dir))
+    return report_job("two_wheeler_count", spark, source_dir)
 
 
 def top_makes_airbag_deaths_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("top_makes_airbag_deaths", CrashTables(spark, source_dir))
+    return report_job("top_makes_airbag_deaths", spark, source_dir)
 
 
 def licensed_hit_and_run_vehicles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("licensed_hit_and_run_vehicles", CrashTables(spark, source_dir))
+    return report_job("licensed_hit_and_run_vehicles", spark, source_dir)
 
 
 def top_state_without_females_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("top_state_without_females", CrashTables(spark, source_dir))
+    return report_job("top_state_without_females", spark, source_dir)
 
 
 def makes_by_injury_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("makes_by_injury_rank", CrashTables(spark, source_dir))
+    return report_job("makes_by_injury_rank", spark, source_dir)
 
 
 def top_ethnicity_per_body_style_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("top_ethnicity_per_body_style", CrashTables(spark, source_dir))
+    return report_job("top_ethnicity_per_body_style", spark, source_dir)
 
 
 def top_alcohol_zip_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("top_alcohol_zip_codes", CrashTables(spark, source_dir))
+    return report_job("top_alcohol_zip_codes", spark, source_dir)
 
 
 def insured_severe_no_property_damage_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("insured_severe_no_property_damage", CrashTables(spark, source_dir))
+    return report_job("insured_severe_no_property_damage", spark, source_dir)
 
 
 def top_speeding_makes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_report("top_speeding_makes", CrashTables(spark, source_dir))
+    return report_job("top_speeding_makes", spark, source_dir)
