@@ -77,7 +77,11 @@ def top_makes_airbag_deaths(persons: DataFrame, units: DataFrame, k: int = 5) ->
     Units are de-duplicated on all columns first; persons keep their repeats.
     """
     dead = persons.filter((F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED") & (F.col("DEATH_CNT") > 0))
-    vehicles = (dedup_rows(units).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
+    # Only vehicles of crashes with such a death can pair, and removing identical rows
+    # commutes with a filter on the crash, so the (few) crash ids filter the vehicle table
+    # before its full-row de-duplication shuffles it.
+    candidates = units.join(dead.select("CRASH_ID").distinct(), "CRASH_ID", "left_semi")
+    vehicles = (dedup_rows(candidates).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
                 .select("CRASH_ID", F.col("VEH_MAKE_ID").alias("make")))
     counts = pair_counts(vehicles, dead.select("CRASH_ID"), "CRASH_ID", ["make"], [])
     return top_k(counts, k, "pair_count", ["make"]).select("rank", "make", "pair_count")

@@ -155,7 +155,8 @@ def join_inner(persons: DataFrame, units: DataFrame) -> DataFrame:
     The pair count of the inner join, computed from per-crash counts on both sides.
     """
     dead = persons.filter((F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED") & (F.col("DEATH_CNT") > 0))
-    vehicles = dedup_rows(units).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
+    candidates = units.join(dead.select("CRASH_ID").distinct(), "CRASH_ID", "left_semi")
+    vehicles = dedup_rows(candidates).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
     return pair_counts(vehicles.select("CRASH_ID", F.col("VEH_MAKE_ID").alias("make")),
                        dead.select("CRASH_ID", F.col("CRASH_ID").alias("_crash")), "CRASH_ID",
                        ["make"], ["_crash"]).select(F.col("_crash").alias("CRASH_ID"), "make", "pair_count")
