@@ -70,3 +70,18 @@ def current_crashes(crashes: DataFrame, *columns: str) -> DataFrame:
 def units_by_key(units: DataFrame) -> DataFrame:
     """One deterministic vehicle row per (CRASH_ID, UNIT_NBR)."""
     return dedup_by_key(units, ["CRASH_ID", "UNIT_NBR"])
+
+
+PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
+
+
+def distinct_persons(persons: DataFrame, *columns: str) -> DataFrame:
+    """Person rows with identical rows removed, projected to the key and ``columns``.
+
+    In the crash feed, person rows equal in (CRASH_ID, UNIT_NBR, PRSN_NBR) are copies, so
+    removing identical rows leaves one row per person key. Taking the distinct key plus
+    the needed columns gives exactly those rows while shuffling only those columns,
+    instead of every column of the table.
+    """
+    keep = list(PERSON_KEY) + [c for c in columns if c not in PERSON_KEY]
+    return persons.select(*keep).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
-from roadlens.operators.dedup import current_crashes, dedup_rows
+from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons
 from roadlens.operators.ranking import top_k, top_per_group
 from roadlens.plans.sqltext import ALCOHOL_UNIT_SQL, current_crashes_sql
 from roadlens.session import shared_path
@@ -36,7 +36,7 @@ def _flag_ids(ids: DataFrame, name: str) -> DataFrame:
 
 def person_deaths(persons: DataFrame) -> DataFrame:
     """Deaths per crash: DEATH_CNT summed over distinct person rows (NULL skipped)."""
-    return dedup_rows(persons).groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").cast("long").alias("deaths"))
+    return distinct_persons(persons, "DEATH_CNT").groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").cast("long").alias("deaths"))
 
 
 def hit_and_run_crash_ids(units: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def crash_facts(crashes: DataFrame, units: DataFrame, persons: DataFrame, damage
         F.count_distinct("UNIT_NBR").alias("unit_count"),
         F.bool_or(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("hit_and_run"),
         F.bool_or(P.alcohol_unit()).alias("alcohol"))
-    p = dedup_rows(persons).groupBy("CRASH_ID").agg(
+    p = distinct_persons(persons, "DEATH_CNT").groupBy("CRASH_ID").agg(
         F.count_distinct("UNIT_NBR", "PRSN_NBR").alias("person_count"),
         F.sum(F.coalesce(F.col("DEATH_CNT"), F.lit(0))).cast("long").alias("death_count"))
     d = dedup_rows(damages).groupBy("CRASH_ID").agg(_count().alias("damage_rows"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
-from roadlens.operators.dedup import current_crashes, dedup_rows
+from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons
 from roadlens.sources.tables import CrashTables
 
 
@@ -91,7 +91,8 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) ->
         F.max((F.col("VEH_HNR_FL") == "Y").cast("int")).alias("hit_and_run"),
         F.max(P.alcohol_unit().cast("int")).alias("alcohol_unit"),
         F.min(F.when(F.col("VEH_MOD_YEAR").between(1900, 2100), F.col("VEH_MOD_YEAR"))).alias("_oldest_year"))
-    p = dedup_rows(persons).groupBy("CRASH_ID").agg(
+    p = distinct_persons(persons, "PRSN_TYPE_ID", "PRSN_AGE", "PRSN_ALC_RSLT_ID", "PRSN_REST_ID", "PRSN_EJCT_ID",
+                         "PRSN_HELMET_ID").groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("person_count"),
         F.max((F.col("PRSN_ALC_RSLT_ID") == "Positive").cast("int")).alias("alcohol_positive"),
         F.max((F.col("PRSN_REST_ID") == "NONE").cast("int")).alias("unrestrained"),

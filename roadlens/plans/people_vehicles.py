@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
-from roadlens.operators.dedup import current_crashes, dedup_rows, units_by_key
+from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons, units_by_key
 from roadlens.operators.graph import bipartite_components
 from roadlens.operators.pairs import pairs_per_key
 from roadlens.operators.ranking import dense_rank_all, top_k
@@ -36,8 +36,9 @@ def _fixed_labels(df: DataFrame, name: str, labels: tuple[str, ...]) -> DataFram
     return df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(v) for v in labels])).alias(name))
 
 
-def _drivers(persons: DataFrame) -> DataFrame:
-    return dedup_rows(persons).filter(P.is_driver())
+def _drivers(persons: DataFrame, *columns: str) -> DataFrame:
+    """Distinct driver rows (car and motorcycle drivers) with the given columns."""
+    return distinct_persons(persons.filter(P.is_driver()), "PRSN_TYPE_ID", *columns)
 
 
 _DRIVERS_SQL = f"SELECT * FROM (SELECT DISTINCT * FROM persons) WHERE PRSN_TYPE_ID IN ({quoted(S.DRIVER_TYPES)})"
@@ -49,7 +50,7 @@ def alcohol_by_driver_age_band(persons: DataFrame, units: DataFrame) -> DataFram
     """Share of drivers involved with alcohol (positive test, or their own vehicle's factors)."""
     alcohol_units = (units.filter(P.alcohol_unit()).select("CRASH_ID", "UNIT_NBR").distinct()
                      .withColumn("_unit_alcohol", F.lit(True)))
-    drivers = _drivers(persons).join(alcohol_units, ["CRASH_ID", "UNIT_NBR"], "left")
+    drivers = _drivers(persons, "PRSN_AGE", "PRSN_ALC_RSLT_ID").join(alcohol_units, ["CRASH_ID", "UNIT_NBR"], "left")
     involved = (F.coalesce(F.col("PRSN_ALC_RSLT_ID") == "Positive", F.lit(False))
                 | F.col("_unit_alcohol").isNotNull())
     out = drivers.groupBy(P.age_band().alias("age_band")).agg(
@@ -71,7 +72,8 @@ FROM d LEFT JOIN a ON d.CRASH_ID = a.CRASH_ID AND d.UNIT_NBR = a.UNIT_NBR GROUP
 
 def motorcycle_helmet_outcomes(persons: DataFrame) -> DataFrame:
     """Motorcycle riders and deaths per helmet label (distinct person rows)."""
-    riders = dedup_rows(persons).filter(F.col("PRSN_TYPE_ID") == S.MOTORCYCLE_DRIVER)
+    riders = distinct_persons(persons.filter(F.col("PRSN_TYPE_ID") == S.MOTORCYCLE_DRIVER),
+                              "PRSN_HELMET_ID", "PRSN_INJRY_SEV_ID")
     out = riders.groupBy("PRSN_HELMET_ID").agg(
         _count().alias("riders"), F.count_if(F.col("PRSN_INJRY_SEV_ID") == S.KILLED).alias("killed"))
     return out.withColumn("killed_share", F.col("killed") / F.col("riders"))
@@ -101,7 +103,7 @@ def restraint_injury_pivot(persons: DataFrame) -> DataFrame:
                      F.col("PRSN_INJRY_SEV_ID")),
         F.lit("other"))
     columns = [c for _, c in INJURY_PIVOT] + ["other"]
-    pivoted = (dedup_rows(persons).withColumn("_sev", category)
+    pivoted = (distinct_persons(persons, "PRSN_REST_ID", "PRSN_INJRY_SEV_ID").withColumn("_sev", category)
                .groupBy("PRSN_REST_ID").pivot("_sev", columns).agg(_count()))
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns]
     total = sum((F.coalesce(F.col(c), F.lit(0)) for c in columns), F.lit(0)).cast("long").alias("total")
@@ -136,7 +138,8 @@ FROM ({units_by_key_sql()}) WHERE VEH_MAKE_ID <> 'NA' GROUP BY 1
 
 def driver_age_fatality_rate(persons: DataFrame) -> DataFrame:
     """Drivers killed per thousand, per age band and gender (distinct person rows)."""
-    out = _drivers(persons).groupBy(P.age_band().alias("age_band"), F.col("PRSN_GNDR_ID").alias("gender")).agg(
+    drivers = _drivers(persons, "PRSN_AGE", "PRSN_GNDR_ID", "PRSN_INJRY_SEV_ID")
+    out = drivers.groupBy(P.age_band().alias("age_band"), F.col("PRSN_GNDR_ID").alias("gender")).agg(
         _count().alias("drivers"), F.count_if(F.col("PRSN_INJRY_SEV_ID") == S.KILLED).alias("killed"))
     return out.withColumn("killed_per_1000", F.lit(1000.0) * F.col("killed") / F.col("drivers"))
 
@@ -304,7 +307,7 @@ FROM o
 
 def unlicensed_driver_share_by_state(persons: DataFrame) -> DataFrame:
     """Share of drivers (distinct rows) with an UNLICENSED licence type, per licence state label."""
-    out = _drivers(persons).groupBy("DRVR_LIC_STATE_ID").agg(
+    out = _drivers(persons, "DRVR_LIC_STATE_ID", "DRVR_LIC_TYPE_ID").groupBy("DRVR_LIC_STATE_ID").agg(
         _count().alias("drivers"), F.count_if(F.col("DRVR_LIC_TYPE_ID") == "UNLICENSED").alias("unlicensed"))
     return out.withColumn("share", F.col("unlicensed") / F.col("drivers"))
 
@@ -321,7 +324,8 @@ BAC_BANDS = ("0.00-0.079", "0.08-0.149", "0.15+", "not tested")
 
 def bac_level_distribution(persons: DataFrame) -> DataFrame:
     """Persons and deaths per blood-alcohol band parsed from the free-text result; all bands appear."""
-    counts = dedup_rows(persons).groupBy(P.bac_band().alias("band")).agg(
+    counts = distinct_persons(persons, "PRSN_BAC_TEST_RSLT", "PRSN_INJRY_SEV_ID").groupBy(
+        P.bac_band().alias("band")).agg(
         _count().alias("persons"), F.count_if(F.col("PRSN_INJRY_SEV_ID") == S.KILLED).alias("killed"))
     return _fixed_labels(persons, "band", BAC_BANDS).join(counts, "band", "left").select(
         "band", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("persons", "killed")])

@@ -9,7 +9,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens import schema as S
 from roadlens.plans import crash_analytics as A
 from roadlens.plans import people_vehicles as V
 from roadlens.plans import reports as R
