@@ -100,3 +100,24 @@ def test_report_plans_have_no_cartesian_product_or_python_rows(spark, name):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in FORBIDDEN), plan
+
+
+CALENDAR_JOBS = {
+    "crash_hour_weekday": A.crash_hour_weekday_job,
+    "crashes_by_severity_year": A.crashes_by_severity_year_job,
+    "rolling_7day_county": A.rolling_7day_county_job,
+    "monthly_trend_yoy": A.monthly_trend_yoy_job,
+    "late_report_summary": A.late_report_summary_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CALENDAR_JOBS))
+def test_calendar_parts_do_not_follow_the_session_time_zone(spark, name):
+    src = data_dir("sf0.01")
+    utc = CALENDAR_JOBS[name](spark, src).toPandas()
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        elsewhere = CALENDAR_JOBS[name](spark, src).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(elsewhere, utc)
