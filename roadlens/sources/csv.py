@@ -30,14 +30,20 @@ class CsvScan:
     rejected: DataFrame
 
 
-def scan_csv(spark: SparkSession, path: str, declared: T.StructType) -> CsvScan:
+def scan_csv(spark: SparkSession, path: str, declared: T.StructType | None = None) -> CsvScan:
     """Read CSV files with a header, binding columns by header name and typing them by ``declared``.
 
     Every field is first read as text, so placeholders such as 'NA' or '1E+17' stay text.
     A declared column absent from the header is NULL. A row whose non-empty field fails to
     convert to its declared type is set aside in ``rejected`` with its raw text.
     Files read together share one header layout.
+
+    Without ``declared`` the columns keep their header names and Spark infers their types
+    (an extra pass over the files); nothing is set aside then.
     """
+    if declared is None:
+        rows = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path)
+        return CsvScan(rows, rows.limit(0))
     raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
     present = set(raw.columns)
     typed, failures = [], []
@@ -59,16 +65,20 @@ def scan_csv(spark: SparkSession, path: str, declared: T.StructType) -> CsvScan:
     return CsvScan(rows, rejected)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write a (small) result as exactly one CSV part file with a header, replacing the folder.
+def write_single_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a result as CSV with a header, replacing the folder.
 
+    With ``single_file`` (for report-sized results) exactly one part file is written: only
+    the result rows pass through one task, after a shuffle, so the plan upstream stays
+    parallel. Without it every partition writes its own part file, for large results.
     Values with commas, quotes or surrounding spaces are quoted so they read back unchanged;
     an empty result still writes its header line.
     """
-    (df.repartition(1).write.mode("overwrite")
-       .options(**{k: v for k, v in _CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
-       .option("quoteAll", "false")
-       .csv(path))
+    out = df.repartition(1) if single_file else df
+    (out.write.mode("overwrite")
+        .options(**{k: v for k, v in _CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
+        .option("quoteAll", "false")
+        .csv(path))
 
 
 def read_report_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:

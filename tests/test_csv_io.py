@@ -114,3 +114,14 @@ def test_report_export_continues_after_failure_then_raises(spark, scratch_dir):
         assert got == {"two_wheeler_count": "ok", "no_such_report": "failed", "male_fatality_crashes": "ok"}
     else:
         raise AssertionError("expected the export to raise")
+
+
+def test_scan_without_schema_infers_types_and_sink_can_write_many_files(spark, scratch_dir):
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(40)], "n int, label string").repartition(4)
+    out = os.path.join(scratch_dir, "many")
+    write_single_csv(df, out, single_file=False)
+    assert len(glob.glob(os.path.join(out, "*.csv"))) == 4
+    scan = scan_csv(spark, out)
+    assert dict(scan.rows.dtypes) == {"n": "int", "label": "string"}
+    assert sorted(tuple(r) for r in scan.rows.collect()) == sorted((i, f"v{i}") for i in range(40))
+    assert scan.rejected.count() == 0
