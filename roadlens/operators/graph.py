@@ -25,12 +25,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import ensure_checkpoint_dir
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest left id) of every left node that has an edge.
 
     Returns (left, component). Raises if the labels do not settle in ``max_rounds``.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     e = e.checkpoint(eager=True)
     labels = e.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)

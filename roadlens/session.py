@@ -1,26 +1,36 @@
 """Where jobs keep intermediate and state data.
 
 Jobs that cut lineage or keep state write under the shared folder that the cluster names
-in ``spark.checkpoint.dir``. The package never changes session settings; callers set the
-folder (for example with ``spark-submit --conf spark.checkpoint.dir=...``).
+in ``spark.checkpoint.dir``. When the session does not name one, the jobs use a folder
+under the session's warehouse directory (``spark.sql.warehouse.dir``, shared storage on a
+cluster) and register it as the context's checkpoint folder. Set
+``spark.checkpoint.dir`` (for example ``spark-submit --conf spark.checkpoint.dir=...``)
+to choose the folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_FALLBACK_NAME = "_roadlens_checkpoints"
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, or an error naming the setting."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/{_FALLBACK_NAME}"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return "/".join([shared_dir(spark), "roadlens", *parts])
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (the shared one)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))

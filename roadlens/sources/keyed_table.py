@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.operators.dedup import dedup_by_key, earliest_by_key, latest_by_key
+from roadlens.session import ensure_checkpoint_dir
 
 BUCKET, BATCH = "_bucket", "_batch"
 
@@ -124,6 +125,7 @@ class KeyedTable:
         ``old`` is NULL for keys the batch inserted. Merging the same batch id again
         returns the same changes and leaves the same table.
         """
+        ensure_checkpoint_dir(self.spark)
         data = [F.col(c) for c in self.columns]
         best = self._pick(batch.select(*data)).withColumn(BUCKET, self._bucket())
         touched = best.select(BUCKET).distinct()

@@ -33,7 +33,7 @@ from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
 from roadlens.operators.dedup import current_crashes
-from roadlens.session import shared_path
+from roadlens.session import ensure_checkpoint_dir, shared_path
 from roadlens.sources.keyed_table import LAYOUT, KeyedTable, read_parquet_or_empty, write_batch_partition
 from roadlens.sources.tables import conform, read_table
 
@@ -241,6 +241,7 @@ def start_hourly_hit_and_run(spark: SparkSession, location: str, crashes: DataFr
     and crashes are counted once each however often their rows arrive.
     """
     # The lookup is reduced and written once per start, not recomputed in every micro-batch.
+    ensure_checkpoint_dir(spark)
     lookup = current_crashes(crashes, "CRASH_TS").select(
         "CRASH_ID", C.utc_hour_start("CRASH_TS").alias("window_start")).checkpoint(eager=True)
     unit_set = KeyedTable(spark, f"{work}/hnr_units", _HNR_UNIT, ["CRASH_ID", "UNIT_NBR"], "first")
