@@ -5,11 +5,22 @@ All rows are made up for the tests; columns not listed are NULL.
 
 from __future__ import annotations
 
+import pytest
+
 from roadlens import schema as S
 from roadlens.plans import reports as R
 from roadlens.sources.tables import conform
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no_ansi"], autouse=True)
+def ansi_mode(request, spark):
+    """Every edge case runs with ANSI SQL mode on and off; the answers must not change."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def frame(spark, name, columns, rows):
     types = {f.name: f.dataType.simpleString() for f in S.TABLES[name].fields}
     ddl = ", ".join(f"{c} {types[c]}" for c in columns)
