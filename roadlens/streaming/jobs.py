@@ -89,8 +89,6 @@ def crash_upsert_result(spark: SparkSession, work: str) -> DataFrame:
 # Running crash count per county.
 
 _COUNTY_STATE = _schema_of(["CRASH_ID", "RECEIVED_TS", "CNTY_ID"], S.CRASHES)
-_COUNTY_LOG = T.StructType([T.StructField("CNTY_ID", T.StringType()), T.StructField("delta", T.LongType()),
-                            T.StructField("_batch", T.LongType())])
 
 
 def _signed_changes(changes: DataFrame, key_of) -> DataFrame:
@@ -100,26 +98,45 @@ def _signed_changes(changes: DataFrame, key_of) -> DataFrame:
     return minus.unionByName(plus)
 
 
+_COUNTY_RESULT = T.StructType([T.StructField("CNTY_ID", T.StringType()),
+                               T.StructField("crash_count", T.LongType()), T.StructField("_batch", T.LongType())])
+
+
+def _latest_partition(versions: DataFrame) -> DataFrame:
+    """The rows of the latest batch partition of a versioned result table."""
+    return versions.filter(F.col("_batch") == versions.agg(F.max("_batch")).scalar()).drop("_batch")
+
+
 def start_county_counts(spark: SparkSession, location: str, work: str, trigger: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Crashes per county, a crash belonging to the county of its latest-received report."""
+    """Crashes per county, a crash belonging to the county of its latest-received report.
+
+    Each batch logs its signed changes per county and writes the updated county totals
+    (one row per county) as its own version of the result table, built from the
+    previous version; a replayed batch rebuilds the same version.
+    """
     state = KeyedTable(spark, f"{work}/crash_county", _COUNTY_STATE, ["CRASH_ID"], "latest", "RECEIVED_TS")
+    result = f"{work}/county_counts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         changes = state.merge(batch.select(*_COUNTY_STATE.fieldNames()), batch_id)
         deltas = _signed_changes(changes, lambda s: [F.col(f"{s}.CNTY_ID").alias("CNTY_ID")])
-        write_batch_partition(deltas.groupBy("CNTY_ID").agg(F.sum("delta").cast("long").alias("delta")),
-                              f"{work}/county_changes", batch_id)
+        deltas = deltas.groupBy("CNTY_ID").agg(F.sum("delta").cast("long").alias("delta"))
+        write_batch_partition(deltas, f"{work}/county_changes", batch_id)
+        before = _latest_partition(read_parquet_or_empty(spark, result, _COUNTY_RESULT)
+                                   .filter(F.col("_batch") < batch_id))
+        totals = (before.select("CNTY_ID", F.col("crash_count").alias("delta")).unionByName(deltas)
+                  .groupBy("CNTY_ID").agg(F.sum("delta").cast("long").alias("crash_count"))
+                  .filter(F.col("crash_count") > 0))
+        write_batch_partition(totals, result, batch_id)
 
     return _start(table_stream(spark, location, S.CRASHES, max_files_per_trigger), per_batch,
                   f"{work}/checkpoint", trigger)
 
 
 def county_counts_result(spark: SparkSession, work: str) -> DataFrame:
-    """Current crash count per county: the sum of the logged changes."""
-    totals = read_parquet_or_empty(spark, f"{work}/county_changes", _COUNTY_LOG).groupBy("CNTY_ID").agg(
-        F.sum("delta").cast("long").alias("crash_count"))
-    return totals.filter(F.col("crash_count") > 0)
+    """The current county totals: the latest version of the result table."""
+    return _latest_partition(read_parquet_or_empty(spark, f"{work}/county_counts", _COUNTY_RESULT))
 
 
 # ---------------------------------------------------------------------------------------
