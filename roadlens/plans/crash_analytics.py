@@ -36,7 +36,8 @@ def _flag_ids(ids: DataFrame, name: str) -> DataFrame:
 
 def person_deaths(persons: DataFrame) -> DataFrame:
     """Deaths per crash: DEATH_CNT summed over distinct person rows (NULL skipped)."""
-    return distinct_persons(persons, "DEATH_CNT").groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").cast("long").alias("deaths"))
+    return distinct_persons(persons, "DEATH_CNT").groupBy("CRASH_ID").agg(
+        F.sum("DEATH_CNT").cast("long").alias("deaths"))
 
 
 def hit_and_run_crash_ids(units: DataFrame) -> DataFrame:
@@ -245,7 +246,8 @@ FROM d
 
 def top_counties_per_year(crashes: DataFrame, n: int = 3) -> DataFrame:
     """The n counties with most current crashes in each year, ties to the smaller name."""
-    counts = current_crashes(crashes, "CRASH_TS", "CNTY_ID").groupBy(C.utc_year("CRASH_TS").alias("year"), "CNTY_ID").agg(
+    cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID")
+    counts = cur.groupBy(C.utc_year("CRASH_TS").alias("year"), "CNTY_ID").agg(
         _count().alias("crash_count"))
     ranked = top_per_group(counts, ["year"], "crash_count", ["CNTY_ID"], n=n, rank_col="rank")
     return ranked.select("year", "rank", "CNTY_ID", "crash_count")

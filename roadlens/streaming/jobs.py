@@ -419,7 +419,8 @@ def stream_alcohol_crash_feed_job(spark: SparkSession, source_dir: str) -> DataF
 # ---------------------------------------------------------------------------------------
 # The final results stated in SQL over the whole tables.
 
-STREAM_CRASH_UPSERT_SQL = "SELECT * FROM crashes QUALIFY row_number() OVER (PARTITION BY CRASH_ID ORDER BY RECEIVED_TS DESC) = 1"
+STREAM_CRASH_UPSERT_SQL = ("SELECT * FROM crashes "
+                           "QUALIFY row_number() OVER (PARTITION BY CRASH_ID ORDER BY RECEIVED_TS DESC) = 1")
 
 STREAM_COUNTY_COUNTS_SQL = f"""
 SELECT CNTY_ID, CAST(count(*) AS BIGINT) AS crash_count FROM ({STREAM_CRASH_UPSERT_SQL}) GROUP BY 1

@@ -57,7 +57,8 @@ def test_sink_writes_one_file_with_header_and_reads_back(spark, scratch_dir):
     result = E.csv_report_sink_job(spark, src, os.path.join(scratch_dir, "out"))
     expected = R.top_ethnicity_per_body_style_job(spark, src)
     assert_same_rows(result.toPandas(), expected.toPandas())
-    files = [f for f in glob.glob(os.path.join(scratch_dir, "out", "*")) if not os.path.basename(f).startswith(("_", "."))]
+    files = [f for f in glob.glob(os.path.join(scratch_dir, "out", "*"))
+             if not os.path.basename(f).startswith(("_", "."))]
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.readline().strip() == "body_style,ethnicity,pair_count"

@@ -25,7 +25,8 @@ def test_distinct_vins_within_five_percent(spark, scale):
     src = data_dir(scale)
     got = {r.make: (r.units, r.distinct_vins_est) for r in AP.approx_distinct_vins_by_make_job(spark, src).collect()}
     exact = duck(src).execute(
-        "SELECT VEH_MAKE_ID, count(*), count(DISTINCT VIN) FROM units WHERE VEH_MAKE_ID IS NOT NULL GROUP BY 1").fetchall()
+        "SELECT VEH_MAKE_ID, count(*), count(DISTINCT VIN) FROM units "
+        "WHERE VEH_MAKE_ID IS NOT NULL GROUP BY 1").fetchall()
     assert set(got) == {m for m, _, _ in exact}
     for make, rows, distinct in exact:
         assert got[make][0] == rows
