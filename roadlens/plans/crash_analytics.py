@@ -18,7 +18,7 @@ from roadlens.functions import predicates as P
 from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons
 from roadlens.operators.ranking import top_k, top_per_group
 from roadlens.plans.sqltext import ALCOHOL_UNIT_SQL, current_crashes_sql
-from roadlens.session import shared_path
+from roadlens.session import shared_path, source_tag
 from roadlens.sources.tables import CrashTables
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -371,7 +371,7 @@ def crash_facts_job(spark: SparkSession, source_dir: str, output: str | None = N
     """Build the crash summary table, write it (default: under the shared folder) and read it back."""
     t = CrashTables(spark, source_dir)
     facts = crash_facts(t.crashes, t.units, t.persons, t.damages, t.charges)
-    return write_table(facts, output or shared_path(spark, "crash_facts"))
+    return write_table(facts, output or shared_path(spark, "crash_facts", source_tag(source_dir)))
 
 
 def fatalities_by_county_month_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,13 +7,11 @@ a later report, and reloading a batch already merged changes nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens import schema as S
 from roadlens.plans.sqltext import CUR_SQL
-from roadlens.session import shared_path
+from roadlens.session import shared_path, source_tag
 from roadlens.sources.keyed_table import LAYOUT, KeyedTable
 from roadlens.sources.tables import CrashTables
 
@@ -34,6 +32,5 @@ CRASH_REPORT_UPSERT_SQL = CUR_SQL
 
 def crash_report_upsert_job(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the crash table of ``source_dir`` into the current-crash table (default: shared folder)."""
-    path = table_path or shared_path(spark, "current_crashes", LAYOUT,
-                                     hashlib.sha1(source_dir.encode()).hexdigest()[:12])
+    path = table_path or shared_path(spark, "current_crashes", LAYOUT, source_tag(source_dir))
     return crash_report_upsert(spark, CrashTables(spark, source_dir).crashes, path)

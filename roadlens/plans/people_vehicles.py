@@ -23,7 +23,7 @@ from roadlens.plans.reports import (MAKE_CASUALTIES_SQL, licensed_driver_crash_i
 from roadlens.plans.sqltext import (AGE_BAND_SQL, ALCOHOL_UNIT_SQL, CUR_SQL, LICENSED_DRIVER_SQL,
                                     NO_DAMAGE_SQL, USABLE_VIN_SQL, damage_level_sql, quoted,
                                     units_by_key_sql)
-from roadlens.session import shared_path
+from roadlens.session import shared_path, source_tag
 from roadlens.sources.tables import CrashTables
 
 
@@ -559,7 +559,7 @@ def crash_pair_fanout_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def units_dedup_by_key_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Reduce units to one row per vehicle key, write the table and read it back."""
     reduced = units_by_key(CrashTables(spark, source_dir).units)
-    return write_table(reduced, output or shared_path(spark, "units_by_key"))
+    return write_table(reduced, output or shared_path(spark, "units_by_key", source_tag(source_dir)))
 
 
 # ---------------------------------------------------------------------------------------

@@ -22,7 +22,7 @@ from roadlens.operators.pairs import pair_counts
 from roadlens.operators.ranking import dense_rank_band, keep_top_k_values, top_k, top_per_group
 from roadlens.plans.sqltext import (ALCOHOL_UNIT_SQL, LICENSED_DRIVER_SQL, NO_DAMAGE_SQL,
                                     USABLE_VIN_SQL, damage_level_sql, quoted, units_by_key_sql)
-from roadlens.session import shared_path
+from roadlens.session import shared_path, source_tag
 from roadlens.sources.csv import read_report_csv, write_single_csv
 from roadlens.sources.tables import CrashTables
 
@@ -370,10 +370,12 @@ def run_report(name: str, tables: CrashTables) -> DataFrame:
 
 def report_job(name: str, spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Run one report over the delivery in ``source_dir`` and save it as one CSV file with a
-    header in ``<output_root>/<name>`` (default: under the shared folder), replacing what
-    was there; return the saved file read back with the report's column types."""
+    header in ``<output_root>/<name>`` (default: a folder for this source under the shared
+    folder), replacing what was there; return the saved file read back with the report's
+    column types."""
     result = run_report(name, CrashTables(spark, source_dir))
-    path = f"{(output_root or shared_path(spark, 'reports')).rstrip('/')}/{name}"
+    root = output_root or shared_path(spark, "reports", source_tag(source_dir))
+    path = f"{root.rstrip('/')}/{name}"
     write_single_csv(result, path)
     return read_report_csv(spark, path, result.schema)
 

@@ -10,6 +10,8 @@ to choose the folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 _FALLBACK_NAME = "_roadlens_checkpoints"
@@ -30,6 +32,11 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "roadlens", *parts])
 
 
+def source_tag(source_dir: str) -> str:
+    """A short, stable folder name for one source location."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a folder (the shared one)."""
     if not spark.sparkContext.getCheckpointDir():

@@ -22,8 +22,6 @@ that over a folder of Parquet tables.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
 from roadlens.operators.dedup import current_crashes
-from roadlens.session import ensure_checkpoint_dir, shared_path
+from roadlens.session import ensure_checkpoint_dir, shared_path, source_tag
 from roadlens.sources.keyed_table import LAYOUT, KeyedTable, read_parquet_or_empty, write_batch_partition
 from roadlens.sources.tables import conform, read_table
 
@@ -377,7 +375,7 @@ def table_location(source_dir: str, name: str) -> str:
 
 def work_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """The job's state and result folder under the shared folder, one per source."""
-    return shared_path(spark, "streams", LAYOUT, job, hashlib.sha1(source_dir.encode()).hexdigest()[:12])
+    return shared_path(spark, "streams", LAYOUT, job, source_tag(source_dir))
 
 
 def stream_crash_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
