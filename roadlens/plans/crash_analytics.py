@@ -364,6 +364,34 @@ FROM j WHERE (CRASH_SEV_ID = 'K - FATAL INJURY' AND deaths = 0)
 """
 
 
+def county_severity_trend(crashes: DataFrame) -> DataFrame:
+    """Per county and crash year: crashes, fatal or serious crashes, their share, and the
+    change of that share against the county's previous year in percentage points (NULL
+    when the county had no crash that year)."""
+    cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID")
+    yearly = cur.groupBy("CNTY_ID", C.utc_year("CRASH_TS").alias("year")).agg(
+        _count().alias("crash_count"),
+        F.count_if(F.col("CRASH_SEV_ID").isin(S.FATAL_SEVERITY, S.SERIOUS_SEVERITY)).alias("severe_crashes"))
+    yearly = yearly.withColumn("severe_share", F.col("severe_crashes") / F.col("crash_count"))
+    prev = yearly.select("CNTY_ID", (F.col("year") + 1).alias("year"), F.col("severe_share").alias("_prev"))
+    out = yearly.join(prev, ["CNTY_ID", "year"], "left")
+    return out.select("CNTY_ID", "year", "crash_count", "severe_crashes", "severe_share",
+                      (F.lit(100.0) * (F.col("severe_share") - F.col("_prev"))).alias("share_change_pp"))
+
+
+COUNTY_SEVERITY_TREND_SQL = f"""
+WITH y AS (SELECT CNTY_ID, CAST(year(CRASH_TS) AS INTEGER) AS year, count(*) AS crash_count,
+                  count(*) FILTER (WHERE CRASH_SEV_ID IN ('K - FATAL INJURY', 'A - SUSPECTED SERIOUS INJURY'))
+                    AS severe_crashes
+           FROM ({CUR}) GROUP BY 1, 2),
+s AS (SELECT *, severe_crashes / crash_count AS severe_share FROM y)
+SELECT a.CNTY_ID, a.year, CAST(a.crash_count AS BIGINT) AS crash_count,
+       CAST(a.severe_crashes AS BIGINT) AS severe_crashes, a.severe_share,
+       100.0 * (a.severe_share - b.severe_share) AS share_change_pp
+FROM s a LEFT JOIN s b ON b.CNTY_ID = a.CNTY_ID AND b.year = a.year - 1
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of Parquet tables: (spark, source_dir) -> DataFrame.
 
@@ -434,3 +462,7 @@ def multi_fatality_crashes_job(spark: SparkSession, source_dir: str) -> DataFram
 def crash_severity_vs_deaths_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = CrashTables(spark, source_dir)
     return crash_severity_vs_deaths(t.crashes, t.persons)
+
+
+def county_severity_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return county_severity_trend(CrashTables(spark, source_dir).crashes)

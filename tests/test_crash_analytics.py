@@ -23,6 +23,7 @@ CASES = {
     "hotspot_grid_cells": (A.hotspot_grid_cells_job, A.HOTSPOT_GRID_CELLS_SQL),
     "multi_fatality_crashes": (A.multi_fatality_crashes_job, A.MULTI_FATALITY_CRASHES_SQL),
     "crash_severity_vs_deaths": (A.crash_severity_vs_deaths_job, A.CRASH_SEVERITY_VS_DEATHS_SQL),
+    "county_severity_trend": (A.county_severity_trend_job, A.COUNTY_SEVERITY_TREND_SQL),
 }
 
 
