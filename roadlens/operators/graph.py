@@ -38,11 +38,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     e = e.checkpoint(eager=True)
     labels = e.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        with_labels = e.join(labels, left)
-        right_min = with_labels.groupBy(right).agg(F.min("label").alias("_rmin"))
-        seen = with_labels.join(right_min, right)
-        own = seen.groupBy(left).agg(F.min("_rmin").alias("label"))
-        hooked = seen.groupBy(F.col("label").alias(left)).agg(F.min("_rmin").alias("label"))
+        right_min = e.join(labels, left).groupBy(right).agg(F.min("label").alias("_rmin"))
+        own = e.join(right_min, right).groupBy(left).agg(F.min("_rmin").alias("label"))
+        # Hooking from the per-node minima: node-sized work, not edge-sized.
+        hooked = own.join(labels.withColumnRenamed("label", "_points_to"), left).groupBy(
+            F.col("_points_to").alias(left)).agg(F.min("label").alias("label"))
         stepped = own.unionByName(hooked).unionByName(labels).groupBy(left).agg(F.min("label").alias("label"))
         target = stepped.select(F.col(left).alias("_target"), F.col("label").alias("_target_label"))
         jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
