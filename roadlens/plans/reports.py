@@ -12,7 +12,7 @@ pile-up crash never multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens import schema as S
@@ -294,6 +294,13 @@ def top_plate_states(units_k: DataFrame, k: int = 25) -> DataFrame:
     return top_k(counts, k, "unit_count", ["value"])
 
 
+def _label_rank(label: str, usable, total: str):
+    """Rank of a row's label among usable labels by total (descending), ties to the smaller
+    label; NULL for unusable labels. Rows sharing a label share its rank."""
+    order = Window.orderBy(F.when(usable, 0).otherwise(1), F.col(total).desc(), F.col(label).asc())
+    return F.when(usable, F.dense_rank().over(order))
+
+
 def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = 5,
                        n_colors: int = 10, n_states: int = 25) -> DataFrame:
     """Top makes among vehicles of crashes with a licensed driver and a speeding charge,
@@ -301,24 +308,24 @@ def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame,
 
     The colour and state lists are taken over all vehicles (one row per key) before the
     crash and make filters. The keyed vehicles are counted once per (make, colour, state,
-    eligible crash) — a table bounded by the label cardinalities — and the two lists and
-    the final ranking are all read from those counts, so the vehicle table is shuffled
-    and reduced only once. Both lists are at most 25 rows and are broadcast.
+    eligible crash); the colour and state totals and ranks are windows over those counts,
+    whose size is bounded by the label combinations, not by the data. So the vehicle
+    table is shuffled and reduced once, and the counts have a single consumer.
     """
     eligible = (licensed_driver_crash_ids(persons).join(speeding_crash_ids(charges).distinct(), "CRASH_ID", "left_semi")
                 .distinct().withColumn("_eligible", F.lit(True)))
     flagged = units_by_key(units).join(eligible, "CRASH_ID", "left")
     counts = flagged.groupBy("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
                              F.col("_eligible").isNotNull().alias("eligible")).agg(F.count(F.lit(1)).alias("n"))
-    colors = top_k(counts.filter(P.usable_label("VEH_COLOR_ID", S.COLOR_PLACEHOLDERS))
-                   .groupBy(F.col("VEH_COLOR_ID").alias("value")).agg(F.sum("n").alias("unit_count")),
-                   n_colors, "unit_count", ["value"])
-    states = top_k(counts.filter(P.usable_label("VEH_LIC_STATE_ID", S.PLATE_STATE_PLACEHOLDERS))
-                   .groupBy(F.col("VEH_LIC_STATE_ID").alias("value")).agg(F.sum("n").alias("unit_count")),
-                   n_states, "unit_count", ["value"])
-    kept = counts.filter(F.col("eligible") & P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
-    kept = keep_top_k_values(kept, "VEH_COLOR_ID", colors)
-    kept = keep_top_k_values(kept, "VEH_LIC_STATE_ID", states)
+    color_ok = P.usable_label("VEH_COLOR_ID", S.COLOR_PLACEHOLDERS)
+    state_ok = P.usable_label("VEH_LIC_STATE_ID", S.PLATE_STATE_PLACEHOLDERS)
+    ranked = (counts
+              .withColumn("_color_total", F.sum("n").over(Window.partitionBy("VEH_COLOR_ID")))
+              .withColumn("_state_total", F.sum("n").over(Window.partitionBy("VEH_LIC_STATE_ID")))
+              .withColumn("_color_rank", _label_rank("VEH_COLOR_ID", color_ok, "_color_total"))
+              .withColumn("_state_rank", _label_rank("VEH_LIC_STATE_ID", state_ok, "_state_total")))
+    kept = ranked.filter(F.col("eligible") & P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS)
+                         & (F.col("_color_rank") <= n_colors) & (F.col("_state_rank") <= n_states))
     per_make = kept.groupBy(F.col("VEH_MAKE_ID").alias("make")).agg(F.sum("n").cast("long").alias("vehicle_count"))
     return top_k(per_make, k, "vehicle_count", ["make"]).select("rank", "make", "vehicle_count")
 
