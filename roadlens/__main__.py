@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,12 +24,15 @@ _MODULES = (reports, crash_analytics, people_vehicles, audits, approximate, ml,
 
 
 def job_names() -> dict:
-    """Every ``*_job`` function of the query modules, by query name."""
+    """Every ``*_job(spark, source_dir)`` function of the query modules, by query name."""
     out = {}
     for module in _MODULES:
         for attr in dir(module):
-            if attr.endswith("_job") and callable(getattr(module, attr)):
-                out.setdefault(attr[:-4], getattr(module, attr))
+            fn = getattr(module, attr)
+            if attr.endswith("_job") and callable(fn):
+                params = list(inspect.signature(fn).parameters)
+                if params[:2] == ["spark", "source_dir"]:
+                    out.setdefault(attr[:-4], fn)
     return out
 
 

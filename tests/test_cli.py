@@ -13,6 +13,7 @@ def test_every_query_module_job_is_reachable():
     names = job_names()
     assert {"top_speeding_makes", "crash_facts", "null_stats", "stream_crash_upsert",
             "linked_crash_groups", "report_export"} <= set(names)
+    assert "report" not in names
 
 
 def test_query_and_export_commands(spark, scratch_dir):
