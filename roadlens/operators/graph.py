@@ -22,35 +22,61 @@ recovered from the last round instead of from the start.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import ensure_checkpoint_dir
+from roadlens.session import ensure_checkpoint_dir, shared_path
+
+
+def _bucketed(df: DataFrame, column: str, buckets: int, path: str, name: str) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``column`` and read it back.
+
+    A bucketed scan reports its hash partitioning, so joins on ``column`` shuffle only the
+    other side.
+    """
+    df.write.mode("overwrite").option("path", path).bucketBy(buckets, column).sortBy(column).saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest left id) of every left node that has an edge.
 
     Returns (left, component). Raises if the labels do not settle in ``max_rounds``.
+
+    The edges — the largest data in the loop — are written once bucketed by left node and
+    once by right node (under the shared folder), so the rounds' joins shuffle only the
+    node-sized label tables, never the edges.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = uuid.uuid4().hex[:12]
+    names = [f"roadlens_edges_{run}_{side}" for side in ("left", "right")]
     e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_min = e.join(labels, left).groupBy(right).agg(F.min("label").alias("_rmin"))
-        own = e.join(right_min, right).groupBy(left).agg(F.min("_rmin").alias("label"))
-        # Hooking from the per-node minima: node-sized work, not edge-sized.
-        hooked = own.join(labels.withColumnRenamed("label", "_points_to"), left).groupBy(
-            F.col("_points_to").alias(left)).agg(F.min("label").alias("label"))
-        stepped = own.unionByName(hooked).unionByName(labels).groupBy(left).agg(F.min("label").alias("label"))
-        target = stepped.select(F.col(left).alias("_target"), F.col("label").alias("_target_label"))
-        jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
-            left, F.least("label", F.coalesce("_target_label", "label")).alias("label"))
-        flagged = jumped.join(labels.withColumnRenamed("label", "_old"), left).select(
-            left, "label", (F.col("label") != F.col("_old")).alias("_changed"))
-        flagged = flagged.checkpoint(eager=True)
-        labels = flagged.select(left, "label")
-        if flagged.filter("_changed").limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    try:
+        by_left = _bucketed(e, left, buckets, shared_path(spark, "components", run, "by_left"), names[0])
+        by_right = _bucketed(by_left, right, buckets, shared_path(spark, "components", run, "by_right"), names[1])
+        labels = by_left.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)
+        for _ in range(max_rounds):
+            right_min = by_left.join(labels, left).groupBy(right).agg(F.min("label").alias("_rmin"))
+            own = by_right.join(right_min, right).groupBy(left).agg(F.min("_rmin").alias("label"))
+            # Hooking from the per-node minima: node-sized work, not edge-sized.
+            hooked = own.join(labels.withColumnRenamed("label", "_points_to"), left).groupBy(
+                F.col("_points_to").alias(left)).agg(F.min("label").alias("label"))
+            stepped = own.unionByName(hooked).unionByName(labels).groupBy(left).agg(F.min("label").alias("label"))
+            target = stepped.select(F.col(left).alias("_target"), F.col("label").alias("_target_label"))
+            jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
+                left, F.least("label", F.coalesce("_target_label", "label")).alias("label"))
+            flagged = jumped.join(labels.withColumnRenamed("label", "_old"), left).select(
+                left, "label", (F.col("label") != F.col("_old")).alias("_changed"))
+            flagged = flagged.checkpoint(eager=True)
+            labels = flagged.select(left, "label")
+            if flagged.filter("_changed").limit(1).count() == 0:
+                return labels.withColumnRenamed("label", "component")
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    finally:
+        # The tables are external: dropping them removes the catalog entries, not the files.
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
