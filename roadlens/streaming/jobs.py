@@ -10,7 +10,8 @@ repeats rows:
   merge is idempotent per batch id;
 * counts are kept as a log of signed changes per batch (a crash moving from one county
   or day to another adds -1 there and +1 here), each batch's partition being replaced
-  on replay; the current counts are the sums of the log.
+  on replay; the current counts are the sums of the log (the county job also writes
+  each batch's full totals as a version of its result table).
 
 Each job has three entry points. ``start_*`` takes a stream location (a folder, or a glob
 naming the files) and a work folder and starts the stream: until the available files are
@@ -23,9 +24,9 @@ that over a folder of Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from roadlens import schema as S
 from roadlens.functions import calendar as C
