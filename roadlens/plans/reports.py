@@ -19,7 +19,7 @@ from roadlens import schema as S
 from roadlens.functions import predicates as P
 from roadlens.operators.dedup import dedup_rows, units_by_key
 from roadlens.operators.pairs import pair_counts
-from roadlens.operators.ranking import dense_rank_band, keep_top_k_values, top_k, top_per_group
+from roadlens.operators.ranking import dense_rank_band, top_k, top_per_group
 from roadlens.plans.sqltext import (ALCOHOL_UNIT_SQL, LICENSED_DRIVER_SQL, NO_DAMAGE_SQL,
                                     USABLE_VIN_SQL, damage_level_sql, quoted, units_by_key_sql)
 from roadlens.session import shared_path, source_tag
