@@ -126,3 +126,22 @@ def test_continuous_stream_follows_arriving_files(spark, scratch_dir):
         query.stop()
     assert_same_rows(J.county_counts_result(spark, work).toPandas(),
                      duck(src).execute(J.STREAM_COUNTY_COUNTS_SQL).df())
+
+
+@pytest.mark.parametrize("name", ["stream_alcohol_crash_feed", "stream_units_dedup"])
+def test_unit_streams_survive_a_restart(spark, scratch_dir, name):
+    run, sql = UNIT_JOBS[name]
+    src = data_dir(SRC)
+    full = os.path.join(scratch_dir, "full")
+    files = split_table(spark, src, "units", full, parts=4)
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(live)
+    work = os.path.join(scratch_dir, "work")
+    for f in files[:2]:
+        os.link(os.path.join(full, f), os.path.join(live, f))
+    run(spark, src, live, work, max_files_per_trigger=1).count()
+    for f in files[2:]:
+        os.link(os.path.join(full, f), os.path.join(live, f))
+    result = run(spark, src, live, work, max_files_per_trigger=1)
+    expected = duck(src).execute(sql).df()
+    assert_same_rows(result.select(*expected.columns).toPandas(), expected)
