@@ -57,3 +57,29 @@ def test_top_k_breaks_ties_by_the_smaller_label(spark, rows):
     got = [tuple(r) for r in top_k(df, 3, "n", ["label"]).orderBy("rank").select("rank", "label", "n").collect()]
     ordered = sorted(rows, key=lambda r: (-r[1], (r[0] is not None, r[0] or "")))[:3]
     assert got == [(i + 1, lbl, n) for i, (lbl, n) in enumerate(ordered)]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(0, 6), min_size=300, max_size=600), st.lists(st.integers(40, 400), max_size=5),
+       st.integers(1, 3))
+def test_heavy_hitters_keep_their_guarantee(spark, tail, heavy, partitions):
+    from collections import Counter
+
+    from roadlens.operators.sketches import heavy_hitters
+
+    weights = heavy + tail
+    values = [f"z{i}" for i, w in enumerate(weights) for _ in range(w)]
+    if not values:
+        return
+    df = spark.createDataFrame([(v,) for v in values], "z string").repartition(partitions)
+    # 250 counters (fewer than the distinct values) bound each undercount by n / 251, so
+    # values with a 2% share still clear the 1.5% cut and the summaries are pruned.
+    got = {r.value: r.est_rows for r in heavy_hitters(df, "z", support=0.02, floor=0.01, counters=250).collect()}
+    n = len(values)
+    for v, c in Counter(values).items():
+        if c / n >= 0.02:
+            assert v in got
+        if c / n < 0.01:
+            assert v not in got
+        if v in got:
+            assert c - n / 251 <= got[v] <= c
