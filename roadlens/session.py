@@ -3,7 +3,7 @@
 Jobs that cut lineage or keep state write under the shared folder that the cluster names
 in ``spark.checkpoint.dir``. When the session does not name one, the jobs use a folder
 under the session's warehouse directory (``spark.sql.warehouse.dir``, shared storage on a
-cluster) and register it as the context's checkpoint folder. Set
+cluster), which is the same one in every session. Set
 ``spark.checkpoint.dir`` (for example ``spark-submit --conf spark.checkpoint.dir=...``)
 to choose the folder.
 """
@@ -19,11 +19,9 @@ _FALLBACK_NAME = "_roadlens_checkpoints"
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        path = f"{warehouse}/{_FALLBACK_NAME}"
-        spark.sparkContext.setCheckpointDir(path)
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{_FALLBACK_NAME}"
     return path.rstrip("/")
 
 
