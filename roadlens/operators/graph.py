@@ -1,82 +1,54 @@
-"""Connected components of a bipartite graph, by minimum-label propagation with pointer jumping.
+"""Connected components of a bipartite graph, by contraction.
 
 Nodes on the left (for example crashes) are linked through shared right nodes (for
-example vehicles). Every left node holds a label, initially its own id. Each round:
-
-1. every right node takes the smallest label of its left nodes, and every left node the
-   smallest label of its right nodes (one step along the graph);
-2. the node a label points to takes that smaller label too (hooking), so a whole tree of
-   nodes sharing a label moves at once;
-3. every left node then takes the label of its label (pointer jumping), so labels travel
-   doubling distances along long chains and the number of rounds grows with the log of
-   the component size rather than with its diameter.
-
-Labels are always ids of nodes in the same component, so when no label changes each
-component is labelled by its smallest left id.
+example vehicles). In each round every left node is merged into the smallest left node that it
+shares a right node with, and the edges move to the merged nodes. Edges that no longer link
+anything drop out, so the graph shrinks quickly, and the loop ends when none is left. Then the
+rounds' mappings are applied to each other, the last and smallest first.
 
 The graph is never expanded into left-left pairs, so a right node shared by very many
-left nodes costs linear, not quadratic, work. Each round's labels are checkpointed to
-the shared checkpoint folder, which cuts the lineage and lets a lost executor be
-recovered from the last round instead of from the start.
+left nodes costs linear, not quadratic, work. Each round's tables are checkpointed to the
+shared folder. That cuts the lineage, lets a lost executor be recovered from the last round,
+and gives every join a freshly shuffled side, so that Spark can split a giant component.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import ensure_checkpoint_dir, shared_path
-
-
-def _bucketed(df: DataFrame, column: str, buckets: int, path: str, name: str) -> DataFrame:
-    """Write ``df`` as a table bucketed by ``column`` and read it back.
-
-    A bucketed scan reports its hash partitioning, so joins on ``column`` shuffle only the
-    other side.
-    """
-    df.write.mode("overwrite").option("path", path).bucketBy(buckets, column).sortBy(column).saveAsTable(name)
-    return df.sparkSession.table(name)
-
+from roadlens.session import ensure_checkpoint_dir
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest left id) of every left node that has an edge.
 
-    Returns (left, component). Raises if the labels do not settle in ``max_rounds``.
+def merged_nodes(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Rows (left, component) for the left nodes that share a right node with another one.
 
-    The edges — the largest data in the loop — are written once bucketed by left node and
-    once by right node (under the shared folder), so the rounds' joins shuffle only the
-    node-sized label tables, never the edges.
+    ``component`` is the smallest left id of the node's component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    run = uuid.uuid4().hex[:12]
-    names = [f"roadlens_edges_{run}_{side}" for side in ("left", "right")]
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    try:
-        by_left = _bucketed(e, left, buckets, shared_path(spark, "components", run, "by_left"), names[0])
-        by_right = _bucketed(by_left, right, buckets, shared_path(spark, "components", run, "by_right"), names[1])
-        labels = by_left.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint(eager=True)
-        for _ in range(max_rounds):
-            right_min = by_left.join(labels, left).groupBy(right).agg(F.min("label").alias("_rmin"))
-            own = by_right.join(right_min, right).groupBy(left).agg(F.min("_rmin").alias("label"))
-            # Hooking from the per-node minima: node-sized work, not edge-sized.
-            hooked = own.join(labels.withColumnRenamed("label", "_points_to"), left).groupBy(
-                F.col("_points_to").alias(left)).agg(F.min("label").alias("label"))
-            stepped = own.unionByName(hooked).unionByName(labels).groupBy(left).agg(F.min("label").alias("label"))
-            target = stepped.select(F.col(left).alias("_target"), F.col("label").alias("_target_label"))
-            jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
-                left, F.least("label", F.coalesce("_target_label", "label")).alias("label"))
-            flagged = jumped.join(labels.withColumnRenamed("label", "_old"), left).select(
-                left, "label", (F.col("label") != F.col("_old")).alias("_changed"))
-            flagged = flagged.checkpoint(eager=True)
-            labels = flagged.select(left, "label")
-            if flagged.filter("_changed").limit(1).count() == 0:
-                return labels.withColumnRenamed("label", "component")
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    finally:
-        # The tables are external: dropping them removes the catalog entries, not the files.
-        for name in names:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where("l IS NOT NULL AND r IS NOT NULL")
+    rounds: list[DataFrame] = []
+    while True:
+        smallest = edges.groupBy("r").agg(F.min("l").alias("low"), F.max("l").alias("high"))
+        links = smallest.where("low < high").select("r", "low").checkpoint()
+        if links.isEmpty():
+            break
+        edges = edges.join(links, "r").select("l", "r", "low")
+        parents = edges.groupBy("l").agg(F.min("low").alias("parent")).checkpoint()
+        rounds.append(parents)
+        edges = edges.select("l", "r").join(parents, "l").select(F.col("parent").alias("l"), "r").distinct().checkpoint()
+    if not rounds:
+        return edges.select(F.col("l").alias(left), F.col("l").alias("component")).limit(0)
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("l").alias("parent"), F.col("parent").alias("next"))
+        found = rounds.pop().join(later, "parent", "left").select("l", F.coalesce("next", "parent").alias("parent"))
+        found = found.checkpoint()
+    return found.select(F.col("l").alias(left), F.col("parent").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Component label (smallest left id) of every left node that has an edge."""
+    nodes = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left).distinct()
+    return nodes.join(merged_nodes(edges, left, right), left, "left").select(
+        left, F.coalesce("component", left).alias("component"))

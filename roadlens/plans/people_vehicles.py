@@ -574,11 +574,11 @@ def linked_crash_groups(units: DataFrame) -> DataFrame:
     linking = units.filter(P.usable_vin() & (F.col("VIN") != "NA"))
     edges = _vin_crashes(linking)
     comps = bipartite_components(edges, "CRASH_ID", "VIN")
-    sizes = comps.groupBy("component").agg(_count().alias("group_size"))
+    # Checkpointed, so that both sides of the join are shuffled and a giant group is split.
+    sizes = comps.groupBy("component").agg(_count().alias("group_size")).checkpoint()
     return comps.join(sizes, "component").select(
         "CRASH_ID", F.col("component").alias("group_id"), "group_size").filter(F.col("group_size") >= 2)
 
 
-
 def linked_crash_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return linked_crash_groups(CrashTables(spark, source_dir).units)
