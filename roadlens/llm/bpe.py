@@ -34,9 +34,9 @@ LEAF_BYTES = 8
 #: Boundary windows over this many bytes are merged with a heap.
 LONG_WINDOW = 64
 #: Short parts and windows a task remembers; they recur far more than whole words do.
-REMEMBERED_PARTS = 150_000
+REMEMBERED_PARTS = 100_000
 #: Words a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 120_000
 #: Characters of a very long text that are encoded at a time.
 BLOCK_CHARS = 1 << 20
 #: Ids that are decoded at a time.

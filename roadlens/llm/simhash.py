@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import read_table
-from roadlens.operators.graph import bipartite_components
+from roadlens.operators.graph import merged_nodes
 from roadlens.session import ensure_checkpoint_dir
 
 #: Reference fingerprints of the distance tables, drawn with a fixed seed.
@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    components = bipartite_components(linked_groups(first.select("fingerprint"), max_bits), "fingerprint", "link")
+    components = merged_nodes(linked_groups(first.select("fingerprint"), max_bits), "fingerprint", "link")
     labelled = first.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
