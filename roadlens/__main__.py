@@ -1,7 +1,7 @@
 """Command line: run the report export or one query over a delivery of Parquet tables.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/cp -m roadlens export SOURCE OUT
-    spark-submit ... -m roadlens query top_speeding_makes SOURCE OUT
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/cp run_roadlens.py export SOURCE OUT
+    spark-submit ... run_roadlens.py query top_speeding_makes SOURCE OUT
 
 ``export`` writes the ten reports (or ``--report`` ones) as one CSV file each under OUT.
 ``query`` writes the named query's result as Parquet to OUT, replacing it.

@@ -59,7 +59,7 @@ def is_driver() -> Column:
 def zip_integer(c: str | Column = "DRVR_ZIP") -> Column:
     """The integer part of a ZIP written as a plain (optionally signed, optionally decimal)
     number, or NULL when the text is anything else or does not fit 32 bits."""
-    digits = F.regexp_extract(F.trim(col(c)), r"^([+-]?[0-9]+)([.][0-9]*)?$", 1)
+    digits = F.regexp_extract(F.trim(col(c)), r"^([+-]?[0-9]+)([.][0-9]*)?\z", 1)
     return digits.try_cast("int")
 
 
@@ -70,7 +70,7 @@ def valid_zip(c: str | Column = "DRVR_ZIP") -> Column:
 
 def zip5(c: str | Column = "DRVR_ZIP") -> Column:
     """Five-digit ZIP from 'NNNNN' or 'NNNNN-NNNN' after trimming; NULL otherwise and for 00000."""
-    z = F.regexp_extract(F.trim(col(c)), r"^([0-9]{5})(-[0-9]{4})?$", 1)
+    z = F.regexp_extract(F.trim(col(c)), r"^([0-9]{5})(-[0-9]{4})?\z", 1)
     return F.when((z == "") | (z == "00000"), F.lit(None).cast("string")).otherwise(z)
 
 
@@ -125,7 +125,7 @@ def age_band(c: str | Column = "PRSN_AGE") -> Column:
 def bac_band(c: str | Column = "PRSN_BAC_TEST_RSLT") -> Column:
     """Blood-alcohol band from the free-text result: digits '.' digits (leading digits optional)."""
     t = F.trim(col(c))
-    is_level = t.rlike(r"^[0-9]*\.[0-9]+$")
+    is_level = t.rlike(r"^[0-9]*\.[0-9]+\z")
     level = t.try_cast("decimal(38,18)")
     return (F.when(~F.coalesce(is_level, F.lit(False)) | level.isNull(), "not tested")
             .when(level < F.lit(0.08).cast("decimal(38,18)"), "0.00-0.079")

@@ -27,6 +27,7 @@ def merged_nodes(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where("l IS NOT NULL AND r IS NOT NULL")
+    edges = edges.checkpoint()
     rounds: list[DataFrame] = []
     while True:
         smallest = edges.groupBy("r").agg(F.min("l").alias("low"), F.max("l").alias("high"))

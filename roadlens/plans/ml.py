@@ -15,13 +15,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
 from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons
+from roadlens.session import ensure_checkpoint_dir
 from roadlens.sources.tables import CrashTables
 
 
@@ -123,26 +124,21 @@ def fatal_crash_classifier(crashes: DataFrame, units: DataFrame, persons: DataFr
                            reg_param: float = 0.01) -> DataFrame:
     """Train on crashes before ``cutoff``; score the crashes from ``cutoff`` on.
 
-    Logistic regression with class weights that balance the rare fatal label. Returns
-    CRASH_ID, CRASH_TS, fatal_probability, predicted_fatal and is_fatal for scored crashes.
+    Logistic regression without class weights, so the scores are the chances themselves. Returns
+    CRASH_ID, CRASH_TS, fatal_probability, predicted_fatal and is_fatal for scored crashes. The
+    features are written once, for both fitting and scoring.
     """
-    feats = crash_features(crashes, units, persons).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = feats.filter(F.col("CRASH_TS") < F.lit(cutoff))
-        later = feats.filter(F.col("CRASH_TS") >= F.lit(cutoff))
-        rate = train.agg(F.avg("label").alias("r")).collect()[0]["r"] or 0.0
-        rate = min(max(rate, 1e-6), 1 - 1e-6)
-        weight = F.when(F.col("label") == 1.0, 0.5 / rate).otherwise(0.5 / (1 - rate))
-        indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-        encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                                outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-        assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                regParam=reg_param, maxIter=100, standardization=True)
-        model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train.withColumn("weight", weight))
-    finally:
-        feats.unpersist()
-    scored = model.transform(later)
+    ensure_checkpoint_dir(crashes.sparkSession)
+    feats = crash_features(crashes, units, persons).checkpoint()
+    train = feats.filter(F.col("CRASH_TS") < F.lit(cutoff))
+    later = feats.filter(F.col("CRASH_TS") >= F.lit(cutoff))
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100,
+                            standardization=True)
+    scored = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train).transform(later)
     return scored.select(
         "CRASH_ID", "CRASH_TS", vector_to_array("probability")[1].alias("fatal_probability"),
         (F.col("prediction") == 1.0).alias("predicted_fatal"), (F.col("label") == 1.0).alias("is_fatal"))
@@ -169,29 +165,29 @@ def monthly_county_counts(crashes: DataFrame) -> DataFrame:
         "CNTY_ID", "month", F.coalesce(F.col("crash_count"), F.lit(0)).cast("long").alias("crash_count"))
 
 
-def monthly_crash_forecast(crashes: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's crash count per county from a least-squares trend over the last 12 months.
+def monthly_crash_forecast(crashes: DataFrame) -> DataFrame:
+    """Next month's crash count per county, from its whole history.
 
-    The forecast is the fitted line at the next month, floored at zero; with fewer than
-    two months of history it is the last month's count. Columns: CNTY_ID, forecast_month,
-    forecast_count, last_month_count, mean_last_3, history_months.
+    The forecast is a least-squares trend over all months plus the mean distance from it of the
+    same calendar month in earlier years, floored at zero; with fewer than two months of history
+    it is the last month's count. Columns: CNTY_ID, forecast_month, forecast_count,
+    last_month_count, mean_last_3, history_months.
     """
     monthly = monthly_county_counts(crashes).withColumn("t", _month_index(F.col("month")))
-    w = Window.partitionBy("CNTY_ID").orderBy(F.col("t").desc())
-    recent = monthly.withColumn("_age", F.row_number().over(w)).filter(F.col("_age") <= history_months)
-    y = F.col("crash_count").cast("double")
-    t = F.col("t").cast("double")
-    fit = recent.groupBy("CNTY_ID").agg(
+    y, t = F.col("crash_count").cast("double"), F.col("t").cast("double")
+    fit = monthly.groupBy("CNTY_ID").agg(
         F.regr_slope(y, t).alias("slope"), F.regr_intercept(y, t).alias("intercept"),
-        F.max("t").alias("last_t"), F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("history_months"),
-        F.max(F.when(F.col("_age") == 1, F.col("crash_count"))).alias("last_month_count"),
-        F.avg(F.when(F.col("_age") <= 3, y)).alias("mean_last_3"))
-    trend = F.col("intercept") + F.col("slope") * (F.col("last_t") + 1)
+        F.max("t").alias("last_t"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("history_months"))
+    age, trend = F.col("last_t") - F.col("t"), F.col("intercept") + F.col("slope") * F.col("t")
+    found = monthly.join(fit, "CNTY_ID").groupBy(*fit.columns).agg(
+        F.max(F.when(age == 0, F.col("crash_count"))).alias("last_month_count"),
+        F.avg(F.when(age < 3, y)).alias("mean_last_3"),
+        F.avg(F.when((age + 1) % 12 == 0, y - trend)).alias("season"))
+    level = F.col("intercept") + F.col("slope") * (F.col("last_t") + 1) + F.coalesce("season", F.lit(0.0))
     forecast = F.when(F.col("slope").isNull(), F.col("last_month_count").cast("double")).otherwise(
-        F.greatest(trend, F.lit(0.0)))
-    return fit.select("CNTY_ID", F.add_months("last_month", 1).alias("forecast_month"),
-                      forecast.alias("forecast_count"), "last_month_count", "mean_last_3", "history_months")
+        F.greatest(level, F.lit(0.0)))
+    return found.select("CNTY_ID", F.add_months("last_month", 1).alias("forecast_month"),
+                        forecast.alias("forecast_count"), "last_month_count", "mean_last_3", "history_months")
 
 
 # ---------------------------------------------------------------------------------------

@@ -23,6 +23,7 @@ that over a folder of Parquet tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -374,45 +375,75 @@ def table_location(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def work_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """The job's state and result folder under the shared folder, one per source."""
-    return shared_path(spark, "streams", LAYOUT, job, source_tag(source_dir))
+def work_dir(spark: SparkSession, job: str, source_dir: str, table: str, lookup: str | None = None) -> str:
+    """The job's state and result folder under the shared folder, one per source.
+
+    A stream reads each file once, so its state holds only while the files it has read stay as they
+    are. Their lengths and times are written down: a run resumes when files of ``table`` were only
+    added, and starts afresh in a new folder when one was replaced or removed, or when anything in
+    ``lookup``, a table that is joined as it is at the start, has changed.
+    """
+    base = shared_path(spark, "streams", LAYOUT, job, source_tag(source_dir))
+
+    def files(name: str) -> DataFrame:
+        found = spark.read.format("binaryFile").load(table_location(source_dir, name))
+        return found.select("path", "length", "modificationTime")
+
+    ensure_checkpoint_dir(spark)
+    now = files(table).withColumn("lookup", F.lit(False))
+    if lookup:
+        now = now.unionByName(files(lookup).withColumn("lookup", F.lit(True)))
+    now = now.checkpoint()
+    try:
+        seen = spark.read.parquet(f"{base}/read_files")
+        number = seen.agg(F.max("run")).first()[0]
+    except AnalysisException:  # the first run over this source
+        number = 0
+    else:
+        seen = seen.where(F.col("run") == number).drop("run").distinct()
+        unchanged = seen.exceptAll(now).isEmpty() and now.where("lookup").exceptAll(seen.where("lookup")).isEmpty()
+        if not unchanged:
+            number += 1
+        else:
+            now = now.exceptAll(seen)
+    now.withColumn("run", F.lit(number)).write.mode("append").parquet(f"{base}/read_files")
+    return f"{base}/{number}"
 
 
 def stream_crash_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_crash_upsert(spark, table_location(source_dir, "crashes"),
-                            work_dir(spark, "crash_upsert", source_dir))
+                            work_dir(spark, "crash_upsert", source_dir, "crashes"))
 
 
 def stream_county_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_county_counts(spark, table_location(source_dir, "crashes"),
-                             work_dir(spark, "county_counts", source_dir))
+                             work_dir(spark, "county_counts", source_dir, "crashes"))
 
 
 def stream_daily_counts_with_late_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_daily_counts_with_late(spark, table_location(source_dir, "crashes"),
-                                      work_dir(spark, "daily_counts", source_dir))
+                                      work_dir(spark, "daily_counts", source_dir, "crashes"))
 
 
 def stream_fatal_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_fatal_alerts(spark, table_location(source_dir, "crashes"),
-                            work_dir(spark, "fatal_alerts", source_dir))
+                            work_dir(spark, "fatal_alerts", source_dir, "crashes"))
 
 
 def stream_units_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_units_dedup(spark, table_location(source_dir, "units"),
-                           work_dir(spark, "units_dedup", source_dir))
+                           work_dir(spark, "units_dedup", source_dir, "units"))
 
 
 def stream_hourly_hit_and_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_hourly_hit_and_run(spark, table_location(source_dir, "units"),
                                   read_table(spark, source_dir, "crashes"),
-                                  work_dir(spark, "hourly_hit_and_run", source_dir))
+                                  work_dir(spark, "hourly_hit_and_run", source_dir, "units", lookup="crashes"))
 
 
 def stream_alcohol_crash_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_alcohol_crash_feed(spark, table_location(source_dir, "units"),
-                                  work_dir(spark, "alcohol_feed", source_dir))
+                                  work_dir(spark, "alcohol_feed", source_dir, "units"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -6,7 +6,7 @@ import glob
 import os
 
 from roadlens.__main__ import job_names, main
-from conftest import data_dir
+from comparison import data_dir
 
 
 def test_every_query_module_job_is_reachable():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import crash_analytics as A
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 
 CASES = {
     "crash_facts": (A.crash_facts_job, A.CRASH_FACTS_SQL),

@@ -11,7 +11,7 @@ from roadlens.plans import export as E
 from roadlens.plans import reports as R
 from roadlens.sources.csv import read_report_csv, scan_csv, write_single_csv
 from roadlens.sources.tables import CrashTables
-from conftest import assert_same_rows, data_dir
+from comparison import assert_same_rows, data_dir
 
 DECLARED = T.StructType([
     T.StructField("CRASH_ID", T.LongType()), T.StructField("UNIT_NBR", T.IntegerType()),
@@ -126,3 +126,27 @@ def test_scan_without_schema_infers_types_and_sink_can_write_many_files(spark, s
     assert dict(scan.rows.dtypes) == {"n": "int", "label": "string"}
     assert sorted(tuple(r) for r in scan.rows.collect()) == sorted((i, f"v{i}") for i in range(40))
     assert scan.rejected.count() == 0
+
+
+def test_scan_finds_columns_by_each_files_own_header(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "units")
+    os.makedirs(path)
+    for name, text in (("a", "CRASH_ID,UNIT_NBR,VIN\n2,20,A\n"), ("b", "UNIT_NBR,VIN,CRASH_ID\n2,B,20\nx,C,21\n")):
+        with open(os.path.join(path, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    scan = scan_csv(spark, path, DECLARED)
+    assert sorted(tuple(r)[:3] for r in scan.rows.collect()) == [(2, 20, "A"), (20, 2, "B")]
+    assert scan.set_aside(os.path.join(scratch_dir, "rejected")) == 1
+
+
+def test_a_missing_table_fails_only_the_reports_that_need_it(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "feed")
+    os.makedirs(source)
+    os.symlink(os.path.join(data_dir("sf0.001"), "persons.parquet"), os.path.join(source, "persons.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    try:
+        E.export_reports(CrashTables(spark, source), out, ["two_wheeler_count", "male_fatality_crashes"])
+        raise AssertionError("the export must end with an error")
+    except E.ReportExportError as err:
+        assert err.failed == ["two_wheeler_count"] and "units.parquet" in err.reasons["two_wheeler_count"]
+    assert os.path.exists(os.path.join(out, "male_fatality_crashes", "_SUCCESS"))

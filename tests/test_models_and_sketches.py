@@ -17,7 +17,7 @@ from roadlens.plans import approximate as AP
 from roadlens.plans import ml as ML
 from roadlens.plans import people_vehicles as V
 from roadlens.sources.tables import conform
-from conftest import data_dir, duck
+from comparison import data_dir, duck
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -177,6 +177,7 @@ def test_classifier_learns_a_signal_and_scores_only_later_crashes(spark):
     neg = scored.loc[~scored.is_fatal, "fatal_probability"].to_numpy()
     auc = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
     assert auc > 0.75
+    assert abs(scored["fatal_probability"].mean() - scored["is_fatal"].mean()) < 0.05
 
 
 def test_classifier_runs_on_the_feed(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import people_vehicles as V
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 
 CASES = {
     "alcohol_by_driver_age_band": (V.alcohol_by_driver_age_band_job, V.ALCOHOL_BY_DRIVER_AGE_BAND_SQL),

@@ -13,7 +13,7 @@ from roadlens.plans import crash_analytics as A
 from roadlens.plans import people_vehicles as V
 from roadlens.plans import reports as R
 from roadlens.sources.tables import read_table
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 
 
 class Tables:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import reports as R
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 
 CASES = {
     "male_fatality_crashes": (R.male_fatality_crashes_job, R.MALE_FATALITY_CRASHES_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import steps as St
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 
 CASES = {name[:-4]: (getattr(St, name), getattr(St, sql)) for name, sql in [
     ("project_rename_drop_job", "PROJECT_RENAME_DROP_SQL"), ("derived_column_job", "DERIVED_COLUMN_SQL"),

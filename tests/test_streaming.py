@@ -4,6 +4,7 @@ restart from the checkpoint after part of the input neither loses nor repeats ro
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from roadlens.plans import current_tables as CT
 from roadlens.sources.keyed_table import KeyedTable
 from roadlens.sources.tables import read_table
 from roadlens.streaming import jobs as J
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 
 SRC = "sf0.01"
 
@@ -145,3 +146,13 @@ def test_unit_streams_survive_a_restart(spark, scratch_dir, name):
     result = run(spark, src, live, work, max_files_per_trigger=1)
     expected = duck(src).execute(sql).df()
     assert_same_rows(result.select(*expected.columns).toPandas(), expected)
+
+
+def test_a_replaced_delivery_gives_the_new_answer(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "feed")
+    os.makedirs(source)
+    for scale in ("sf0.001", "sf0.01"):
+        shutil.copyfile(os.path.join(data_dir(scale), "crashes.parquet"), os.path.join(source, "crashes.parquet"))
+        for _ in range(2):  # the second run resumes
+            actual = J.stream_county_counts_job(spark, source).toPandas()
+            assert actual["crash_count"].sum() == spark.read.parquet(source).select("CRASH_ID").distinct().count()
