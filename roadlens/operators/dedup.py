@@ -11,6 +11,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import ensure_checkpoint_dir
+
 
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Remove rows identical in every column (NULL equal to NULL).
@@ -67,9 +69,25 @@ def current_crashes(crashes: DataFrame, *columns: str) -> DataFrame:
     return latest_by_key(crashes, ["CRASH_ID"], "RECEIVED_TS")
 
 
-def units_by_key(units: DataFrame) -> DataFrame:
-    """One deterministic vehicle row per (CRASH_ID, UNIT_NBR)."""
-    return dedup_by_key(units, ["CRASH_ID", "UNIT_NBR"])
+def units_by_key(units: DataFrame, *columns: str) -> DataFrame:
+    """One deterministic vehicle row per (CRASH_ID, UNIT_NBR).
+
+    Naming the ``columns`` a query needs leaves out those behind the last of them: the
+    survivor is the smallest row in table order, so later columns can't change its values.
+    """
+    keys = ["CRASH_ID", "UNIT_NBR"]
+    if columns:
+        last = max(map(units.columns.index, columns))
+        units = units.select([c for i, c in enumerate(units.columns) if i <= last or c in keys])
+    return dedup_by_key(units, keys)
+
+
+def key_set(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, written once, for a join with a table in which one key may
+    have very many rows. Spark splits such a key among tasks only when both sides of the join are
+    shuffled for it, which an aggregate on the same key would save."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.select(key).distinct().checkpoint()
 
 
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")

@@ -2,19 +2,15 @@
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
 Greenwald-Khanna summaries (``percentile_approx``); both are mergeable aggregates that
-run map-side. Heavy hitters use Misra-Gries summaries built per partition in one pass
-(``mapInPandas`` over Arrow batches, memory bounded by the number of counters) and merged
-by a grouped sum.
+run map-side. Heavy hitters come from Spark's frequent-items summary (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by(df: DataFrame, group: str, column: str, rsd: float = 0.01,
@@ -28,46 +24,22 @@ def approx_distinct_by(df: DataFrame, group: str, column: str, rsd: float = 0.01
         F.approx_count_distinct(column, rsd).cast("double").alias("distinct_est"))
 
 
-def _misra_gries(column: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            if values.empty:
-                continue
-            kept = kept.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                # Subtracting the (k+1)-th largest count keeps at most k counters and
-                # bounds every undercount by (rows seen) / (k + 1).
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({"value": kept.index.astype(str), "count": kept.values.astype("int64"),
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "count": [total], "is_total": [True]})],
-                        ignore_index=True)
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.02, floor: float = 0.01,
-                  counters: int = 2000) -> DataFrame:
+                  counters: int = 10_000) -> DataFrame:
     """Values whose share of the non-NULL rows is at least ``support``, in one pass.
 
-    Every value with share >= ``support`` is returned and none with share < ``floor``.
-    Estimates undercount by at most n / (counters + 1), so with the defaults every
-    returned estimate is within 4% of the exact count. Columns: value, est_rows, est_share.
+    Every value with share >= ``support`` is returned and none with share < ``floor``, as long
+    as ``counters``, the values that the summary tracks, are many times 1 / (support - floor):
+    estimates are off by about 3 / counters of all rows at most. Columns: value, est_rows, est_share.
     """
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType()),
-                           T.StructField("is_total", T.BooleanType())])
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, counters), schema)
-    merged = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("est_rows"))
-    total = merged.filter("is_total").agg(F.sum("est_rows")).scalar()
-    threshold = (support + floor) / 2
-    out = merged.filter(~F.col("is_total")).select(
-        "value", F.col("est_rows").cast("double").alias("est_rows"), (F.col("est_rows") / total).alias("est_share"))
-    return out.filter(F.col("est_share") >= threshold)
+    most = int(2 / (support + floor)) + 1  # more values can't reach the threshold
+    summary = df.where(F.col(column).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(CAST(`{column}` AS STRING), {most}, {counters})").alias("top"))
+    found = summary.select("total", F.inline("top")).select(
+        F.col("item").alias("value"), F.col("count").cast("double").alias("est_rows"),
+        (F.col("count") / F.col("total")).alias("est_share"))
+    return found.where(F.col("est_share") >= (support + floor) / 2)
 
 
 def approx_quantiles_by(df: DataFrame, group: str, column: str, probabilities: Sequence[float],

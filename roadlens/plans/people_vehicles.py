@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
-from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons, units_by_key
+from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons, key_set, units_by_key
 from roadlens.operators.graph import bipartite_components
 from roadlens.operators.pairs import pairs_per_key
 from roadlens.operators.ranking import dense_rank_all, top_k
@@ -122,7 +122,7 @@ FROM (SELECT DISTINCT * FROM persons) GROUP BY 1
 
 def insurance_rate_by_make(units: DataFrame) -> DataFrame:
     """Share of vehicles (one row per key) with proof of financial responsibility, per make."""
-    kept = units_by_key(units).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
+    kept = units_by_key(units, "VEH_MAKE_ID", "FIN_RESP_TYPE_ID").filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
     out = kept.groupBy(F.col("VEH_MAKE_ID").alias("make")).agg(
         _count().alias("units"), F.count_if(P.insured_unit()).alias("insured"))
     return out.withColumn("share", F.col("insured") / F.col("units"))
@@ -246,7 +246,7 @@ def _vin_crashes(units: DataFrame) -> DataFrame:
     """Distinct (usable VIN, crash) pairs for VINs seen in at least two crashes."""
     pairs = units.filter(P.usable_vin()).filter(F.col("CRASH_ID").isNotNull()).select("VIN", "CRASH_ID").distinct()
     repeat = pairs.groupBy("VIN").agg(_count().alias("_crashes")).filter(F.col("_crashes") >= 2)
-    return pairs.join(repeat.select("VIN"), "VIN", "left_semi")
+    return pairs.join(key_set(repeat, "VIN"), "VIN", "left_semi")
 
 
 def repeat_vehicles(units: DataFrame) -> DataFrame:
@@ -384,7 +384,7 @@ MAKE_CASUALTY_RANKING_SQL = MAKE_CASUALTIES_SQL
 def crashes_without_females(persons: DataFrame) -> DataFrame:
     """Every person row of crashes in which no person is recorded exactly 'FEMALE'."""
     female = persons.filter(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
-    return persons.join(female.distinct(), "CRASH_ID", "left_anti")
+    return persons.join(key_set(female, "CRASH_ID"), "CRASH_ID", "left_anti")
 
 
 CRASHES_WITHOUT_FEMALES_SQL = """
@@ -427,7 +427,7 @@ SELECT CRASH_ID, CAST(count(*) AS BIGINT) AS damage_rows FROM damages GROUP BY 1
 
 def top_colors_and_states(units: DataFrame, n_colors: int = 10, n_states: int = 25) -> DataFrame:
     """The colour and plate-state lists that restrict the speeding report."""
-    units_k = units_by_key(units)
+    units_k = units_by_key(units, "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
     colors = top_colors(units_k, n_colors).withColumn("kind", F.lit("color"))
     states = top_plate_states(units_k, n_states).withColumn("kind", F.lit("plate_state"))
     return colors.unionByName(states).select("kind", "rank", "value", "unit_count")

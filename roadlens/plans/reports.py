@@ -12,14 +12,14 @@ pile-up crash never multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schema as S
 from roadlens.functions import predicates as P
-from roadlens.operators.dedup import dedup_rows, units_by_key
+from roadlens.operators.dedup import dedup_rows, key_set, units_by_key
 from roadlens.operators.pairs import pair_counts
-from roadlens.operators.ranking import dense_rank_band, top_k, top_per_group
+from roadlens.operators.ranking import dense_rank_band, keep_top_k_values, top_k, top_per_group
 from roadlens.plans.sqltext import (ALCOHOL_UNIT_SQL, LICENSED_DRIVER_SQL, NO_DAMAGE_SQL,
                                     USABLE_VIN_SQL, damage_level_sql, quoted, units_by_key_sql)
 from roadlens.session import shared_path, source_tag
@@ -80,7 +80,7 @@ def top_makes_airbag_deaths(persons: DataFrame, units: DataFrame, k: int = 5) ->
     # Only vehicles of crashes with such a death can pair, and removing identical rows
     # commutes with a filter on the crash, so the (few) crash ids filter the vehicle table
     # before its full-row de-duplication shuffles it.
-    candidates = units.join(dead.select("CRASH_ID").distinct(), "CRASH_ID", "left_semi")
+    candidates = units.join(key_set(dead, "CRASH_ID"), "CRASH_ID", "left_semi")
     vehicles = (dedup_rows(candidates).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
                 .select("CRASH_ID", F.col("VEH_MAKE_ID").alias("make")))
     counts = pair_counts(vehicles, dead.select("CRASH_ID"), "CRASH_ID", ["make"], [])
@@ -115,8 +115,8 @@ def licensed_hit_and_run_vehicles(persons: DataFrame, units: DataFrame) -> DataF
 
     The licensed driver may sit in another vehicle of the same crash.
     """
-    hnr = units.filter((F.col("VEH_HNR_FL") == "Y") & P.usable_vin())
-    hnr = hnr.join(licensed_driver_crash_ids(persons).distinct(), "CRASH_ID", "left_semi")
+    hnr = units.filter((F.col("VEH_HNR_FL") == "Y") & P.usable_vin()).select("CRASH_ID", "VIN")
+    hnr = hnr.join(key_set(licensed_driver_crash_ids(persons), "CRASH_ID"), "CRASH_ID", "left_semi")
     return _scalar(hnr, "vehicle_count", F.count_distinct("VIN"))
 
 
@@ -133,13 +133,14 @@ WHERE VEH_HNR_FL = 'Y' AND {USABLE_VIN_SQL}
 def top_state_without_females(persons: DataFrame) -> DataFrame:
     """The licence state with most person rows in crashes where nobody is recorded 'FEMALE'.
 
-    Persons of unknown or NULL gender count; no row when nothing qualifies.
+    Persons of unknown or NULL gender count; no row when nothing qualifies. Persons are counted
+    per crash and state first, so a crash reaches the join with one row for each state.
     """
     female_crashes = persons.filter(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
-    rest = (persons.filter(P.usable_label("DRVR_LIC_STATE_ID", S.LICENCE_STATE_PLACEHOLDERS))
-            .join(female_crashes.distinct(), "CRASH_ID", "left_anti"))
-    counts = rest.groupBy(F.col("DRVR_LIC_STATE_ID").alias("state")).agg(
-        F.count(F.lit(1)).alias("person_count"))
+    per_crash = (persons.filter(P.usable_label("DRVR_LIC_STATE_ID", S.LICENCE_STATE_PLACEHOLDERS))
+                 .groupBy("CRASH_ID", F.col("DRVR_LIC_STATE_ID").alias("state")).agg(F.count(F.lit(1)).alias("n")))
+    counts = (per_crash.join(female_crashes.distinct(), "CRASH_ID", "left_anti")
+              .groupBy("state").agg(F.sum("n").alias("person_count")))
     return top_k(counts, 1, "person_count", ["state"]).select("state", "person_count")
 
 
@@ -280,52 +281,43 @@ def speeding_crash_ids(charges: DataFrame) -> DataFrame:
     return charges.filter(P.speeding_charge()).select("CRASH_ID")
 
 
-def top_colors(units_k: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent usable colours over one row per vehicle key."""
+def _vehicles(counted: Column | None) -> Column:
+    return F.count(F.lit(1)) if counted is None else counted
+
+
+def top_colors(units_k: DataFrame, k: int = 10, vehicles: Column | None = None) -> DataFrame:
+    """The k most frequent usable colours over one row per vehicle key, or over counts of them."""
     counts = (units_k.filter(P.usable_label("VEH_COLOR_ID", S.COLOR_PLACEHOLDERS))
-              .groupBy(F.col("VEH_COLOR_ID").alias("value")).agg(F.count(F.lit(1)).alias("unit_count")))
+              .groupBy(F.col("VEH_COLOR_ID").alias("value")).agg(_vehicles(vehicles).alias("unit_count")))
     return top_k(counts, k, "unit_count", ["value"])
 
 
-def top_plate_states(units_k: DataFrame, k: int = 25) -> DataFrame:
-    """The k most frequent usable plate states over one row per vehicle key."""
+def top_plate_states(units_k: DataFrame, k: int = 25, vehicles: Column | None = None) -> DataFrame:
+    """The k most frequent usable plate states over one row per vehicle key, or over counts of them."""
     counts = (units_k.filter(P.usable_label("VEH_LIC_STATE_ID", S.PLATE_STATE_PLACEHOLDERS))
-              .groupBy(F.col("VEH_LIC_STATE_ID").alias("value")).agg(F.count(F.lit(1)).alias("unit_count")))
+              .groupBy(F.col("VEH_LIC_STATE_ID").alias("value")).agg(_vehicles(vehicles).alias("unit_count")))
     return top_k(counts, k, "unit_count", ["value"])
 
 
-def _label_rank(label: str, usable, total: str):
-    """Rank of a row's label among usable labels by total (descending), ties to the smaller
-    label; NULL for unusable labels. Rows sharing a label share its rank."""
-    order = Window.orderBy(F.when(usable, 0).otherwise(1), F.col(total).desc(), F.col(label).asc())
-    return F.when(usable, F.dense_rank().over(order))
-
-
 def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = 5,
                        n_colors: int = 10, n_states: int = 25) -> DataFrame:
     """Top makes among vehicles of crashes with a licensed driver and a speeding charge,
     limited to the 10 most common colours and 25 most common plate states.
 
     The colour and state lists are taken over all vehicles (one row per key) before the
-    crash and make filters. The keyed vehicles are counted once per (make, colour, state,
-    eligible crash); the colour and state totals and ranks are windows over those counts,
-    whose size is bounded by the label combinations, not by the data. So the vehicle
-    table is shuffled and reduced once, and the counts have a single consumer.
+    crash and make filters. The keyed vehicles are counted once per make, colour, state and
+    whether the crash qualifies; the lists and the report are then taken from those counts,
+    which are written once because all three read them.
     """
-    eligible = (licensed_driver_crash_ids(persons).join(speeding_crash_ids(charges).distinct(), "CRASH_ID", "left_semi")
-                .distinct().withColumn("_eligible", F.lit(True)))
-    flagged = units_by_key(units).join(eligible, "CRASH_ID", "left")
-    counts = flagged.groupBy("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
-                             F.col("_eligible").isNotNull().alias("eligible")).agg(F.count(F.lit(1)).alias("n"))
-    color_ok = P.usable_label("VEH_COLOR_ID", S.COLOR_PLACEHOLDERS)
-    state_ok = P.usable_label("VEH_LIC_STATE_ID", S.PLATE_STATE_PLACEHOLDERS)
-    ranked = (counts
-              .withColumn("_color_total", F.sum("n").over(Window.partitionBy("VEH_COLOR_ID")))
-              .withColumn("_state_total", F.sum("n").over(Window.partitionBy("VEH_LIC_STATE_ID")))
-              .withColumn("_color_rank", _label_rank("VEH_COLOR_ID", color_ok, "_color_total"))
-              .withColumn("_state_rank", _label_rank("VEH_LIC_STATE_ID", state_ok, "_state_total")))
-    kept = ranked.filter(F.col("eligible") & P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS)
-                         & (F.col("_color_rank") <= n_colors) & (F.col("_state_rank") <= n_states))
+    speeding = speeding_crash_ids(charges).distinct()
+    eligible = key_set(licensed_driver_crash_ids(persons).join(speeding, "CRASH_ID", "left_semi"), "CRASH_ID")
+    vehicles = units_by_key(units, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
+    counts = (vehicles.join(eligible.withColumn("_eligible", F.lit(True)), "CRASH_ID", "left")
+              .groupBy("VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "_eligible")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    kept = counts.filter(F.col("_eligible") & P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
+    kept = keep_top_k_values(kept, "VEH_COLOR_ID", top_colors(counts, n_colors, F.sum("n")))
+    kept = keep_top_k_values(kept, "VEH_LIC_STATE_ID", top_plate_states(counts, n_states, F.sum("n")))
     per_make = kept.groupBy(F.col("VEH_MAKE_ID").alias("make")).agg(F.sum("n").cast("long").alias("vehicle_count"))
     return top_k(per_make, k, "vehicle_count", ["make"]).select("rank", "make", "vehicle_count")
 

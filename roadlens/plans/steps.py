@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schema as S
 from roadlens.functions import predicates as P
-from roadlens.operators.dedup import dedup_rows, units_by_key
+from roadlens.operators.dedup import dedup_rows, key_set, units_by_key
 from roadlens.operators.pairs import pair_counts
 from roadlens.operators.ranking import keep_top_k_values, top_k
 from roadlens.plans.reports import licensed_driver_crash_ids, speeding_crash_ids, top_colors
@@ -155,7 +155,7 @@ def join_inner(persons: DataFrame, units: DataFrame) -> DataFrame:
     The pair count of the inner join, computed from per-crash counts on both sides.
     """
     dead = persons.filter((F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED") & (F.col("DEATH_CNT") > 0))
-    candidates = units.join(dead.select("CRASH_ID").distinct(), "CRASH_ID", "left_semi")
+    candidates = units.join(key_set(dead, "CRASH_ID"), "CRASH_ID", "left_semi")
     vehicles = dedup_rows(candidates).filter(P.usable_label("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS))
     return pair_counts(vehicles.select("CRASH_ID", F.col("VEH_MAKE_ID").alias("make")),
                        dead.select("CRASH_ID", F.col("CRASH_ID").alias("_crash")), "CRASH_ID",
@@ -172,8 +172,8 @@ FROM p JOIN u ON p.CRASH_ID = u.CRASH_ID WHERE u.VEH_MAKE_ID <> 'NA' GROUP BY 1,
 
 def join_semi(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Hit-and-run vehicles of crashes that have a licensed driver (an existence test)."""
-    return units.filter(F.col("VEH_HNR_FL") == "Y").join(licensed_driver_crash_ids(persons).distinct(), "CRASH_ID",
-                                                         "left_semi")
+    licensed = key_set(licensed_driver_crash_ids(persons), "CRASH_ID")
+    return units.filter(F.col("VEH_HNR_FL") == "Y").join(licensed, "CRASH_ID", "left_semi")
 
 
 JOIN_SEMI_SQL = f"""

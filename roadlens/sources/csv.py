@@ -37,7 +37,7 @@ class CsvScan:
         return self.rejected.sparkSession.read.parquet(path).count()
 
 
-def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     """All columns as text, found by each file's own header: files may order them differently."""
     reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
     files = [unquote(f) for f in spark.read.text(path).inputFiles()]
@@ -66,7 +66,7 @@ def scan_csv(spark: SparkSession, path: str, declared: T.StructType | None = Non
     if declared is None:
         rows = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path)
         return CsvScan(rows, rows.limit(0))
-    raw = _read_text_columns(spark, path)
+    raw = read_text_columns(spark, path)
     present = set(raw.columns)
     typed, failures = [], []
     for field in declared.fields:

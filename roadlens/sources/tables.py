@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens import schema as S
+from roadlens.sources.csv import CsvScan, scan_csv
 
 
 def conform(df: DataFrame, declared: T.StructType, keep_extra: bool = True) -> DataFrame:
@@ -70,3 +71,21 @@ class CrashTables:
     @cached_property
     def charges(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "charges")
+
+
+class CsvCrashTables:
+    """The tables of a delivery that has a folder of CSV files for each."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._scans: dict[str, CsvScan] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._scans:
+            self._scans[name] = scan_csv(self.spark, f"{self.source_dir.rstrip('/')}/{name}", S.TABLES[name])
+        return self._scans[name].rows
+
+    def set_aside(self, path: str) -> dict[str, int]:
+        """Save the rows of the tables read so far that did not parse, below ``path``; their numbers."""
+        return {name: scan.set_aside(f"{path}/{name}") for name, scan in sorted(self._scans.items())}
