@@ -208,11 +208,12 @@ def encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        known = codec(shared.value)
-        ids = [known.encode(x.as_py() or "") for x in texts]
-        offsets = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([len(x) for x in ids], out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
+        known, ids, ends = codec(shared.value), bytearray(), [0]
+        for text in texts:  # one buffer that grows: a batch's ids are in memory once
+            ids += memoryview(known.encode(text.as_py() or ""))
+            ends.append(len(ids) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return token_ids.asNondeterministic()(text)  # so that no plan encodes a text twice
 
@@ -223,9 +224,13 @@ def decode(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(arrays: pa.Array) -> pa.Array:
-        known = codec(shared.value)
-        return pa.array([known.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else b""
-                         for x in arrays], pa.binary())
+        known, data, ends = codec(shared.value), bytearray(), [0]
+        for x in arrays:
+            if x.is_valid:
+                data += known.decode(x.values.to_numpy(zero_copy_only=False))
+            ends.append(len(data))
+        return pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.array(ends, pa.int32()).buffers()[1],
+                                                                pa.py_buffer(data)])
 
     return decoded(ids)
 
