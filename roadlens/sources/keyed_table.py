@@ -1,14 +1,15 @@
 """A Parquet table that holds one current row per key and is merged batch by batch.
 
 The table is append-only: a merge writes only the rows its batch *changed* (new keys and
-better versions), into partitions of its own batch id, bucketed by a hash of the key.
-The current row of a key is the one written by the latest batch, since a row is only
-ever written when it beats every earlier one. So a merge never rewrites stored data;
-it reads the earlier batches' rows of the buckets it touches to find the values it
-replaces, and writes work proportional to its changes.
-
-A merge of batch ``b`` reads only batches before ``b`` and replaces only the partitions
-of batch ``b`` (dynamic partition overwrite). Replaying a batch after a stop therefore
+better versions), into the folder of its own batch id, sorted by key. The current row of a
+key is the one written by the latest batch, since a row is only ever written when it beats
+every earlier one. So a merge never rewrites stored data. To find the values it replaces, it
+reads earlier rows between its smallest and largest key only: files and row groups outside
+that range are skipped by their Parquet statistics, so a batch of recent keys doesn't read
+the whole table. Spark chooses the number of files by the size of the changes.
+
+A merge of batch ``b`` reads only batches before ``b`` and replaces only the folder
+of batch ``b``. Replaying a batch after a stop therefore
 computes and writes exactly the same changes, so a restarted stream neither loses nor
 repeats a change. Batch ids must grow with each new batch, as Structured Streaming's
 ``foreachBatch`` ids do; one table belongs to one stream checkpoint.
@@ -32,11 +33,11 @@ from pyspark.sql import types as T
 from roadlens.operators.dedup import dedup_by_key, earliest_by_key, latest_by_key
 from roadlens.session import ensure_checkpoint_dir
 
-BUCKET, BATCH = "_bucket", "_batch"
+BATCH = "_batch"
 
 # Name of the storage layout; state folders carry it so that a layout change never reads
 # folders written by another.
-LAYOUT = "append-v1"
+LAYOUT = "sorted-v1"
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -54,10 +55,10 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class KeyedTable:
-    """One current row per key in an append-only, bucketed Parquet folder."""
+    """One current row per key in an append-only Parquet folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 keep: str = "latest", order_col: str | None = None, buckets: int = 64):
+                 keep: str = "latest", order_col: str | None = None):
         if keep not in ("latest", "earliest", "first"):
             raise ValueError(f"unknown merge rule {keep}")
         if keep != "first" and order_col is None:
@@ -68,20 +69,13 @@ class KeyedTable:
         self.keys = list(keys)
         self.keep = keep
         self.order_col = order_col
-        self.buckets = buckets
         self.columns = schema.fieldNames()
 
     # -- layout ---------------------------------------------------------------------------
 
     @property
     def storage_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [
-            T.StructField(BUCKET, T.IntegerType(), True),
-            T.StructField(BATCH, T.LongType(), True),
-        ])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType(), True)])
 
     def _stored(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path, self.storage_schema)
@@ -127,25 +121,19 @@ class KeyedTable:
         """
         ensure_checkpoint_dir(self.spark)
         data = [F.col(c) for c in self.columns]
-        best = self._pick(batch.select(*data)).withColumn(BUCKET, self._bucket())
-        touched = best.select(BUCKET).distinct()
-        # Earlier batches only, in the touched buckets (at most ``buckets`` ids, broadcast),
-        # and only for keys of this batch.
+        best = self._pick(batch.select(*data)).checkpoint()  # used three times below
+        low, high = best.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
         earlier = (self._stored().filter(F.col(BATCH) < batch_id)
-                   .join(F.broadcast(touched), BUCKET, "left_semi")
-                   .join(best.select(*self.keys, BUCKET), self.keys + [BUCKET], "left_semi"))
+                   .filter(F.col(self.keys[0]).between(F.lit(low), F.lit(high)))
+                   .join(best.select(*self.keys), self.keys, "left_semi"))
         current = self._latest_written(earlier, self.keys, self.columns)
         old = current.select(*self.keys, F.struct(*data).alias("old"))
-        new = best.select(*self.keys, BUCKET, F.struct(*data).alias("new"))
-        j = new.join(old, self.keys, "left")
+        new = best.select(*self.keys, F.struct(*data).alias("new"))
         changed = F.col("old").isNull() | self._better("new", "old")
-        changes = j.filter(changed).select(*self.keys, BUCKET, "old", "new").checkpoint(eager=True)
-        # One file per touched bucket: the changes are small, so the shuffle is cheap.
-        (changes.select(*[F.col(f"new.{c}").alias(c) for c in self.columns], BUCKET,
-                        F.lit(batch_id).cast("long").alias(BATCH))
-         .repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, BATCH).parquet(self.path))
-        return changes.select(*self.keys, "old", "new")
+        changes = new.join(old, self.keys, "left").filter(changed).select(*self.keys, "old", "new").checkpoint()
+        (changes.select("new.*").repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+         .write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}"))
+        return changes
 
     def next_batch_id(self) -> int:
         """One more than the largest batch id stored (0 for a new table)."""

@@ -95,6 +95,7 @@ def test_keyed_merge_replay_is_idempotent(spark, scratch_dir):
     b = sorted(map(str, table.merge(later, 1).collect()))
     assert first == [(1, "b"), (2, "c")]
     assert a == b
+    assert table.merge(later.limit(0), 2).count() == 0
     assert sorted(map(tuple, table.read().collect())) == [(1, 12, "b"), (2, 6, "d"), (3, 1, "e")]
 
 
