@@ -141,6 +141,19 @@ def test_edited_passages_are_found_and_others_are_not(spark):
     assert decontaminate.find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_parts_of_passages_and_short_items_are_found(spark):
+    lines = ["The miller counted ninety sacks of barley before the first frost came.", "Nobody asked him why.",
+             "His daughter wrote every number on the back of the barn door in chalk."]
+    docs = frame(spark, [(1, f"Unrelated words. {lines[0]} More of them."), (2, lines[2][:30]),
+                         (3, "Is the answer forty-two?"), (4, "forty-twofold"), (5, lines[2].replace("number", "numbr"))],
+                 "doc_id long, text string")
+    items = frame(spark, [(7, "\n".join(lines)), (8, "Forty-two"), (9, "")], "item_id long, text string")
+    got = decontaminate.find_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (3, 8), (5, 7)]
+    kept = decontaminate.without_contaminated(docs, items).collect()
+    assert sorted(r.doc_id for r in kept) == [2, 3, 4]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
