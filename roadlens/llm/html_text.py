@@ -11,8 +11,8 @@ aligning pages one after another:
 Aligning is done within each batch of pages first and then over the batches' wrappers, so all
 pages take part and none of a large host's pages gather in one task. The wrapper tells where
 the article is: the ``article`` or ``main`` element, else the part with the most text outside
-links. Menus, adverts and the like are left out by tag and class name, and template texts by
-the wrapper.
+links. Menus, adverts and the like are left out by tag and class name; all other text of
+the article is kept, also what its host repeats on every page.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ BOILERPLATE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb bre
                               "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup "
                               "promo related share sharing sidebar social sponsor sponsored subscribe".split())
 MAIN_TAGS = ("article", "main")
-#: Pages that must agree on a text before it counts as part of the template.
-TEMPLATE_PAGES = 5
+#: Inside an article these are its title and notes, not the site's.
+OWN_PARTS = frozenset(("header", "footer"))
 #: Partial wrappers of a host are merged in so many groups before the last merge.
 MERGE_GROUPS = 32
 
@@ -59,13 +59,14 @@ _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 class Element:
     """A block of a page: its tag with class names, and texts and blocks in page order."""
 
-    __slots__ = ("key", "tag", "noise", "items", "linked")
+    __slots__ = ("key", "tag", "noise", "items", "linked", "inside")
 
-    def __init__(self, tag: str, attributes: str = ""):
+    def __init__(self, tag: str, attributes: str = "", inside: bool = False):
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
-        self.tag, self.linked = tag, 0
+        self.tag, self.linked, self.inside = tag, 0, inside or tag in MAIN_TAGS
         self.key = tag + "".join("." + re.sub(r"\d+", "#", x) for x in names.lower().split())
-        self.noise = tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+        marks = {tag} & BOILERPLATE_TAGS | BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", names.lower()))
+        self.noise = bool(marks - OWN_PARTS if inside else marks)
         self.items: list[str | Element] = []
 
 
@@ -101,7 +102,7 @@ def parse(page: str) -> Element:
             link = False
             if tag in SELF_ENDING and stack[-1].tag == tag:
                 stack.pop()
-            stack[-1].items.append(made := Element(tag, found[4]))
+            stack[-1].items.append(made := Element(tag, found[4], stack[-1].inside))
             stack.append(made)
     if at < len(page):
         text(page[at:])
@@ -122,8 +123,7 @@ def wrapper_of(element: Element) -> dict:
         if isinstance(child, Element):
             new = wrapper_of(child)
             if child.key in kids:  # from there on the siblings are a group that repeats
-                old = kids[child.key] = align(kids[child.key], new)
-                old["pages"] = 1
+                kids[child.key] = align(kids[child.key], new, same_page=True)
                 for key in list(kids)[list(kids).index(child.key):]:
                     kids[key]["repeated"] = True
             else:
@@ -131,12 +131,13 @@ def wrapper_of(element: Element) -> dict:
     return made
 
 
-def align(one: dict, other: dict) -> dict:
-    """The wrapper that both given ones are cases of."""
+def align(one: dict, other: dict, same_page: bool = False) -> dict:
+    """The wrapper that both given ones are cases of. Siblings on the ``same_page`` count it once."""
     texts = {one["text"], other["text"]} - {None}
-    kids = {key: align(kid, other["kids"][key]) if key in other["kids"] else kid for key, kid in one["kids"].items()}
+    kids = {key: align(kid, other["kids"][key], same_page) if key in other["kids"] else kid
+            for key, kid in one["kids"].items()}
     kids |= {key: kid for key, kid in other["kids"].items() if key not in kids}
-    made = {"pages": one["pages"] + other["pages"], "text": None if not texts else texts.pop() if len(texts) == 1 else 0,
+    made = {"pages": 1 if same_page else one["pages"] + other["pages"], "text": None if not texts else texts.pop() if len(texts) == 1 else 0,
             "chars": one["chars"] + other["chars"], "noise": one["noise"], "kids": kids}
     if one.get("repeated") or other.get("repeated"):
         made["repeated"] = True
@@ -179,10 +180,6 @@ def main_path(wrapper: dict) -> list[str]:
     return path
 
 
-def _has_slot(wrapper: dict) -> bool:
-    return wrapper["text"] == 0 or any(map(_has_slot, wrapper["kids"].values()))
-
-
 def extract(page: str, wrapper: dict | None) -> str:
     """The article's text: blocks in page order, joined by a space."""
     root = parse(page)
@@ -194,22 +191,20 @@ def extract(page: str, wrapper: dict | None) -> str:
             found = [x for e in found for x in e.items if isinstance(x, Element) and x.key == key]
             node = node["kids"][key]
         blocks: list[str] = []
-        varied = _has_slot(node)
         for element in found:
-            _collect(element, node, varied, blocks)
+            _collect(element, blocks)
         if blocks:
             return " ".join(blocks)
     return ""
 
 
-def _collect(element: Element, node: dict | None, varied: bool, blocks: list[str]) -> None:
-    template = varied and node is not None and node["text"] and node["pages"] >= TEMPLATE_PAGES
+def _collect(element: Element, blocks: list[str]) -> None:
     for item in element.items:
         if isinstance(item, str):
-            if not template and (piece := _clean(item)):
+            if piece := _clean(item):
                 blocks.append(piece)
         elif not item.noise:
-            _collect(item, node["kids"].get(item.key) if node else None, varied, blocks)
+            _collect(item, blocks)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:

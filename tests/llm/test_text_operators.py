@@ -101,6 +101,20 @@ def test_article_text(spark):
     assert [got[i] for i in (6, 7, 8, 9)] == ["", "plain text", "", "Only a div"]
 
 
+def article_texts(spark, pages):
+    """The main text of pages that share a host."""
+    rows = [(i, f"http://a.com/{i}", page) for i, page in enumerate(pages)]
+    got = html_text.with_main_text(frame(spark, rows, "page_id long, url string, html string"))
+    return [r.main_text for r in got.orderBy("page_id").collect()]
+
+
+def test_text_that_a_host_repeats_stays_in_the_article(spark):
+    page = ("<body><article><header><h1>Title {0}</h1></header><h2>Summary</h2><p>Text {0}</p><table>"
+            + "<tr><td>{0}</td><td class='unit'>kg</td></tr>" * 6 + "</table></article></body>")
+    assert article_texts(spark, [page.format(i) for i in range(7)]) == [
+        f"Title {i} Summary Text {i}" + f" {i} kg" * 6 for i in range(7)]
+
+
 def test_packed_rows_hold_every_token(spark):
     ids = {i: list(range(n)) for i, n in enumerate([0, 1, 9, 10, 35, 3, 3, 3])} | {8: None}
     rows = packing.pack(frame(spark, list(ids.items()), "doc_id long, token_ids array<int>"), 99, 10).collect()
