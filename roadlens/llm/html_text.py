@@ -40,7 +40,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next of their kind begins.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
-BOILERPLATE_TAGS = frozenset("head nav header footer aside form menu dialog select button".split())
+#: Elements that hold the article, whatever their class names say.
+HOLDERS = frozenset("html body main article".split())
+BOILERPLATE_TAGS = frozenset("head title nav header footer aside form menu dialog select button".split())
 #: Words in class, id or role that mark what is not the article.
 BOILERPLATE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                               "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup "
@@ -54,6 +56,8 @@ MERGE_GROUPS = 32
 _TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+#: Names that tell what stands beside or in an element, not what it is.
+_LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)-\S+")
 
 
 class Element:
@@ -65,8 +69,9 @@ class Element:
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
         self.tag, self.linked, self.inside = tag, 0, inside or tag in MAIN_TAGS
         self.key = tag + "".join("." + re.sub(r"\d+", "#", x) for x in names.lower().split())
-        marks = {tag} & BOILERPLATE_TAGS | BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", names.lower()))
-        self.noise = bool(marks - OWN_PARTS if inside else marks)
+        words = re.split(r"[^a-z]+", _LAYOUT.sub("", names.lower()))
+        marks = {tag} & BOILERPLATE_TAGS | BOILERPLATE_WORDS.intersection(words)
+        self.noise = tag not in HOLDERS and bool(marks - OWN_PARTS if inside else marks)
         self.items: list[str | Element] = []
 
 
@@ -100,7 +105,7 @@ def parse(page: str) -> Element:
                 del stack[depth:]
         else:
             link = False
-            if tag in SELF_ENDING and stack[-1].tag == tag:
+            if tag in SELF_ENDING and stack[-1].tag == tag or stack[-1].tag == "head" and tag != "title":
                 stack.pop()
             stack[-1].items.append(made := Element(tag, found[4], stack[-1].inside))
             stack.append(made)
@@ -174,7 +179,7 @@ def main_path(wrapper: dict) -> list[str]:
     path, node = best[1], wrapper
     while not best[1] and node["kids"]:  # no such element: go down while one part has nearly all text
         key = max(node["kids"], key=lambda k: _size(node["kids"][k]))
-        if node["kids"][key].get("repeated") or _size(node["kids"][key]) < 0.8 * _size(node):
+        if node["kids"][key]["noise"] or node["kids"][key].get("repeated") or _size(node["kids"][key]) < 0.8 * _size(node):
             break
         path, node = [*path, key], node["kids"][key]
     return path

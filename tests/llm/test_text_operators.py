@@ -115,6 +115,13 @@ def test_text_that_a_host_repeats_stays_in_the_article(spark):
         f"Title {i} Summary Text {i}" + f" {i} kg" * 6 for i in range(7)]
 
 
+def test_class_names_do_not_hide_the_article(spark):
+    head = "<html class='no-banner'><head><title>Site</title>"
+    assert article_texts(spark, [f"{head}</head><body class='has-sidebar'><p>One</p></body>"]) == ["One"]
+    assert article_texts(spark, [f"{head}<body class='sidebar'><div class='no-sidebar'><p>Two</p></div></body>"]) == ["Two"]
+    assert article_texts(spark, [f"{head}</head><body><article class='post comments-open'>Three</article>"]) == ["Three"]
+
+
 def test_packed_rows_hold_every_token(spark):
     ids = {i: list(range(n)) for i, n in enumerate([0, 1, 9, 10, 35, 3, 3, 3])} | {8: None}
     rows = packing.pack(frame(spark, list(ids.items()), "doc_id long, token_ids array<int>"), 99, 10).collect()
