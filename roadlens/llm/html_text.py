@@ -10,8 +10,10 @@ aligning pages one after another:
 
 Aligning is done within each batch of pages first and then over the batches' wrappers, so all
 pages take part and none of a large host's pages gather in one task. The wrapper tells where
-the article is: the ``article`` or ``main`` element, else the part with the most text outside
-links. Menus, adverts and the like are left out by tag and class name; all other text of
+the article is on pages without ``article`` or ``main`` elements: it leaves only parts whose text
+is the same on most of the host's pages.
+
+Menus, adverts and the like are left out by tag and class name; all other text of
 the article is kept, also what its host repeats on every page.
 """
 
@@ -47,6 +49,8 @@ BOILERPLATE_TAGS = frozenset("head title nav header footer aside form menu dialo
 BOILERPLATE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                               "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup "
                               "promo related share sharing sidebar social sponsor sponsored subscribe".split())
+#: Pages that must agree on a part's text, besides being most of the host's, before it belongs to the template.
+TEMPLATE_PAGES = 5
 MAIN_TAGS = ("article", "main")
 #: Inside an article these are its title and notes, not the site's.
 OWN_PARTS = frozenset(("header", "footer"))
@@ -56,6 +60,7 @@ MERGE_GROUPS = 32
 _TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_HEADING = re.compile(r"h[1-6](?![^.])")
 #: Names that tell what stands beside or in an element, not what it is.
 _LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)-\S+")
 
@@ -63,11 +68,11 @@ _LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)-\S+")
 class Element:
     """A block of a page: its tag with class names, and texts and blocks in page order."""
 
-    __slots__ = ("key", "tag", "noise", "items", "linked", "inside")
+    __slots__ = ("key", "tag", "noise", "items", "inside")
 
     def __init__(self, tag: str, attributes: str = "", inside: bool = False):
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
-        self.tag, self.linked, self.inside = tag, 0, inside or tag in MAIN_TAGS
+        self.tag, self.inside = tag, inside or tag in MAIN_TAGS
         self.key = tag + "".join("." + re.sub(r"\d+", "#", x) for x in names.lower().split())
         words = re.split(r"[^a-z]+", _LAYOUT.sub("", names.lower()))
         marks = {tag} & BOILERPLATE_TAGS | BOILERPLATE_WORDS.intersection(words)
@@ -77,7 +82,7 @@ class Element:
 
 def parse(page: str) -> Element:
     """The blocks of a page. Missing and surplus end tags are tolerated."""
-    root, at, link = Element("page"), 0, False
+    root, at = Element("page"), 0
     stack = [root]
 
     def text(piece: str) -> None:
@@ -86,15 +91,12 @@ def parse(page: str) -> Element:
             items[-1] += piece
         else:
             items.append(piece)
-        stack[-1].linked += link * len(piece)
 
     for found in _TOKEN.finditer(page):
         if found.start() > at:
             text(page[at:found.start()])
         at = found.end()
         closing, tag = found[2], (found[3] or "").lower()
-        if tag == "a":
-            link = not closing
         if not tag or tag in INLINE:
             continue
         if tag in VOID:
@@ -104,7 +106,6 @@ def parse(page: str) -> Element:
             if depth:
                 del stack[depth:]
         else:
-            link = False
             if tag in SELF_ENDING and stack[-1].tag == tag or stack[-1].tag == "head" and tag != "title":
                 stack.pop()
             stack[-1].items.append(made := Element(tag, found[4], stack[-1].inside))
@@ -118,32 +119,47 @@ def _clean(piece: str) -> str:
     return " ".join(html.unescape(piece).split())
 
 
+def _together(hashes: list[int]) -> int | None:
+    """One hash for all; 0 if any part is a slot."""
+    return (xxhash.xxh32_intdigest(repr(hashes)) or 1 if all(hashes) else 0) if hashes else None
+
+
 def wrapper_of(element: Element) -> dict:
-    """The wrapper of one page. ``text`` is a template text's hash, 0 for a slot, or None."""
-    texts = [x for x in element.items if isinstance(x, str) and not x.isspace()]
-    made = {"pages": 1, "text": xxhash.xxh32_intdigest("\n".join(texts)) or 1 if texts else None,
-            "chars": sum(map(len, texts)) - element.linked, "noise": element.noise, "kids": {}}
-    kids = made["kids"]
+    """The wrapper of one page, without boilerplate; an article's inside is one slot.
+
+    ``text`` is a template text's hash, 0 for a slot, or None; ``whole`` is the same for all text below.
+    """
+    if element.tag in MAIN_TAGS:
+        return {"pages": 1, "text": 0, "whole": 0, "kids": {}}
+    texts = [x for x in element.items if isinstance(x, str) and _clean(x)]
+    text = xxhash.xxh32_intdigest("\n".join(texts)) or 1 if texts else None
+    kids: dict[str, dict] = {}
+    hashes = [text]
     for child in element.items:
-        if isinstance(child, Element):
+        if isinstance(child, Element) and not child.noise:
             new = wrapper_of(child)
+            hashes.append(new["whole"])
             if child.key in kids:  # from there on the siblings are a group that repeats
                 kids[child.key] = align(kids[child.key], new, same_page=True)
                 for key in list(kids)[list(kids).index(child.key):]:
                     kids[key]["repeated"] = True
             else:
                 kids[child.key] = new
-    return made
+    return {"pages": 1, "text": text, "whole": _together([x for x in hashes if x is not None]), "kids": kids}
 
 
 def align(one: dict, other: dict, same_page: bool = False) -> dict:
     """The wrapper that both given ones are cases of. Siblings on the ``same_page`` count it once."""
-    texts = {one["text"], other["text"]} - {None}
+    def common(part: str) -> int | None:
+        known = {one[part], other[part]} - {None}
+        return None if not known else known.pop() if len(known) == 1 else 0
+
+    whole = _together([x["whole"] for x in (one, other) if x["whole"] is not None]) if same_page else common("whole")
     kids = {key: align(kid, other["kids"][key], same_page) if key in other["kids"] else kid
             for key, kid in one["kids"].items()}
     kids |= {key: kid for key, kid in other["kids"].items() if key not in kids}
-    made = {"pages": 1 if same_page else one["pages"] + other["pages"], "text": None if not texts else texts.pop() if len(texts) == 1 else 0,
-            "chars": one["chars"] + other["chars"], "noise": one["noise"], "kids": kids}
+    made = {"pages": 1 if same_page else one["pages"] + other["pages"], "text": common("text"), "whole": whole,
+            "kids": kids}
     if one.get("repeated") or other.get("repeated"):
         made["repeated"] = True
     return made
@@ -158,58 +174,63 @@ def expression(key: str, wrapper: dict, parent_pages: int | None = None) -> str:
     return f"(<{key}>{inner}){mark}" if mark else f"<{key}>{inner}"
 
 
-def _size(wrapper: dict) -> int:
-    """Characters outside links and boilerplate."""
-    return 0 if wrapper["noise"] else max(0, wrapper["chars"]) + sum(map(_size, wrapper["kids"].values()))
-
-
-def main_path(wrapper: dict) -> list[str]:
-    """The keys that lead to the article."""
-    best: tuple[int, list[str]] = (0, [])
+def _has_heading(key: str, wrapper: dict) -> bool:
+    return bool(_HEADING.match(key)) or any(_has_heading(k, kid) for k, kid in wrapper["kids"].items())
 
-    def search(node: dict, path: list[str]) -> None:
-        nonlocal best
-        for key, kid in node["kids"].items():
-            if not kid["noise"]:
-                if key.split(".")[0] in MAIN_TAGS and _size(kid) > best[0]:
-                    best = _size(kid), [*path, key]
-                search(kid, [*path, key])
 
-    search(wrapper, [])
-    path, node = best[1], wrapper
-    while not best[1] and node["kids"]:  # no such element: go down while one part has nearly all text
-        key = max(node["kids"], key=lambda k: _size(node["kids"][k]))
-        if node["kids"][key]["noise"] or node["kids"][key].get("repeated") or _size(node["kids"][key]) < 0.8 * _size(node):
-            break
-        path, node = [*path, key], node["kids"][key]
-    return path
+def article_place(wrapper: dict) -> dict:
+    """Where a host's pages have their article if no element is marked as one.
 
-
-def extract(page: str, wrapper: dict | None) -> str:
+    ``path`` has the keys that lead there, ``around`` those of template parts before and after it.
+    Only empty and template parts are left behind; a part with a heading is never one.
+    """
+    path: list[str] = []
+    while True:
+        kids = {key: kid for key, kid in wrapper["kids"].items() if kid["whole"] is not None}
+        around = [key for key, kid in kids.items() if kid["whole"] and not _has_heading(key, kid)
+                  and kid["pages"] >= TEMPLATE_PAGES and 2 * kid["pages"] > wrapper["pages"]]
+        varied = [key for key in kids if key not in around]
+        if wrapper["text"] is not None or len(varied) != 1:
+            return {"path": path, "around": around}
+        path.append(varied[0])
+        wrapper = kids[varied[0]]
+
+
+def _articles(element: Element) -> list[Element]:
+    """The outermost article and main elements, in page order."""
+    return [x for e in element.items if isinstance(e, Element) and not e.noise
+            for x in ([e] if e.tag in MAIN_TAGS else _articles(e))]
+
+
+def _placed(root: Element, place: dict) -> list[Element | str]:
+    """What stands at a host's usual place of the article."""
+    found = [root]
+    for key in place["path"]:
+        found = [x for e in found for x in e.items if isinstance(x, Element) and x.key == key]
+    items = [x for e in found for x in e.items if not isinstance(x, str) or _clean(x)]
+    own = [i for i, x in enumerate(items) if isinstance(x, str) or not x.noise and x.key not in place["around"]]
+    return items[own[0]:own[-1] + 1] if own else []
+
+
+def extract(page: str, place: dict | None) -> str:
     """The article's text: blocks in page order, joined by a space."""
     root = parse(page)
-    for known in (wrapper, wrapper_of(root)):  # a page that its host's wrapper doesn't fit is read by its own
-        if known is None:
-            continue
-        found, node = [root], known
-        for key in main_path(known):
-            found = [x for e in found for x in e.items if isinstance(x, Element) and x.key == key]
-            node = node["kids"][key]
+    # A page without articles that its host's wrapper doesn't fit is read whole.
+    for find in (lambda: _articles(root), lambda: _placed(root, place) if place else [], lambda: [root]):
         blocks: list[str] = []
-        for element in found:
-            _collect(element, blocks)
+        _collect(find(), blocks)
         if blocks:
             return " ".join(blocks)
     return ""
 
 
-def _collect(element: Element, blocks: list[str]) -> None:
-    for item in element.items:
+def _collect(items: list[Element | str], blocks: list[str]) -> None:
+    for item in items:
         if isinstance(item, str):
             if piece := _clean(item):
                 blocks.append(piece)
         elif not item.noise:
-            _collect(item, blocks)
+            _collect(item.items, blocks)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -253,7 +274,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
         found = []
         for text, wrapper in zip(texts, known.to_pylist()):
             if wrapper is not None and wrapper not in read:
-                read[wrapper] = json.loads(wrapper)
+                read[wrapper] = article_place(json.loads(wrapper))
             found.append(extract(text.as_py() or "", read.get(wrapper)))
         return pa.array(found, pa.string())
 

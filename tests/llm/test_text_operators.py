@@ -122,6 +122,15 @@ def test_class_names_do_not_hide_the_article(spark):
     assert article_texts(spark, [f"{head}</head><body><article class='post comments-open'>Three</article>"]) == ["Three"]
 
 
+def test_text_beside_the_main_block_is_kept(spark):
+    page = ("<body><div class='top'>My site</div><h1>Title {0}</h1><ul><li>Point {0}</ul><div class='text'>{1}</div>"
+            "<div class='legal'>All rights</div></body>")
+    assert article_texts(spark, [page.format(i, f"word{i} " * 99) for i in range(6)]) == [
+        f"Title {i} Point {i} " + " ".join([f"word{i}"] * 99) for i in range(6)]
+    several = "<article class='lead'>One</article><div><article class='post'>Two, longer</article></div><article>Three"
+    assert article_texts(spark, [several]) == ["One Two, longer Three"]
+
+
 def test_packed_rows_hold_every_token(spark):
     ids = {i: list(range(n)) for i, n in enumerate([0, 1, 9, 10, 35, 3, 3, 3])} | {8: None}
     rows = packing.pack(frame(spark, list(ids.items()), "doc_id long, token_ids array<int>"), 99, 10).collect()
