@@ -59,7 +59,7 @@ MERGE_GROUPS = 32
 
 _TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>")
-_NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_NAMES = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _HEADING = re.compile(r"h[1-6](?![^.])")
 #: Names that tell what stands beside or in an element, not what it is.
 _LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)-\S+")
@@ -71,10 +71,12 @@ class Element:
     __slots__ = ("key", "tag", "noise", "items", "inside")
 
     def __init__(self, tag: str, attributes: str = "", inside: bool = False):
-        names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
+        named = [(m[0].lower(), next(filter(None, m[1:]), "").lower()) for m in _NAMES.findall(attributes or "")]
         self.tag, self.inside = tag, inside or tag in MAIN_TAGS
-        self.key = tag + "".join("." + re.sub(r"\d+", "#", x) for x in names.lower().split())
-        words = re.split(r"[^a-z]+", _LAYOUT.sub("", names.lower()))
+        # Without ids, which are often made from a page's own titles; nor do the holders' classes tell places apart.
+        classes = [x for kind, value in named if kind == "class" and tag not in HOLDERS for x in value.split()]
+        self.key = tag + "".join("." + re.sub(r"\d+", "#", x) for x in classes)
+        words = re.split(r"[^a-z]+", _LAYOUT.sub("", " ".join(value for _, value in named)))
         marks = {tag} & BOILERPLATE_TAGS | BOILERPLATE_WORDS.intersection(words)
         self.noise = tag not in HOLDERS and bool(marks - OWN_PARTS if inside else marks)
         self.items: list[str | Element] = []
@@ -264,22 +266,28 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(pages.sparkSession)
     hosted = pages.withColumn("_host", host_of(F.col("url")))
-    wrappers = infer_wrappers(hosted.select(F.col("_host").alias("host"), "html"))
-    # Checkpointed, so that both sides of the join are shuffled and a large host is split.
-    wrappers = wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper")).checkpoint()
+
+    @F.arrow_udf("string")
+    def place_of(wrappers: pa.Array) -> pa.Array:
+        return pa.array([json.dumps(article_place(json.loads(x.as_py()))) for x in wrappers], pa.string())
+
+    # Pages get only the place, not the wrapper. Checkpointed, so that both sides of the join are shuffled and a
+    # large host is split.
+    places = infer_wrappers(hosted.select(F.col("_host").alias("host"), "html")).select(
+        F.col("host").alias("_host"), place_of("wrapper").alias("_place")).checkpoint()
 
     @F.arrow_udf("string")
     def main_text(texts: pa.Array, known: pa.Array) -> pa.Array:
         read: dict[str, dict] = {}
         found = []
-        for text, wrapper in zip(texts, known.to_pylist()):
-            if wrapper is not None and wrapper not in read:
-                read[wrapper] = article_place(json.loads(wrapper))
-            found.append(extract(text.as_py() or "", read.get(wrapper)))
+        for text, place in zip(texts, known.to_pylist()):
+            if place is not None and place not in read:
+                read[place] = json.loads(place)
+            found.append(extract(text.as_py() or "", read.get(place)))
         return pa.array(found, pa.string())
 
-    return (hosted.join(wrappers, "_host", "left")
-            .withColumn("main_text", main_text.asNondeterministic()("html", "_wrapper")).drop("_host", "_wrapper"))
+    return (hosted.join(places, "_host", "left")
+            .withColumn("main_text", main_text.asNondeterministic()("html", "_place")).drop("_host", "_place"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

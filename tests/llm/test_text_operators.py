@@ -131,6 +131,15 @@ def test_text_beside_the_main_block_is_kept(spark):
     assert article_texts(spark, [several]) == ["One Two, longer Three"]
 
 
+def test_wrappers_do_not_grow_with_the_titles_of_a_host(spark):
+    page = "<body id='p-{0}' class='on-{0}'><h2 id='history-of-{0}'>{0}</h2><div id='sidebar'>Menu</div><p>Text {0}</p></body>"
+    names = ["rome", "athens", "sparta", "troy"]
+    pages = frame(spark, [("a.com", page.format(x)) for x in names], "host string, html string")
+    one, every = (html_text.infer_wrappers(x).first().wrapper for x in (pages.limit(1), pages))
+    assert len(every) <= len(one)
+    assert article_texts(spark, [page.format(x) for x in names]) == [f"{x} Text {x}" for x in names]
+
+
 def test_packed_rows_hold_every_token(spark):
     ids = {i: list(range(n)) for i, n in enumerate([0, 1, 9, 10, 35, 3, 3, 3])} | {8: None}
     rows = packing.pack(frame(spark, list(ids.items()), "doc_id long, token_ids array<int>"), 99, 10).collect()
