@@ -35,10 +35,12 @@ from roadlens.llm.url_filter import host_of
 from roadlens.session import ensure_checkpoint_dir
 
 #: Elements whose content is never text.
-UNREAD = "script|style|noscript|template|svg|iframe|object|canvas|math|textarea"
+UNREAD = "script|style|noscript|template|svg|iframe|object|canvas|textarea"
 #: Elements within a line of text; all others begin a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr img label".split())
+                   "strong sub sup time tt u var wbr img label "
+                   "math mrow mi mn mo ms mtext msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle "
+                   "mspace mpadded semantics annotation".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next of their kind begins.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
@@ -57,7 +59,8 @@ OWN_PARTS = frozenset(("header", "footer"))
 #: Partial wrappers of a host are merged in so many groups before the last merge.
 MERGE_GROUPS = 32
 
-_TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+_TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
+                    rf"|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>")
 _NAMES = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _HEADING = re.compile(r"h[1-6](?![^.])")

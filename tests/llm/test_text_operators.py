@@ -140,6 +140,12 @@ def test_wrappers_do_not_grow_with_the_titles_of_a_host(spark):
     assert article_texts(spark, [page.format(x) for x in names]) == [f"{x} Text {x}" for x in names]
 
 
+def test_text_after_icons_and_in_formulas_is_kept(spark):
+    page = ("<article><p><svg class='icon'/>Before <svg viewBox='0 0 1 1'><path d='M0'/><text>x</text></svg>and after "
+            "<math><mi>a</mi><mo>=</mo><mn>2</mn></math><math/>.</p><p>End</p></article>")
+    assert article_texts(spark, [page]) == ["Before and after a=2. End"]
+
+
 def test_packed_rows_hold_every_token(spark):
     ids = {i: list(range(n)) for i, n in enumerate([0, 1, 9, 10, 35, 3, 3, 3])} | {8: None}
     rows = packing.pack(frame(spark, list(ids.items()), "doc_id long, token_ids array<int>"), 99, 10).collect()
