@@ -8,12 +8,18 @@ and by what the language's own texts usually need; the language with the fewest
 
 Texts are read in windows of fixed length, all windows of a batch in step, so one lookup
 in NumPy moves thousands of them by a character. All of a text is read.
+
+Every letter of the learning texts is told apart. An automaton knows those of its own
+language; any other ends a phrase. What stands between words, such as signs and digits, says
+nothing about the language and is read as one space. Only transitions that exist are stored, so neither the
+number of scripts nor that of languages limits what is learned of each.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -26,14 +32,14 @@ from roadlens.llm.tables import held_out, read_table
 #: Labelled documents per language that are read for learning, at most, and their length.
 TRAIN_DOCUMENTS = 60
 TRAIN_DOCUMENT_CHARS = 4_000
-#: Characters of labelled text in an automaton, at most; fewer if there are many languages.
+#: Characters of labelled text in an automaton, at most.
 TRAIN_CHARS = 40_000
-TABLE_BYTES = 96 << 20
-SYMBOLS = 64
 WINDOW = 256
 #: Windows that are read in step; bounds memory for very long texts.
 WINDOWS_AT_ONCE = 1 << 14
 UNDETERMINED = "und"
+#: Symbols of a letter that no learning text has and of what stands between words; then come the known letters.
+UNSEEN, BETWEEN = 0, 1
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -67,58 +73,89 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def _is_letter(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LM"  # marks too: many scripts write vowels with them
+
+
+class Transitions:
+    """An automaton's transitions in one array, where the rows of all states lie interleaved.
+
+    A state is the place where its row begins. The cell at state + symbol holds the state it belongs to and the
+    next state; if it belongs to another one, there is no such transition. ``start`` holds for each symbol the state
+    of a phrase that begins with it, and the phrases to count: one breaks off, and a letter that the language
+    doesn't have is another. The last symbol stands behind a text's end and counts nothing.
+    """
+
+    def __init__(self, moves: list[dict[int, int]], symbols: int):
+        rng, size = random.Random(0), 2 * sum(map(len, moves)) + 2
+        places, taken, used = [0] * len(moves), set(moves[0]), {0}
+        for state in sorted(range(1, len(moves)), key=lambda i: -len(moves[i])):
+            row = moves[state]
+            place = size if not row else rng.randrange(1, size)  # states without transitions share an empty row
+            while row and (place in used or any(place + symbol in taken for symbol in row)):
+                place = rng.randrange(1, size)
+            places[state] = place
+            used.add(place)
+            taken.update([place + symbol for symbol in row])
+        self.cells = np.full(size + symbols, -1, np.int64)
+        self.start = np.full(symbols, 2 << 32, np.int64)
+        self.start[BETWEEN], self.start[-1] = 1 << 32, 0
+        for place, row in zip(places, moves):
+            for symbol, target in row.items():
+                self.cells[place + symbol] = place << 32 | places[target]
+        for symbol, target in moves[0].items():
+            self.start[symbol] = 1 << 32 | places[target]
+
+    def breaks(self, steps: np.ndarray) -> np.ndarray:
+        """How many phrases break off in each column of symbols."""
+        state, broken = np.zeros(steps.shape[1], np.int64), np.zeros(steps.shape[1], np.int64)
+        for step in steps:
+            cell = self.cells[state + step]
+            found = np.where(cell >> 32 == state, cell & 0xFFFFFFFF, self.start[step])
+            broken += found >> 32
+            state = found & 0xFFFFFFFF
+        return broken
+
+
 class CrossParser:
     """Automata of several languages, built from (language, learning text, calibration texts)."""
 
     def __init__(self, samples: tuple[tuple[str, str, tuple[str, ...]], ...]):
         self.languages = [name for name, _, _ in samples]
-        common = Counter(c for _, text, _ in samples for c in text.lower())
-        # 0: any other character; 1 to SYMBOLS - 2: the common ones; SYMBOLS - 1: behind a text's end
-        self.codes = np.zeros(0x110000, np.uint8)
-        for i, (c, _) in enumerate(sorted(common.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 2]):
-            self.codes[ord(c)] = i + 1
-        self.tables = [self._table(text) for _, text, _ in samples]
+        known = sorted({ord(c) for _, text, _ in samples for c in text.lower() if _is_letter(c)})
+        self.symbols = len(known) + 3
+        self.codes = np.array([UNSEEN if _is_letter(chr(i)) else BETWEEN for i in range(0x110000)],
+                              np.min_scalar_type(self.symbols))
+        self.codes[known] = np.arange(2, len(known) + 2)
+        self.tables = [Transitions(suffix_automaton(self._encoded(text.lower()).tolist()), self.symbols)
+                       for _, text, _ in samples]
         self.usual = np.ones(len(samples))
         for i, (_, text, others) in enumerate(samples):
-            phrases, chars = self.phrases([x.lower() for x in others] or [text[::-1]])
-            self.usual[i] = (phrases[i].sum() + 1) / (chars.sum() + 1)
+            phrases, chars = self.phrases([x.lower() for x in others] or [text.lower()[::-1]], self.tables[i:i + 1])
+            self.usual[i] = (phrases.sum() + 1) / (chars.sum() + 1)
 
     def _encoded(self, text: str) -> np.ndarray:
-        return self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
-
-    def _table(self, text: str) -> np.ndarray:
-        """A cell for each state and symbol: twice the next row's start, plus one if a phrase breaks off."""
-        moves = suffix_automaton(self._encoded(text.lower()).tolist())
-        table = np.empty((len(moves), SYMBOLS), np.int32)
-        restart = np.array([2 * SYMBOLS * moves[0].get(s, 0) + 1 for s in range(SYMBOLS)], np.int32)
-        restart[-1] = 0
-        table[:] = restart
-        for state, known in enumerate(moves):
-            for symbol, target in known.items():
-                table[state, symbol] = 2 * SYMBOLS * target
-        table[0, 1:-1] &= ~1  # at the start nothing breaks off
-        return table.ravel()
-
-    def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases of each lower-cased text by language (rows), and the texts' lengths."""
-        sizes = np.array([len(x) for x in texts])
+        symbols = self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+        again = (symbols[1:] == BETWEEN) & (symbols[:-1] == BETWEEN)
+        return np.concatenate([symbols[:1], symbols[1:][~again]])
+
+    def phrases(self, texts: list[str], tables: list[Transitions] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases of each lower-cased text by language (rows), and how many symbols the texts have."""
+        tables = self.tables if tables is None else tables
+        encoded = [self._encoded(x) for x in texts]
+        sizes = np.array([len(x) for x in encoded])
         windows = -(-sizes // WINDOW)
         owner = np.repeat(np.arange(len(texts)), windows)
-        symbols = np.full((len(owner), WINDOW), SYMBOLS - 1, np.uint8)
+        symbols = np.full((len(owner), WINDOW), self.symbols - 1, self.codes.dtype)
         flat, at = symbols.reshape(-1), 0
-        for text, n in zip(texts, windows):
-            flat[at:at + len(text)] = self._encoded(text)
+        for text, n in zip(encoded, windows):
+            flat[at:at + len(text)] = text
             at += n * WINDOW
-        found = np.zeros((len(self.tables), len(texts)))
+        found = np.zeros((len(tables), len(texts)))
         for start in range(0, len(owner), WINDOWS_AT_ONCE):
             steps = np.ascontiguousarray(symbols[start:start + WINDOWS_AT_ONCE].T)
-            for i, table in enumerate(self.tables):
-                state, broken = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int32)
-                for step in steps:
-                    cell = table[state + step]
-                    broken += cell & 1
-                    state = cell >> 1
-                found[i] += np.bincount(owner[start:start + WINDOWS_AT_ONCE], broken, len(texts))
+            for i, table in enumerate(tables):
+                found[i] += np.bincount(owner[start:start + WINDOWS_AT_ONCE], table.breaks(steps), len(texts))
         return found, sizes
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -151,9 +188,8 @@ def learn(docs: DataFrame) -> tuple[tuple[str, str, tuple[str, ...]], ...]:
     texts: dict[str, list[str]] = {}
     for lang, text in rows:
         texts.setdefault(lang, []).append(text)
-    size = min(TRAIN_CHARS, TABLE_BYTES // (8 * SYMBOLS * max(1, len(texts))))
     # Every fourth text is kept aside to learn how many phrases the language usually needs.
-    return tuple((lang, "\n".join(x for i, x in enumerate(own) if i % 4 or len(own) < 4)[:size],
+    return tuple((lang, "\n".join(x for i, x in enumerate(own) if i % 4 or len(own) < 4)[:TRAIN_CHARS],
                   tuple(own[::4]) if len(own) >= 4 else ()) for lang, own in texts.items())
 
 

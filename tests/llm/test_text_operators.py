@@ -210,6 +210,20 @@ def test_held_out_accuracy(spark, scale):
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
 
 
+def test_languages_of_many_scripts_are_told_apart():
+    # Made-up words; only their letters tell the languages apart.
+    rng = random.Random(4)
+    scripts = {"latin": 0x61, "greek": 0x3B1, "hebrew": 0x5D0, "georgian": 0x10D0, "armenian": 0x561, "thai": 0xE01}
+    letters = {name: [chr(first + i) for i in range(24)] for name, first in scripts.items()}
+    letters |= {f"han{i}": [chr(0x4E00 + 500 * i + j) for j in range(500)] for i in range(4)}
+
+    def text(name, words):
+        return " ".join("".join(rng.choices(letters[name], k=rng.randint(2, 7))) for _ in range(words))
+
+    parser = language.CrossParser(tuple((x, text(x, 600), (text(x, 60),)) for x in letters))
+    assert parser.predict([text(x, 12) for x in letters])[0] == list(letters)
+
+
 def test_models_without_anything_to_learn_from(spark):
     docs = frame(spark, [(1, None, None, 0), (2, "text", None, None)], "doc_id long, text string, lang string, n_chars long")
     labels = frame(spark, [], "doc_id long, quality int")
