@@ -15,12 +15,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roadlens.plans import (approximate, audits, crash_analytics, current_tables, export, ml,
-                            people_vehicles, reports, steps)
+from roadlens.plans import (approximate, audits, cleaning, crash_analytics, current_tables, export, ml,
+                            people_vehicles, places, prevention, protection, publishing, reports, steps)
 from roadlens.streaming import jobs as streams
+from roadlens.streaming import monitoring
 
-_MODULES = (reports, crash_analytics, people_vehicles, audits, approximate, ml, current_tables, export,
-            steps, streams)
+_MODULES = (reports, crash_analytics, people_vehicles, prevention, places, protection, audits, cleaning, approximate,
+            ml, current_tables, publishing, export, steps, streams, monitoring)
 
 
 def job_names() -> dict:

@@ -4,7 +4,7 @@ that identify nobody, and the answers of all reports in one table."""
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.operators.dedup import current_crashes, distinct_persons
-from roadlens.plans.export import ReportExportError, export_reports
+from roadlens.plans.export import Report, ReportExportError, export_reports
 from roadlens.plans.reports import REPORTS
 from roadlens.plans.sqltext import CUR_SQL
 from roadlens.session import shared_path
@@ -154,7 +154,7 @@ def _in_one_form(report: str, saved: DataFrame) -> DataFrame:
 
 def csv_delivery_reports(
         spark: SparkSession, delivery: str, output_root: str,
-        own_reports: Mapping[str, tuple[Callable[..., DataFrame], Sequence[str]]] | None = None) -> DeliveryReports:
+        own_reports: Mapping[str, Report] | None = None) -> DeliveryReports:
     """Run the ten reports, and ``own_reports`` beside them, over CSV tables (a folder for each).
 
     Each report is saved as one CSV file below ``output_root``, and input rows whose typed fields

@@ -343,19 +343,30 @@ FROM c ORDER BY vehicle_count DESC, make LIMIT 5
 
 
 # ---------------------------------------------------------------------------------------
-# The ten reports by name, with the tables each reads.
+# The ten reports by name, with the tables each takes and the columns it reads of them.
+
+#: For reports that compare whole rows, to leave out copies.
+EVERY_COLUMN = None
+_LICENSED = ("CRASH_ID", "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID")
+_UNITS = tuple(S.UNITS.fieldNames())
 
 REPORTS = {
-    "male_fatality_crashes": (male_fatality_crashes, ("persons",)),
-    "two_wheeler_count": (two_wheeler_count, ("units",)),
-    "top_makes_airbag_deaths": (top_makes_airbag_deaths, ("persons", "units")),
-    "licensed_hit_and_run_vehicles": (licensed_hit_and_run_vehicles, ("persons", "units")),
-    "top_state_without_females": (top_state_without_females, ("persons",)),
-    "makes_by_injury_rank": (makes_by_injury_rank, ("units",)),
-    "top_ethnicity_per_body_style": (top_ethnicity_per_body_style, ("persons", "units")),
-    "top_alcohol_zip_codes": (top_alcohol_zip_codes, ("persons", "units")),
-    "insured_severe_no_property_damage": (insured_severe_no_property_damage, ("units", "damages")),
-    "top_speeding_makes": (top_speeding_makes, ("persons", "units", "charges")),
+    "male_fatality_crashes": (male_fatality_crashes, {"persons": ("CRASH_ID", "PRSN_GNDR_ID", "DEATH_CNT")}),
+    "two_wheeler_count": (two_wheeler_count, {"units": ("VIN", "VEH_BODY_STYL_ID")}),
+    "top_makes_airbag_deaths": (top_makes_airbag_deaths, {"persons": ("CRASH_ID", "PRSN_AIRBAG_ID", "DEATH_CNT"),
+                                                          "units": EVERY_COLUMN}),
+    "licensed_hit_and_run_vehicles": (licensed_hit_and_run_vehicles, {"persons": _LICENSED,
+                                                                      "units": ("CRASH_ID", "VEH_HNR_FL", "VIN")}),
+    "top_state_without_females": (top_state_without_females, {"persons": ("CRASH_ID", "PRSN_GNDR_ID", "DRVR_LIC_STATE_ID")}),
+    "makes_by_injury_rank": (makes_by_injury_rank, {"units": EVERY_COLUMN}),
+    "top_ethnicity_per_body_style": (top_ethnicity_per_body_style, {"persons": ("CRASH_ID", "PRSN_ETHNICITY_ID"),
+                                                                    "units": EVERY_COLUMN}),
+    "top_alcohol_zip_codes": (top_alcohol_zip_codes, {"persons": ("CRASH_ID", "DRVR_ZIP"), "units": EVERY_COLUMN}),
+    "insured_severe_no_property_damage": (insured_severe_no_property_damage, {
+        "units": ("CRASH_ID", "FIN_RESP_TYPE_ID", *S.DAMAGE_SCALE_COLUMNS), "damages": ("CRASH_ID", "DAMAGED_PROPERTY")}),
+    # The vehicle row that is kept of each key depends on all columns up to the last one needed.
+    "top_speeding_makes": (top_speeding_makes, {"persons": _LICENSED, "units": _UNITS[:_UNITS.index("VEH_MAKE_ID") + 1],
+                                                "charges": ("CRASH_ID", "CHARGE")}),
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from roadlens.plans import export as E
@@ -104,6 +105,31 @@ def test_report_export_writes_every_report_and_reruns_identically(spark, scratch
     assert second == first and contents() == before
 
 
+@pytest.mark.parametrize("name", sorted(R.REPORTS))
+def test_reports_need_no_more_than_their_columns(spark, name):
+    """On a table full of repeated and differing rows a missing column would change the result or fail."""
+    function, inputs = R.REPORTS[name]
+    tables = CrashTables(spark, data_dir("odd"))
+    pruned = [tables.table(t) if columns is None else tables.table(t).select(*columns) for t, columns in inputs.items()]
+    assert sorted(function(*pruned).collect()) == sorted(R.run_report(name, tables).collect())
+
+
+def test_export_scans_only_the_columns_of_its_reports(spark, scratch_dir, monkeypatch):
+    scans = {}
+    frames = type(spark.range(1))
+    persist = frames.persist
+
+    def watched(df, *level):
+        scans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return persist(df, *level)
+
+    monkeypatch.setattr(frames, "persist", watched)
+    names = ["male_fatality_crashes", "top_state_without_females", "two_wheeler_count"]
+    E.export_reports(CrashTables(spark, data_dir("sf0.001")), scratch_dir, names)
+    assert set(scans) == {("VIN", "VEH_BODY_STYL_ID"), ("CRASH_ID", "PRSN_GNDR_ID", "DEATH_CNT", "DRVR_LIC_STATE_ID")}
+    assert "ReadSchema: struct<VIN:string,VEH_BODY_STYL_ID:string>" in scans["VIN", "VEH_BODY_STYL_ID"]
+
+
 def test_report_export_continues_after_failure_then_raises(spark, scratch_dir):
     src = data_dir("sf0.001")
     root = os.path.join(scratch_dir, "reports")
