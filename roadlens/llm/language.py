@@ -7,7 +7,9 @@ longer the matches and the fewer the phrases. Counts are normalised by the text'
 and by what the language's own texts usually need; the language with the fewest wins.
 
 Texts are read in windows of fixed length, all windows of a batch in step, so one lookup
-in NumPy moves thousands of them by a character. All of a text is read.
+in NumPy moves thousands of them by a character. A phrase goes on from one window to the next: once the
+windows are read, each is read again from the state in which the one before it ended, but only until both
+readings agree, which takes a few characters.
 
 Every letter of the learning texts is told apart. An automaton knows those of its own
 language; any other ends a phrase. What stands between words, such as signs and digits, says
@@ -18,21 +20,22 @@ number of scripts nor that of languages limits what is learned of each.
 from __future__ import annotations
 
 import random
-import re
 import unicodedata
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import held_out, read_table
 
-#: Labelled documents per language that are read for learning, at most, and their length.
+#: Labelled documents per language that are read for learning, at most. Longer texts come last, by length.
 TRAIN_DOCUMENTS = 60
 TRAIN_DOCUMENT_CHARS = 4_000
-#: Characters of labelled text in an automaton, at most.
+#: An automaton gets no further document once it has so many characters.
 TRAIN_CHARS = 40_000
 WINDOW = 256
 #: Windows that are read in step; bounds memory for very long texts.
@@ -40,7 +43,7 @@ WINDOWS_AT_ONCE = 1 << 14
 UNDETERMINED = "und"
 #: Symbols of a letter that no learning text has and of what stands between words; then come the known letters.
 UNSEEN, BETWEEN = 0, 1
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -106,15 +109,35 @@ class Transitions:
         for symbol, target in moves[0].items():
             self.start[symbol] = 1 << 32 | places[target]
 
-    def breaks(self, steps: np.ndarray) -> np.ndarray:
-        """How many phrases break off in each column of symbols."""
-        state, broken = np.zeros(steps.shape[1], np.int64), np.zeros(steps.shape[1], np.int64)
-        for step in steps:
-            cell = self.cells[state + step]
-            found = np.where(cell >> 32 == state, cell & 0xFFFFFFFF, self.start[step])
-            broken += found >> 32
-            state = found & 0xFFFFFFFF
-        return broken
+    def step(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more symbol each, and how many phrases broke off."""
+        cell = self.cells[state + symbols]
+        found = np.where(cell >> 32 == state, cell & 0xFFFFFFFF, self.start[symbols])
+        return found & 0xFFFFFFFF, found >> 32
+
+    def read(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many phrases break off in each window, read from the start, and the states in which they end."""
+        state, broken = np.zeros(len(windows), np.int64), np.zeros(len(windows), np.int64)
+        for symbols in np.ascontiguousarray(windows.T):
+            state, more = self.step(state, symbols)
+            broken += more
+        return broken, state
+
+    def join(self, windows: np.ndarray, goes_on: np.ndarray, broken: np.ndarray, end: np.ndarray) -> None:
+        """Correct ``read``'s results for windows that go on where the one before ended."""
+        begun = np.zeros(len(windows), np.int64)
+        while len(rows := np.flatnonzero(goes_on & (np.append(0, end[:-1]) != begun))):
+            old, new = begun[rows], end[rows - 1]
+            begun[rows] = new
+            for place in range(windows.shape[1]):
+                symbols = windows[rows, place]
+                (old, fewer), (new, more) = self.step(old, symbols), self.step(new, symbols)
+                broken[rows] += more - fewer
+                apart = old != new
+                rows, old, new = rows[apart], old[apart], new[apart]
+                if not len(rows):
+                    break
+            end[rows] = new
 
 
 class CrossParser:
@@ -151,11 +174,13 @@ class CrossParser:
         for text, n in zip(encoded, windows):
             flat[at:at + len(text)] = text
             at += n * WINDOW
+        goes_on = np.append(False, owner[1:] == owner[:-1])[:len(owner)]
         found = np.zeros((len(tables), len(texts)))
-        for start in range(0, len(owner), WINDOWS_AT_ONCE):
-            steps = np.ascontiguousarray(symbols[start:start + WINDOWS_AT_ONCE].T)
-            for i, table in enumerate(tables):
-                found[i] += np.bincount(owner[start:start + WINDOWS_AT_ONCE], table.breaks(steps), len(texts))
+        for i, table in enumerate(tables):
+            parts = [table.read(symbols[at:at + WINDOWS_AT_ONCE]) for at in range(0, len(owner), WINDOWS_AT_ONCE)]
+            broken, end = (np.concatenate([*x, np.empty(0, np.int64)]) for x in (zip(*parts) if parts else ((), ())))
+            table.join(symbols, goes_on, broken, end)
+            found[i] = np.bincount(owner, broken, len(texts))
         return found, sizes
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -182,17 +207,25 @@ def learn(docs: DataFrame) -> tuple[tuple[str, str, tuple[str, ...]], ...]:
     Per language at most TRAIN_DOCUMENTS whole texts, texts up to TRAIN_DOCUMENT_CHARS first.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    order = Window.partitionBy("lang").orderBy(F.length("text") > TRAIN_DOCUMENT_CHARS, F.xxhash64("doc_id"), "doc_id")
+    length = F.length("text")
+    order = Window.partitionBy("lang").orderBy(F.when(length > TRAIN_DOCUMENT_CHARS, length).otherwise(0),
+                                               F.xxhash64("doc_id"), "doc_id")
     rows = (usable.select("doc_id", "lang", "text").withColumn("_n", F.row_number().over(order))
             .where(F.col("_n") <= TRAIN_DOCUMENTS).orderBy("lang", "_n").select("lang", "text").collect())
     texts: dict[str, list[str]] = {}
     for lang, text in rows:
         texts.setdefault(lang, []).append(text)
     # Every fourth text is kept aside to learn how many phrases the language usually needs.
-    return tuple((lang, "\n".join(x for i, x in enumerate(own) if i % 4 or len(own) < 4)[:TRAIN_CHARS],
+    return tuple((lang, _joined([x for i, x in enumerate(own) if i % 4 or len(own) < 4]),
                   tuple(own[::4]) if len(own) >= 4 else ()) for lang, own in texts.items())
 
 
+def _joined(texts: list[str]) -> str:
+    """Whole texts up to the first with which they have TRAIN_CHARS characters."""
+    before = accumulate(map(len, texts), initial=0)
+    return "\n".join(text for text, size in zip(texts, before) if size < TRAIN_CHARS)
+
+
 def identify(spark: SparkSession, text: Column, samples: tuple) -> Column:
     """A struct of lang and score for whole texts; ``und`` and 0 for NULL and texts without letters."""
     shared = spark.sparkContext.broadcast(samples)  # bounded by the learning limits above

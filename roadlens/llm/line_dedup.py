@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.cuckoo import CuckooFilter
-from roadlens.llm.tables import read_table
+from roadlens.llm.tables import read_table, unused
 from roadlens.session import ensure_checkpoint_dir
 
 MIN_CHARS = 10
@@ -156,10 +156,10 @@ class LineIndex:
         filters = _changed(self.filters, gone, self.shards, add=False)
         return LineIndex(references, filters, repeated, self.shards, self.keys - gone.count())
 
-    def clean(self, docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-        """``docs`` with a column ``_lines``: kept (text), total and dropped (numbers of lines).
+    def clean(self, docs: DataFrame, min_chars: int = MIN_CHARS, column: str = "_lines") -> DataFrame:
+        """``docs`` with ``column``: kept (text), total and dropped (numbers of lines).
 
-        Dropped are the lines of repeated keys, except in the key's owner. A NULL text counts as
+        A column of that name is replaced. Dropped are the lines of repeated keys, except in the key's owner. A NULL text counts as
         one empty line and is kept as an empty text; rows without a doc_id keep all lines.
         """
         @F.arrow_udf("struct<kept:string,total:long,dropped:long>")
@@ -168,10 +168,11 @@ class LineIndex:
                              for text, drop in zip(texts, drops)],
                             pa.struct({"kept": pa.string(), "total": pa.int64(), "dropped": pa.int64()}))
 
+        dropped = unused(docs, "dropped")
         drops = (self.references.join(self.repeated, "key").where("doc_id > owner")
-                 .groupBy("doc_id").agg(F.collect_set("key").alias("_drop")))
+                 .groupBy("doc_id").agg(F.collect_set("key").alias(dropped)))
         return (docs.join(drops, "doc_id", "left")
-                .withColumn("_lines", cut.asNondeterministic()("text", "_drop")).drop("_drop"))
+                .withColumn(column, cut.asNondeterministic()("text", dropped)).drop(dropped))
 
 
 def _cut(text: str, drop: list[bytes] | None, min_chars: int) -> dict:
@@ -182,10 +183,10 @@ def _cut(text: str, drop: list[bytes] | None, min_chars: int) -> dict:
     return {"kept": b"\n".join(kept).decode(), "total": len(lines), "dropped": len(lines) - len(kept)}
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with the column ``_lines`` of ``LineIndex.clean``, for a first and only delivery."""
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, column: str = "_lines") -> DataFrame:
+    """``docs`` with the ``column`` of ``LineIndex.clean``, for a first and only delivery."""
     index = LineIndex.empty(docs.sparkSession, docs.schema["doc_id"].dataType.simpleString())
-    return index.insert(docs, min_chars).clean(docs, min_chars)
+    return index.insert(docs, min_chars).clean(docs, min_chars, column)
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

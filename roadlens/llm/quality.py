@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import held_out, read_table
+from roadlens.llm.tables import held_out, read_table, unused
 
 #: Labelled rows that a model is fitted on, at most.
 TRAIN_ROWS = 6_000
@@ -150,14 +150,16 @@ def learn(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ()) -> F
         return pa.array([{"numbers": n, "values": v} for n, v in made],
                         pa.struct({"numbers": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}))
 
-    marked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("_y"))
+    docs = docs.select("doc_id", "text", *(column for column in metadata if column not in ("doc_id", "text")))
+    y = unused(docs, "label")
+    marked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias(y))
     chosen = marked.where(~held_out(F.col("doc_id"))).join(docs.select("doc_id").distinct(), "doc_id").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS)
     known = docs.join(F.broadcast(chosen), "doc_id")  # at most TRAIN_ROWS ids
     columns = [F.col(c).cast("double") for c in metadata]
-    rows = known.select("doc_id", "_y", sparse("text", *columns).alias("x")).toArrow().sort_by("doc_id")
+    rows = known.select("doc_id", F.col(y).alias("y"), sparse("text", *columns).alias("x")).toArrow().sort_by("doc_id")
     pairs = [(np.array(x["numbers"], np.int32), np.array(x["values"], np.float32)) for x in rows["x"].to_pylist()]
-    return fit(pairs, rows["_y"].to_numpy().astype(np.float32), WORD_FEATURES + (STATISTICS + len(metadata)) * (STEPS + 1))
+    return fit(pairs, rows["y"].to_numpy().astype(np.float32), WORD_FEATURES + (STATISTICS + len(metadata)) * (STEPS + 1))
 
 
 def score(spark: SparkSession, model: FactorisationMachine, text: Column, metadata: Sequence[Column] = ()) -> Column:
@@ -176,10 +178,11 @@ def score(spark: SparkSession, model: FactorisationMachine, text: Column, metada
     return quality.asNondeterministic()(text, *(c.cast("double") for c in metadata))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("n_chars",)) -> DataFrame:
-    """``docs`` with a column ``quality_score``, learned from its labelled rows."""
+def with_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("n_chars",),
+                 column: str = "quality_score") -> DataFrame:
+    """``docs`` with its score, learned from its labelled rows, as ``column`` (one of that name is replaced)."""
     model = learn(docs, labels, metadata)
-    return docs.withColumn("quality_score", score(docs.sparkSession, model, F.col("text"), [F.col(c) for c in metadata]))
+    return docs.withColumn(column, score(docs.sparkSession, model, F.col("text"), [F.col(c) for c in metadata]))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

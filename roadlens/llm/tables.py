@@ -13,3 +13,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model may learn from, picked by a hash of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``rows`` have a column of that name."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
