@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import bpe, decontaminate, line_dedup, quality, simhash
-from roadlens.llm.tables import read_table
+from roadlens.llm.tables import read_table, unused
 from roadlens.session import shared_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.with_quality(docs, read_table(spark, source_dir, "labels"))
-    return scored.where(F.col("quality_score") >= quality.KEEP_SCORE).select(docs.columns)
+    score = unused(docs, "quality_score")
+    scored = quality.with_quality(docs, read_table(spark, source_dir, "labels"), column=score)
+    return scored.where(F.col(score) >= quality.KEEP_SCORE).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Every document, without the lines that an earlier one has; n_chars follows the text."""
-    cleaned = line_dedup.without_repeated_lines(docs).withColumn("text", F.col("_lines.kept"))
+    lines = unused(docs, "lines")
+    cleaned = line_dedup.without_repeated_lines(docs, column=lines).withColumn("text", F.col(f"{lines}.kept"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", length).select(docs.columns)
 
@@ -58,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is kept in the run's own shared folder."""
+    """Apply all stages to ``documents``. Each result is written to the run's own shared folder, and emptied once the
+    next one is there."""
     docs, folder = read_table(spark, source_dir, "documents"), shared_path(spark, "corpus", uuid.uuid4().hex)
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, source_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        before = docs.schema
+        stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            spark.createDataFrame([], before).write.mode("overwrite").parquet(f"{folder}/{number - 1}")
     return docs
