@@ -26,7 +26,8 @@ def corpus(spark, tmp_path_factory):
     rng, folder = random.Random(1), str(tmp_path_factory.mktemp("corpus"))
     texts = {i: prose(rng) if i % 2 else " ".join(rng.choices(["$$", "x1!", "@@", "|", "99"], k=60)) for i in range(200)}
     item = " ".join(rng.choices(["zebra", "quartz", "violin", "planet", "copper", "orchid"], k=40))
-    texts |= {301: texts[1].replace(".", " kettle."), 303: f"{prose(rng)}\nSubscribe to our garden letter", 305: f"{prose(rng)}\nSubscribe to our garden letter",
+    texts[1] = prose(rng, 900)
+    texts |= {301: texts[1].replace(".", "!"), 303: f"{prose(rng)}\nSubscribe to our garden letter", 305: f"{prose(rng)}\nSubscribe to our garden letter",
               307: f"{prose(rng)} {item} {prose(rng)}", 308: None, 310: ""}
     rows = [(i, t, None if t is None else len(t), *range(len(CLASHES))) for i, t in texts.items()]
     schema = "doc_id long, text string, n_chars long, " + ", ".join(f"{c} int" for c in CLASHES)
