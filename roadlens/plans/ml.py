@@ -7,7 +7,7 @@ built with DataFrame aggregates, one row per crash, so no per-row Python runs.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from roadlens import schema as S
 from roadlens.functions import calendar as C
 from roadlens.functions import predicates as P
+from roadlens.functions.geography import LOCATED
 from roadlens.operators.dedup import current_crashes, dedup_rows, distinct_persons
 from roadlens.session import ensure_checkpoint_dir
 from roadlens.sources.tables import CrashTables
@@ -34,28 +35,33 @@ def _fatal() -> F.Column:
 # Hotspots.
 
 def crash_positions(crashes: DataFrame) -> DataFrame:
-    """Current crash reports with a usable position (present and not 0/0)."""
-    return current_crashes(crashes, "LATITUDE", "LONGITUDE", "CRASH_SEV_ID").filter(
-        F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
-        & ~((F.col("LATITUDE") == 0) & (F.col("LONGITUDE") == 0)))
+    """Current crash reports with a usable position (present, a number and not 0/0)."""
+    return current_crashes(crashes, "LATITUDE", "LONGITUDE", "CRASH_SEV_ID").filter(LOCATED)
+
+
+HOTSPOTS = ("cluster int, center_lat double, center_lon double, crash_count long, fatal_crashes long, "
+            "fatal_share double")
 
 
 def crash_hotspot_kmeans(crashes: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """Cluster crash positions into k hotspots: centre, crash count and fatal share per cluster.
 
     Distances are taken on (latitude, longitude) degrees, which is adequate for ranking
-    hotspots within one state. The k centres are the only values brought to the driver.
+    hotspots within one state. The k centres are the only values brought to the driver. Without any
+    position there are no hotspots.
     """
     points = crash_positions(crashes).select(
         "CRASH_ID", "LATITUDE", "LONGITUDE", _fatal().cast("int").alias("fatal"))
     features = VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="features").transform(points)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = crashes.sparkSession
     try:
+        if features.isEmpty():
+            return spark.createDataFrame([], HOTSPOTS)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                        predictionCol="cluster").fit(features)
     finally:
         features.unpersist()
-    spark = crashes.sparkSession
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster int, center_lat double, center_lon double")
@@ -119,19 +125,28 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) ->
     return feats.fillna(0.0, subset=NUMERIC)
 
 
+SCORED = "CRASH_ID long, CRASH_TS timestamp, fatal_probability double, predicted_fatal boolean, is_fatal boolean"
+
+
 def fatal_crash_classifier(crashes: DataFrame, units: DataFrame, persons: DataFrame,
-                           cutoff: datetime = datetime(2023, 1, 1, tzinfo=timezone.utc),
-                           reg_param: float = 0.01) -> DataFrame:
+                           cutoff: datetime | None = None, reg_param: float = 0.01) -> DataFrame:
     """Train on crashes before ``cutoff``; score the crashes from ``cutoff`` on.
 
+    Without a ``cutoff`` the earlier two thirds of the table's crashes are learned from. If none is earlier, none is
+    scored.
+
     Logistic regression without class weights, so the scores are the chances themselves. Returns
     CRASH_ID, CRASH_TS, fatal_probability, predicted_fatal and is_fatal for scored crashes. The
     features are written once, for both fitting and scoring.
     """
     ensure_checkpoint_dir(crashes.sparkSession)
     feats = crash_features(crashes, units, persons).checkpoint()
-    train = feats.filter(F.col("CRASH_TS") < F.lit(cutoff))
-    later = feats.filter(F.col("CRASH_TS") >= F.lit(cutoff))
+    split = (F.unix_micros(F.lit(cutoff)) if cutoff else
+             feats.agg(F.percentile_approx(F.unix_micros("CRASH_TS"), 2 / 3)).scalar())
+    train = feats.filter(F.unix_micros("CRASH_TS") < split)
+    later = feats.filter(F.unix_micros("CRASH_TS") >= split)
+    if train.isEmpty():
+        return feats.sparkSession.createDataFrame([], SCORED)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, data_dir, duck, duck_frames
 from roadlens import schema as S
-from roadlens.plans import cleaning, places, protection
+from roadlens.plans import cleaning, ml, places, protection
 from roadlens.plans.crash_analytics import crash_facts_job
 from roadlens.plans.crash_summary import CrashSummary
 from roadlens.plans.vehicle_ids import mistyped_vehicle_ids
@@ -177,3 +177,20 @@ def test_summary_takes_deliveries_in_parts_and_again(spark, scratch_dir):
     late = {"charges": rows_of(spark, "charges", [{"CRASH_ID": int(whole["CRASH_ID"][0]), "CHARGE": "made up"}, {"CRASH_ID": -1}])}
     assert [(r.CRASH_ID, r.change, r.charge_count) for r in summary.apply("late", late).collect()] == [
         (whole["CRASH_ID"][0], "changed", whole["charge_count"][0] + 1)]
+
+
+def test_classifier_splits_by_the_tables_own_dates(spark):
+    """Reports from one spring, of crashes that are never fatal; and none at all."""
+    crashes = [{"CRASH_ID": i, "CRASH_TS": datetime(2023, 3, 1 + i % 20), "RECEIVED_TS": datetime(2023, 4, 1),
+                "CRASH_SEV_ID": "K - FATAL INJURY" if i % 7 == 0 else "N - NOT INJURED"} for i in range(90)]
+    none = rows_of(spark, "units", []), rows_of(spark, "persons", [])
+    scored = ml.fatal_crash_classifier(rows_of(spark, "crashes", crashes), *none).collect()
+    assert 20 <= len(scored) <= 45 and min(r.CRASH_TS for r in scored) > datetime(2023, 3, 10)
+    assert ml.fatal_crash_classifier(rows_of(spark, "crashes", crashes[:1]), *none).collect() == []
+    assert ml.fatal_crash_classifier(rows_of(spark, "crashes", []), *none).collect() == []
+
+
+def test_hotspots_leave_out_positions_that_are_no_numbers(spark):
+    found = ml.crash_hotspot_kmeans(reports_at(spark, [(30.0, -97.0), (31.0, -98.0), (math.nan, 1.0), (None, 2.0)]), k=2)
+    assert sorted((round(r.center_lat), r.crash_count) for r in found.collect()) == [(30, 1), (31, 1)]
+    assert ml.crash_hotspot_kmeans(reports_at(spark, [(math.nan, 1.0)])).collect() == []
