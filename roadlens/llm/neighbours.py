@@ -18,6 +18,8 @@ size. Equal vectors are indexed once, with as many of their smallest ids as a re
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -92,31 +94,33 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     """The ``k`` rows with the largest inner products for each row of ``vectors`` that ``queries`` marks.
 
     ``vectors`` needs vec_id and embedding. Returns query_id, rank (from 1), vec_id and score, ties
-    to the smaller id, without the query itself. Vectors that are NULL, zero, not finite or not of the
-    commonest length take no part.
+    to the smaller id, without the query itself. Vectors that are NULL, zero or not finite take no part. Those of
+    different lengths have no inner product, so each length is searched on its own. Repeated rows count once.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), queries.alias("_asked"))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    shape = (rows.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max(squares).alias("top"))
-             .orderBy(F.desc("n"), "width").first())
-    result = "query_id long, vec_id long, score double"
-    if shape is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width, count, longest = shape["width"], shape["n"], float(np.sqrt(shape["top"]))
-    rows = rows.where(F.size("embedding") == width)
+    shapes = (rows.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max(squares).alias("top"))
+              .orderBy("width").collect())  # one row for each length
+    found = [_search(rows.where(F.size("embedding") == x["width"]), x["n"], float(np.sqrt(x["top"])), k) for x in shapes]
+    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found, empty)
+
 
+def _search(rows: DataFrame, count: int, longest: float, k: int) -> DataFrame:
+    """``nearest_neighbours`` for ``count`` vectors of one length; those with ``_asked`` are the queries."""
+    spark = rows.sparkSession
     # Spark cuts each task's rows to k + 1 an embedding before the shuffle, however many are equal.
-    first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    first = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     distinct = (rows.select("vec_id", "embedding").withColumn("_n", first).where(F.col("_n") <= k + 1)
-                .groupBy("embedding").agg(F.collect_list("vec_id").alias("ids")).checkpoint())
+                .groupBy("embedding").agg(F.collect_set("vec_id").alias("ids")).checkpoint())
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(4 * PIVOTS).collect()
     pivots = spark.sparkContext.broadcast(choose_pivots(np.array([r[0] for r in sample]), longest))
 
     shards = -(-count // SHARD_VECTORS)
-    asked = rows.where("_asked").select("vec_id", "embedding")
+    asked = rows.where("_asked").select("vec_id", "embedding").distinct()
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
     def spread(key: str, parts: int) -> Column:
@@ -142,7 +146,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     found = (index.groupBy("shard", "block").cogroup(questions.groupBy("shard", "block"))
-             .applyInPandas(search, result))
+             .applyInPandas(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -230,3 +230,10 @@ def test_models_without_anything_to_learn_from(spark):
     assert quality.with_quality(docs, labels).count() == 2
     rows = docs.select(language.identify(spark, F.col("text"), language.learn(docs)).alias("x")).collect()
     assert {r.x.lang for r in rows} == {"und"}
+
+
+def test_repeated_queries_and_vectors_of_several_lengths(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 6)] + [(2, [2.0, 1.0])] * 3 + [(10, [1.0]), (11, [3.0]), (12, [2.0])]
+    got = neighbours.nearest_neighbours(frame(spark, rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(2, 10), 3)
+    assert sorted(map(tuple, got.collect())) == [
+        (2, 1, 5, 11.0), (2, 2, 4, 9.0), (2, 3, 3, 7.0), (10, 1, 11, 3.0), (10, 2, 12, 2.0)]
