@@ -16,11 +16,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from roadlens.plans import (approximate, audits, cleaning, crash_analytics, current_tables, export, ml,
-                            people_vehicles, places, prevention, protection, publishing, reports, steps)
+                            people_vehicles, places, prevention, protection, publishing, reports, steps, trends)
 from roadlens.streaming import jobs as streams
 from roadlens.streaming import monitoring
 
-_MODULES = (reports, crash_analytics, people_vehicles, prevention, places, protection, audits, cleaning, approximate,
+_MODULES = (reports, crash_analytics, people_vehicles, prevention, trends, places, protection, audits, cleaning, approximate,
             ml, current_tables, publishing, export, steps, streams, monitoring)
 
 

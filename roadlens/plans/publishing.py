@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens import schema as S
@@ -18,7 +18,7 @@ from roadlens.operators.dedup import current_crashes, distinct_persons
 from roadlens.plans.export import Report, ReportExportError, export_reports
 from roadlens.plans.reports import REPORTS
 from roadlens.plans.sqltext import CUR_SQL
-from roadlens.session import shared_path
+from roadlens.session import ensure_checkpoint_dir, shared_path
 from roadlens.sources.csv import read_text_columns
 from roadlens.sources.tables import CrashTables, CsvCrashTables
 
@@ -129,6 +129,38 @@ def public_use_persons_job(spark: SparkSession, source_dir: str, output: str | N
     return spark.read.parquet(f"{root}/persons")
 
 
+# ---------------------------------------------------------------------------------------
+# City and county counts with noise.
+
+def private_city_counts(crashes: DataFrame, epsilon: float = 1.0) -> DataFrame:
+    """Crashes per city and county, noisy enough to hide whether any single crash is in the table.
+
+    Counts of cities (CITY_ID is NULL outside of them) and of counties each get noise for half of the privacy budget
+    ``epsilon``. Then both are reconciled with the weights of least squares, so that a county's cities add up to
+    the county. Returns CNTY_ID, CITY_ID, crash_count and county_count, unbiased and not rounded. Which places
+    exist is taken as known. The noise is drawn once and written: drawing again would wear the privacy off.
+    """
+    ensure_checkpoint_dir(crashes.sparkSession)
+
+    def noise() -> Column:  # the difference of two geometric numbers
+        first, second = (F.floor(F.ln(1 - F.rand()) / (-epsilon / 2)) for _ in range(2))
+        return first - second
+
+    cities = current_crashes(crashes, "CNTY_ID", "CITY_ID").groupBy("CNTY_ID", "CITY_ID").agg(F.count(F.lit(1)).alias("n"))
+    cities = cities.checkpoint()
+    counties = cities.groupBy("CNTY_ID").agg(F.sum("n").alias("n")).select("CNTY_ID", (F.col("n") + noise()).alias("county"))
+    noisy = cities.select("CNTY_ID", "CITY_ID", (F.col("n") + noise()).alias("city")).join(counties, "CNTY_ID").checkpoint()
+    same_county = Window.partitionBy("CNTY_ID")
+    total, places = F.sum("city").over(same_county), F.count(F.lit(1)).over(same_county)
+    agreed = (F.col("county") * places + total) / (places + 1)
+    return noisy.select("CNTY_ID", "CITY_ID", (F.col("city") + (agreed - total) / places).alias("crash_count"),
+                        agreed.alias("county_count"))
+
+
+def private_city_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return private_city_counts(CrashTables(spark, source_dir).crashes)
+
+
 # ---------------------------------------------------------------------------------------
 # All reports over a CSV delivery, in one table.
 

@@ -8,10 +8,14 @@ from datetime import datetime, timedelta
 import pytest
 
 from comparison import assert_same_rows, data_dir, duck
+from pyspark.sql import functions as F
+
 from roadlens import schema as S
+from roadlens.operators.dedup import current_crashes
 from roadlens.plans import prevention as Pv
 from roadlens.plans import publishing as Pb
 from roadlens.sources.csv import write_single_csv
+from roadlens.sources.tables import CrashTables
 
 CASES = {
     "contributing_factor_pairs": (Pv.contributing_factor_pairs_job, Pv.CONTRIBUTING_FACTOR_PAIRS_SQL),
@@ -75,3 +79,20 @@ def test_reports_over_csv_survive_a_missing_table(spark, scratch_dir):
         ("male_fatality_crashes", None, "crash_count", None, 1), ("person_rows", None, "count", None, 1),
         ("top_state_without_females", None, 'Te"x,as\n', None, 1)}
     assert done.rejected["persons"] == 1 and len(done.reasons) == 8, json.dumps(done.reasons)
+
+
+def test_private_counts_add_up_and_are_unbiased(spark):
+    crashes = CrashTables(spark, data_dir("sf0.01")).crashes
+    true = {(r.CNTY_ID, r.CITY_ID): r.n for r in current_crashes(crashes, "CNTY_ID", "CITY_ID").groupBy("CNTY_ID", "CITY_ID").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    for epsilon in (0.2, 5.0):
+        rows = Pb.private_city_counts(crashes, epsilon).collect()
+        assert {(r.CNTY_ID, r.CITY_ID) for r in rows} == true.keys()
+        sums = {}
+        for r in rows:
+            sums[r.CNTY_ID] = sums.get(r.CNTY_ID, 0) + r.crash_count
+        assert all(abs(sums[r.CNTY_ID] - r.county_count) < 1e-6 for r in rows)
+        errors = [r.crash_count - true[r.CNTY_ID, r.CITY_ID] for r in rows]
+        deviation = 2 * 2**0.5 / epsilon  # of the noise on one city
+        assert abs(sum(errors)) < 8 * deviation * len(errors)**0.5 * 2
+        assert 0 < sum(e * e for e in errors) / len(errors) < 2 * deviation**2
