@@ -7,8 +7,9 @@ plan. A URL looks up its own tokens there, and only the rules it fetches are run
 per URL so depends on the rules that share a token with it, not on the length of the
 list, and the table is read once, without a shuffle.
 
-Two kinds of rules compile to this form: site rules (a host with its subdomains and a path
-prefix, to allow or block) and word rules (a host with such a word is blocked).
+Three kinds of rules compile to this form: site rules (a host with its subdomains and a path
+prefix, to allow or block), word rules (a host with such a word is blocked), and pattern rules in the
+syntax of common filter lists, which can be read from a file or table.
 """
 
 from __future__ import annotations
@@ -58,19 +59,52 @@ def word_rule(word: str) -> Rule:
     return Rule(word, rf"^(?:[^/]*[.-])?{_quoted(word)}(?:[.-][^/]*)?(?:/|\z)", (word,), True, 0)
 
 
+#: In a pattern rule: the end of the URL, or any sign that is neither letter nor digit nor one of ``_ - . %``.
+_SEPARATOR = r"(?:[^A-Za-z0-9_.%-]|\z)"
+#: Parts of URLs that serve advertising wherever they stand.
+BLOCKED_PATTERNS = ("/adserver/", "/adclick^", "/banner-ads/", "/popunder^", "||ads.*/click^")
+
+
+def pattern_rule(text: str) -> Rule:
+    """A rule of a filter list, run against host and path.
+
+    ``||`` in front stands for the start of the host or of a subdomain, ``|`` for the URL's start or end, ``*`` for
+    anything and ``^`` for a separator. ``@@`` makes an exception: it allows what other pattern and word rules block.
+    """
+    body = text.removeprefix("@@")
+    anchor = "||" if body.startswith("||") else "|" if body.startswith("|") else ""
+    inner = body[len(anchor):]
+    end, inner = inner.endswith("|"), inner.removesuffix("|")
+    pattern = "".join(".*" if c == "*" else _SEPARATOR if c == "^" else _quoted(c) for c in inner)
+    pattern = {"||": r"^(?:[^/]*\.)?", "|": "^", "": ""}[anchor] + pattern + (r"\z" if end else "")
+    # A token counts if nothing can lengthen it: it ends at a sign of the rule or at an anchor.
+    whole = ("/" if anchor else "*") + inner + ("/" if end else "*")
+    tokens = re.findall(r"(?<=[^A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])", whole)
+    return Rule(text, "(?s)" + pattern, tuple(tokens), text == body, 0 if text == body else 1)
+
+
+def read_pattern_rules(lines: DataFrame) -> list[Rule]:
+    """The pattern rules in a table of text lines (its first column), such as ``spark.read.text(path)``.
+
+    Blank lines and comments (``!`` in front) are left out, repeated rules count once. The list becomes a part of the
+    plan, so it must fit the driver.
+    """
+    text = F.trim(F.col(lines.columns[0]))
+    rows = lines.select(text.alias("rule")).where("rule <> '' AND NOT startswith(rule, '!')").distinct().orderBy("rule")
+    return [pattern_rule(row.rule) for row in rows.collect()]
+
+
 def _quoted(text: str) -> str:
     return re.sub(r"([^A-Za-z0-9/])", r"\\\1", text)
 
 
 def _index(rules: Sequence[Rule]) -> tuple[Column, int]:
     """The hash table: an array of buckets, each an array of rules, and the number of buckets."""
-    if any(not rule.tokens for rule in rules):
-        raise ValueError("a rule needs a literal token")
     common = Counter(token for rule in rules for token in set(rule.tokens))
     size = max(1, 2 * len(rules))
     buckets: list[list[dict]] = [[] for _ in range(size)]
     for rule in rules:
-        token = min(rule.tokens, key=lambda t: (common[t], -len(t), t))
+        token = min(rule.tokens, key=lambda t: (common[t], -len(t), t), default="")  # without any, it runs for all
         buckets[zlib.crc32(token.encode()) % size].append({
             "token": token, "priority": rule.priority, "name": rule.name, "block": rule.block,
             "pattern": rule.pattern})
@@ -98,14 +132,14 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     index, size = _index(rules)
     parts = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     place = F.concat("host", "path")
-    tokens = F.array_distinct(F.split(place, "[^A-Za-z0-9]+"))
+    tokens = F.array_distinct(F.concat(F.array(F.lit("")), F.split(place, "[^A-Za-z0-9]+")))
     fetched = F.flatten(F.transform(tokens, lambda token: F.filter(
         F.get(index, (F.crc32(token) % size).cast("int")), lambda rule: rule["token"] == token)))
     matching = F.filter(fetched, lambda rule: F.regexp(place, rule["pattern"]))
     best = F.array_max(F.transform(matching, lambda rule: F.struct(
         rule["priority"].alias("priority"), rule["block"].alias("block"), rule["name"].alias("name"))))
     return (parts.withColumn("_best", best)
-            .withColumns({"matched": F.col("_best.name"), "site_rule": F.col("_best.priority") > 0,
+            .withColumns({"matched": F.col("_best.name"), "site_rule": F.col("_best.priority") > 1,
                           "blocked": F.coalesce("_best.block", F.lit(False))})
             .drop("_best"))
 
@@ -118,8 +152,8 @@ SITE_RULES = (
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judge every page by its URL: the site rule that applies, if any, else the host's words."""
-    rules = [*SITE_RULES, *map(word_rule, BLOCKED_WORDS)]
+    """Judge every page by its URL: the site rule that applies, if any, else the host's words and the patterns."""
+    rules = [*SITE_RULES, *map(word_rule, BLOCKED_WORDS), *map(pattern_rule, BLOCKED_PATTERNS)]
     judged = judge(read_table(spark, source_dir, "pages").select("page_id", "url"), rules)
     return judged.select(
         "page_id", "host", "path",
