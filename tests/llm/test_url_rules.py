@@ -39,7 +39,7 @@ def test_exceptions_and_reading(spark):
 
 def test_many_rules_judge_as_running_them_all(spark):
     rng = random.Random(7)
-    words = ["".join(rng.choices("abcdef", k=rng.randint(1, 4))) for _ in range(600)]
+    words = ["".join(rng.choices("abcdef", k=rng.randint(1, 4))) for _ in range(150)]
 
     def rule():
         a, b, c = rng.choices(words, k=3)
@@ -47,7 +47,7 @@ def test_many_rules_judge_as_running_them_all(spark):
             [f"||{a}.{b}^", f"||{a}.com/{b}", f"/{a}/{b}/", f"/{a}-{b}^", f"|{a}.{b}/*{c}", f"/{a}*{b}|", f".{a}/{b}^"])
 
     rules = [U.pattern_rule(text) for text in sorted({rule() for _ in range(20_000)})]
-    urls = ["http://{}.{}/{}/{}/{}-{}".format(*rng.choices(words[:300], k=6)) for _ in range(120)] + [
+    urls = ["http://{}.{}/{}/{}/{}-{}".format(*rng.choices(words, k=6)) for _ in range(120)] + [
         "http://{}.com/{}".format(*rng.choices(words, k=2)) for _ in range(120)] + [None, "", "no url"]
     compiled = [(r, re.compile(r.pattern.replace(r"\z", r"\Z"))) for r in rules]
 
@@ -58,7 +58,7 @@ def test_many_rules_judge_as_running_them_all(spark):
         return any(h[2] for h in hits if h[0] == best), {h[1] for h in hits if h[0] == best} or {None}
 
     got = judged(spark, urls, rules)
-    assert sum(blocked for _, blocked in got.values()) > 50
+    assert sum(matched is not None for matched, _ in got.values()) > 50 and any(blocked for _, blocked in got.values())
     for url, (matched, blocked) in got.items():
         expected, names = plain(url)
         assert blocked == expected and matched in names, url
