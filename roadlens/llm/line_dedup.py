@@ -6,14 +6,15 @@ lines except in the document with the smallest id.
 
 ``LineIndex`` keeps this up to date while documents come and go. Its exact reference table
 has one row per key and document; the number of a key's rows is its reference count. Before
-it stands a cuckoo filter for each shard of the keys, which tells for a new delivery's
-lines whether an earlier document may hold them, so only those few are looked up in the
-table. Deleting a document removes its references, and from the filters the keys that
+it stands a cuckoo filter for each shard of the keys. The keys of a delivery go through the filters,
+which remember them and tell which may have been there before, in this delivery or an earlier one. Only
+those are counted in the table; most lines are met once and end at the filter. Deleting a document removes its references, and from the filters the keys that
 nothing refers to any more; lines it had displaced elsewhere are then kept again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ from roadlens.session import ensure_checkpoint_dir
 MIN_CHARS = 10
 #: Keys a filter is sized for. The number of shards follows from it, so a filter stays at two megabytes.
 KEYS_PER_SHARD = 500_000
+#: Keys that go through a filter at a time.
+KEYS_AT_ONCE = 1 << 16
 _BLANK = b" \t\n\x0b\x0c\r"
 
 
@@ -70,15 +73,40 @@ def _filters(keys: DataFrame, shards: int) -> DataFrame:
     return _sharded(keys.select("key"), shards).groupBy("shard").applyInPandas(build, "shard int, filter binary")
 
 
-def _ask(keys: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
-    """Those of the distinct keys that the filters may hold."""
-    def ask(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or stored.empty:
-            return rows[["key"]].iloc[:0]
-        return rows.loc[CuckooFilter.from_bytes(stored["filter"].iloc[0]).holds(_short(rows["key"])), ["key"]]
-
-    return (_sharded(keys, shards).groupBy("shard").cogroup(filters.groupBy("shard"))
-            .applyInPandas(ask, "key binary"))
+def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's different keys, and whether it has them more than once: a line that every document has stays small."""
+    for batch in batches:
+        counts = batch["key"].value_counts()
+        yield pa.record_batch({"key": counts.field("values"), "often": pa.array(counts.field("counts").to_numpy() > 1)})
+
+
+def pass_filters(references: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+    """Let a delivery's keys through the filters.
+
+    Returns a row for each shard with its new ``filter`` and how many keys it learned (``learned``), and one for each
+    ``key`` that may have been met before; ``fresh`` tells whether the filter learned it just now.
+    """
+    def meet(stored: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        shard = int((stored if len(stored) else rows)["shard"].iloc[0])
+        known = CuckooFilter.from_bytes(stored["filter"].iloc[0]) if len(stored) else CuckooFilter.sized(KEYS_PER_SHARD)
+        short = _short(rows["key"])
+        met, fresh = [short[rows["often"].to_numpy(bool)]], [short[:0]]
+        for at in range(0, len(short), KEYS_AT_ONCE):
+            different, times = np.unique(short[at:at + KEYS_AT_ONCE], return_counts=True)
+            held = known.holds(different)
+            met.append(different[held | (times > 1)])
+            fresh.append(different[~held])
+            if not known.add(fresh[-1]):
+                raise ValueError("a cuckoo filter is too full: build the index anew with fewer KEYS_PER_SHARD")
+        learned = np.concatenate(fresh)
+        again = rows.loc[np.isin(short, np.concatenate(met)), "key"].drop_duplicates()
+        made = pd.DataFrame({"shard": [shard], "filter": [known.to_bytes()], "learned": [len(learned)], "key": [None], "fresh": [None]})
+        return pd.concat([made, pd.DataFrame({"shard": shard, "filter": None, "learned": None, "key": again,
+                                              "fresh": np.isin(_short(again), learned)})], ignore_index=True)
+
+    keys = references.select("key").mapInArrow(_count_in_batches, "key binary, often boolean")
+    return (filters.groupBy("shard").cogroup(_sharded(keys, shards).groupBy("shard"))
+            .applyInPandas(meet, "shard int, filter binary, learned long, key binary, fresh boolean"))
 
 
 def _changed(filters: DataFrame, keys: DataFrame, shards: int, add: bool) -> DataFrame:
@@ -125,24 +153,25 @@ class LineIndex:
     def insert(self, docs: DataFrame, min_chars: int = MIN_CHARS) -> LineIndex:
         """The index with further documents, whose ids must be new."""
         added = line_references(docs, min_chars).checkpoint()
-        counted = _counted(added)
-        references, new_keys, total = self.references.unionByName(added), counted, counted.count()
-        if self.shards:
-            maybe_held = _ask(counted.select("key"), self.filters, self.shards)
-            earlier = _counted(self.references.join(maybe_held, "key", "left_semi"))
-            new_keys = counted.join(earlier, "key", "left_anti")
-            counted = counted.unionByName(earlier).groupBy("key").agg(
-                F.min("owner").alias("owner"), F.sum("documents").alias("documents"))
-            total = self.keys + new_keys.count()
-        if total > self.shards * KEYS_PER_SHARD or not self.shards:
-            shards = 1 + 2 * total // KEYS_PER_SHARD
-            keys = references.select("key").distinct() if self.shards else counted
-            filters = _filters(keys, shards).checkpoint()
-        else:
-            shards, filters = self.shards, _changed(self.filters, new_keys, self.shards, add=True)
+        shards, filters, room = self.shards, self.filters, self.keys + added.count()
+        if not shards or room > shards * KEYS_PER_SHARD:
+            shards = 1 + 2 * room // KEYS_PER_SHARD
+            filters = _filters(self.references.select("key").distinct(), shards)
+        passed = pass_filters(added, filters, shards).checkpoint()
+        filters = passed.where("filter IS NOT NULL").select("shard", "filter")
+        met = passed.where("key IS NOT NULL").select("key", "fresh")
+        references = self.references.unionByName(added)
+        both = self.references.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False)))
+        counted = both.join(met, "key").groupBy("key").agg(
+            F.min("doc_id").alias("owner"), F.count("*").alias("documents"), F.bool_or(F.col("old") | F.col("fresh")).alias("held")
+        ).checkpoint()
+        mistaken = counted.where("NOT held").select("key")  # the filter took them for others and didn't learn them
+        if wrong := mistaken.count():
+            filters = _changed(filters, mistaken, shards, add=True)
         repeated = (self.repeated.join(counted, "key", "left_anti")
                     .unionByName(counted.where("documents > 1").select("key", "owner")).checkpoint())
-        return LineIndex(references, filters, repeated, shards, total)
+        learned = passed.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
+        return LineIndex(references, filters, repeated, shards, self.keys + learned + wrong)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """The index without the documents whose ids the column doc_id lists."""

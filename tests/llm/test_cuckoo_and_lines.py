@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 
+from roadlens.llm import line_dedup
 from roadlens.llm.cuckoo import CuckooFilter
 from roadlens.llm.line_dedup import LineIndex, without_repeated_lines
 
@@ -81,3 +82,19 @@ def test_insert_and_delete_are_reversible(spark):
 def test_text_digest_is_of_the_kept_text(spark):
     kept = result(without_repeated_lines(frame(spark, [(1, "é\nx")])))[1][0]
     assert hashlib.sha256(kept.encode()).hexdigest() == hashlib.sha256("é\nx".encode()).hexdigest()
+
+
+def test_only_keys_met_before_pass_the_filters(spark):
+    """Two hundred made-up lines of their own, and one that five documents share."""
+    docs = [(i, "\n".join(f"line {i} number {j} of its own" for j in range(20)) + ("\nshared by several" if i % 2 else ""))
+            for i in range(10)]
+    delivery = frame(spark, docs).repartition(3)
+    references = line_dedup.line_references(delivery)
+    empty = LineIndex.empty(spark)
+    passed = line_dedup.pass_filters(references, empty.filters, 2).collect()
+    shared = line_dedup._key(b"shared by several", 10)
+    assert shared in [bytes(r.key) for r in passed if r.key] and sum(r.key is not None for r in passed) < 5
+    assert sum(r.learned or 0 for r in passed) >= 197
+    index = empty.insert(delivery)
+    again = line_dedup.pass_filters(references, index.filters, index.shards)
+    assert again.where("key IS NOT NULL").count() == 201 == index.keys
