@@ -8,6 +8,9 @@ most ``max_bits`` of them, and linked documents form components.
   bits, at least ``blocks - max_bits`` blocks stay whole, so a pair shares the bucket of one
   such choice of blocks and no link is lost. More fingerprints mean more blocks and so
   narrower buckets, which keeps the work per fingerprint level.
+* Many slightly edited copies of one text share a bucket. Large buckets are cut into strips by the members'
+  distances to reference fingerprints: linked ones differ by ``max_bits`` at most in each distance, so they share
+  a strip or lie in neighbouring ones. Each further reference cuts finer, so no task gets a whole crowd.
 * In a bucket, a table holds each fingerprint's distances to many reference fingerprints.
   By the triangle inequality a pair whose distances to any reference differ by over
   ``max_bits`` can't be linked; survivors are verified bit by bit. The search spreads from
@@ -32,6 +35,8 @@ from roadlens.session import ensure_checkpoint_dir
 
 #: Reference fingerprints of the distance tables, drawn with a fixed seed.
 REFERENCES = np.random.default_rng(64).integers(0, 2**64, 24, np.uint64)
+#: Fingerprints of a bucket that are searched together; larger ones are cut by their distances to references.
+CROWD = 4096
 #: Hashes whose bits are counted at a time; bounds memory for very long texts.
 COUNTED_AT_ONCE = 1 << 16
 
@@ -111,11 +116,20 @@ def linked_groups(prints: DataFrame, max_bits: int) -> DataFrame:
             pa.list_(pa.list_(pa.int64())))
 
     kept_bits = F.explode(F.array(*map(F.lit, masks))).alias("mask")
-    buckets = (prints.select("fingerprint", kept_bits)
-               .groupBy("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
-               .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
-    found = buckets.select("mask", F.explode(groups("members")).alias("group"))
-    return found.select(F.xxhash64("mask", F.array_min("group")).alias("link"),
+    placed = prints.select("fingerprint", kept_bits).withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    # Checkpointed, so that both sides of the join are shuffled and a crowded bucket is split.
+    crowds = placed.groupBy("mask", "bits").agg(
+        F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("n > 1").checkpoint()
+    members = placed.join(crowds, ["mask", "bits"])
+    references = [F.col("low"), F.col("high"), *[F.lit(int(x)) for x in REFERENCES[:2].view(np.int64)]]
+    strips = [f"strip{i}" for i in range(len(references))]
+    for i, (name, reference) in enumerate(zip(strips, references)):
+        strip = F.floor(F.bit_count(F.col("fingerprint").bitwiseXOR(reference)) / (max_bits + 1))
+        members = members.withColumn(name, F.explode(F.when(
+            F.col("n") > CROWD * 4**i, F.array(strip, strip - 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    buckets = members.groupBy("mask", "bits", *strips).agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    found = buckets.select("mask", *strips, F.explode(groups("members")).alias("group"))
+    return found.select(F.xxhash64("mask", *strips, F.array_min("group")).alias("link"),
                         F.explode("group").alias("fingerprint"))
 
 
