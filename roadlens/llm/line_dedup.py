@@ -80,6 +80,14 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"key": counts.field("values"), "often": pa.array(counts.field("counts").to_numpy() > 1)})
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's references by key, before they are shuffled: the smallest id, their number, and if any is old."""
+    for batch in batches:
+        keys = pa.Table.from_batches([batch]).group_by("key").aggregate([("doc_id", "min"), ("doc_id", "count"), ("old", "any")])
+        keys = keys.select(["key", "doc_id_min", "doc_id_count", "old_any"]).rename_columns(["key", "owner", "documents", "old"])
+        yield from keys.to_batches()
+
+
 def pass_filters(references: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
     """Let a delivery's keys through the filters.
 
@@ -162,8 +170,10 @@ class LineIndex:
         met = passed.where("key IS NOT NULL").select("key", "fresh")
         references = self.references.unionByName(added)
         both = self.references.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False)))
-        counted = both.join(met, "key").groupBy("key").agg(
-            F.min("doc_id").alias("owner"), F.count("*").alias("documents"), F.bool_or(F.col("old") | F.col("fresh")).alias("held")
+        id_type = added.schema["doc_id"].dataType.simpleString()
+        partly = both.mapInArrow(_add_up, f"key binary, owner {id_type}, documents long, old boolean")
+        counted = partly.join(met, "key").groupBy("key").agg(
+            F.min("owner").alias("owner"), F.sum("documents").alias("documents"), F.bool_or(F.col("old") | F.col("fresh")).alias("held")
         ).checkpoint()
         mistaken = counted.where("NOT held").select("key")  # the filter took them for others and didn't learn them
         if wrong := mistaken.count():
