@@ -37,13 +37,13 @@ LEAF_BYTES = 16
 #: Boundary windows over this many bytes are merged with a heap.
 LONG_WINDOW = 64
 #: Leaves and windows a task remembers; they recur far more than whole words do.
-REMEMBERED_PARTS = 50_000
+REMEMBERED_PARTS = 30_000
 #: Words a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 120_000
 #: Longest word that is remembered.
 REMEMBERED_CHARS = 64
 #: Characters of texts that are encoded at a time.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 #: Ids that are decoded at a time.
 LEAF_IDS = 1 << 16
 #: More than any rank.

@@ -29,8 +29,8 @@ from roadlens.llm.tables import read_table, unused
 from roadlens.session import ensure_checkpoint_dir
 
 MIN_CHARS = 10
-#: Keys a filter is sized for. The number of shards follows from it, so a filter stays at two megabytes.
-KEYS_PER_SHARD = 500_000
+#: Keys a filter is sized for. The number of shards follows from it, so a filter stays at a megabyte.
+KEYS_PER_SHARD = 200_000
 #: Keys that go through a filter at a time.
 KEYS_AT_ONCE = 1 << 16
 _BLANK = b" \t\n\x0b\x0c\r"
@@ -203,9 +203,11 @@ class LineIndex:
         """
         @F.arrow_udf("struct<kept:string,total:long,dropped:long>")
         def cut(texts: pa.Array, drops: pa.Array) -> pa.Array:
-            return pa.array([_cut(text.as_py() or "", drop.as_py(), min_chars)
-                             for text, drop in zip(texts, drops)],
-                            pa.struct({"kept": pa.string(), "total": pa.int64(), "dropped": pa.int64()}))
+            kind = pa.struct({"kept": pa.string(), "total": pa.int64(), "dropped": pa.int64()})
+            parts = [pa.array([_cut(text.as_py() or "", drop.as_py(), min_chars)
+                               for text, drop in zip(texts[at:at + 256], drops[at:at + 256])], kind)
+                     for at in range(0, max(1, len(texts)), 256)]  # so that few texts are Python strings at a time
+            return pa.concat_arrays(parts)
 
         dropped = unused(docs, "dropped")
         drops = (self.references.join(self.repeated, "key").where("doc_id > owner")

@@ -31,7 +31,7 @@ WORD_FEATURES = 1 << 16
 STEPS = 24
 STATISTICS = 12
 FACTORS = 8
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 
 class _WordNumbers(dict):
