@@ -328,22 +328,40 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(known: BytePairCodec, texts: pa.Array) -> pa.ListArray:
+    ids, counts = bytearray(), np.zeros(len(texts) + 1, np.int64)
+    for number, packed in known.encode_all(text.as_py() or "" for text in texts):
+        ids += packed  # one buffer that grows: a batch's ids are in memory once
+        counts[number + 1] += len(packed) // 4
+    values = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), values)
+
+
 def encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
     """Token ids (array<int>) of a string column. NULL and empty texts have an empty array."""
     shared = spark.sparkContext.broadcast(rank_file)  # a vocabulary: about a megabyte, whatever the data
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        ids, counts = bytearray(), np.zeros(len(texts) + 1, np.int64)
-        for number, packed in codec(shared.value).encode_all(text.as_py() or "" for text in texts):
-            ids += packed  # one buffer that grows: a batch's ids are in memory once
-            counts[number + 1] += len(packed) // 4
-        values = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), values)
+        return _encoded(codec(shared.value), texts)
 
     return token_ids.asNondeterministic()(text)  # so that no plan encodes a text twice
 
 
+def encode_and_verify(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
+    """A struct of token_ids, as ``encode`` gives, and decodes_back: whether they decode to exactly the text's bytes."""
+    shared = spark.sparkContext.broadcast(rank_file)
+
+    @F.arrow_udf("struct<token_ids:array<int>,decodes_back:boolean>")
+    def verified(texts: pa.Array) -> pa.Array:
+        known = codec(shared.value)
+        ids = _encoded(known, texts)
+        same = [known.decode(own.values.to_numpy()) == (text.as_py() or "").encode() for own, text in zip(ids, texts)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["token_ids", "decodes_back"])
+
+    return verified.asNondeterministic()(text)
+
+
 def decode(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
     """The bytes (binary) that an array of token ids stands for; empty for NULL."""
     shared = spark.sparkContext.broadcast(rank_file)
