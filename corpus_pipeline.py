@@ -43,11 +43,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
-    rank_file = bpe.read_vocabulary()
-    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), rank_file)
-    decoded = bpe.decode(spark, F.col("token_ids"), rank_file)
-    return encoded.select("doc_id", "token_ids",
-                          (decoded == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes_back"))
+    encoded = bpe.encode_and_verify(spark, F.col("text"), bpe.read_vocabulary())
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.token_ids", "encoded.decodes_back")
 
 
 STAGES = [
