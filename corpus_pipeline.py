@@ -16,8 +16,18 @@ from roadlens.llm.tables import read_table, unused
 from roadlens.session import shared_path
 
 
+#: Texts that a Python worker gets at a time. Spark's 10,000 would be tens of megabytes, several times over.
+TEXTS_AT_ONCE = 1_000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """For this session; plans read the setting when they run."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    _use_small_batches(spark)
     score = unused(docs, "quality_score")
     scored = quality.with_quality(docs, read_table(spark, source_dir, "labels"), column=score)
     return scored.where(F.col(score) >= quality.KEEP_SCORE).select(docs.columns)
@@ -25,6 +35,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Every document, without the lines that an earlier one has; n_chars follows the text."""
+    _use_small_batches(spark)
     lines = unused(docs, "lines")
     cleaned = line_dedup.without_repeated_lines(docs, column=lines).withColumn("text", F.col(f"{lines}.kept"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -33,16 +44,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _use_small_batches(spark)
     return simhash.keep_first_of_each(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    _use_small_batches(spark)
     return decontaminate.without_contaminated(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
+    _use_small_batches(spark)
     encoded = bpe.encode_and_verify(spark, F.col("text"), bpe.read_vocabulary())
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.token_ids", "encoded.decodes_back")
 
