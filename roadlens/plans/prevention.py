@@ -71,7 +71,9 @@ def nearby_prior_crashes(crashes: DataFrame, within_km: float = 0.5, within_days
 
     Positions are points in space, cut into cubes twice as wide as the distance, and times are
     cut into periods. A crash asks only the cubes and periods that its surroundings touch (at
-    most eight and two), so the work follows the crashes that are near each other.
+    most eight and two), so the work follows the crashes that are near each other. Spark plans as if
+    the asking rows were not repeated and would send them whole to every task, so their join is told
+    to sort both sides instead.
     """
     known = current_crashes(crashes, "CRASH_TS", "LATITUDE", "LONGITUDE").where(
         "LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND NOT isnan(LATITUDE) AND NOT isnan(LONGITUDE) "
@@ -99,7 +101,7 @@ def nearby_prior_crashes(crashes: DataFrame, within_km: float = 0.5, within_days
     half_chord = (F.pow(F.sin((F.col("lat") - F.col("prior_lat")) / 2), 2)
                   + F.cos("lat") * F.cos("prior_lat") * F.pow(F.sin((F.col("lon") - F.col("prior_lon")) / 2), 2))
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half_chord)))
-    found = (asking.join(earlier, ["x", "y", "z", "period"])
+    found = (asking.hint("merge").join(earlier, ["x", "y", "z", "period"])
              .where((F.col("prior_at") < F.col("at")) & (F.col("prior_at") >= F.col("at") - period)
                     & (distance <= within_km))
              .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"),

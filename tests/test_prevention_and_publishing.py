@@ -96,3 +96,8 @@ def test_private_counts_add_up_and_are_unbiased(spark):
         deviation = 2 * 2**0.5 / epsilon  # of the noise on one city
         assert abs(sum(errors)) < 8 * deviation * len(errors)**0.5 * 2
         assert 0 < sum(e * e for e in errors) / len(errors) < 2 * deviation**2
+
+
+def test_crashes_repeated_for_their_surroundings_are_not_broadcast(spark):
+    plan = Pv.nearby_prior_crashes_job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "x#" in plan and "BroadcastHashJoin [x#" not in plan
