@@ -37,9 +37,10 @@ def cube_of(point: Column, side: float) -> Column:
 def touched_cubes(rows: DataFrame, point: str, reach: float, side: float, name: str) -> DataFrame:
     """``rows`` once for each cube that the surroundings of ``point`` touch, with the cube as column ``name``.
 
-    With cubes at least twice as wide as ``reach`` these are eight at most.
+    With cubes at least twice as wide as ``reach`` these are eight at most. Spark plans as if the rows were not
+    repeated and would send them whole to every task, so joins of them are told to sort both sides instead.
     """
     for i, c in enumerate("xyz"):
         place = F.col(point)[i]
         rows = rows.withColumn(f"_{c}", F.explode(F.sequence(F.floor((place - reach) / side), F.floor((place + reach) / side))))
-    return rows.withColumn(name, F.struct(*[F.col(f"_{c}").alias(c) for c in "xyz"])).drop("_x", "_y", "_z")
+    return rows.withColumn(name, F.struct(*[F.col(f"_{c}").alias(c) for c in "xyz"])).drop("_x", "_y", "_z").hint("merge")

@@ -7,7 +7,7 @@ anything drop out, so the graph shrinks quickly, and the loop ends when none is
 rounds' mappings are applied to each other, the last and smallest first.
 
 The graph is never expanded into left-left pairs, so a right node shared by very many
-left nodes costs linear, not quadratic, work. Each round's tables are checkpointed to the
+left nodes costs linear, not quadratic, work. Each round's tables are stored in the
 shared folder. That cuts the lineage, lets a lost executor be recovered from the last round,
 and gives every join a freshly shuffled side, so that Spark can split a giant component.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import ensure_checkpoint_dir
+from roadlens.session import stored
 
 
 def merged_nodes(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -25,26 +25,24 @@ def merged_nodes(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     ``component`` is the smallest left id of the node's component.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where("l IS NOT NULL AND r IS NOT NULL")
-    edges = edges.checkpoint()
+    edges = stored(edges)
     rounds: list[DataFrame] = []
     while True:
         smallest = edges.groupBy("r").agg(F.min("l").alias("low"), F.max("l").alias("high"))
-        links = smallest.where("low < high").select("r", "low").checkpoint()
+        links = stored(smallest.where("low < high").select("r", "low"))
         if links.isEmpty():
             break
         edges = edges.join(links, "r").select("l", "r", "low")
-        parents = edges.groupBy("l").agg(F.min("low").alias("parent")).checkpoint()
+        parents = stored(edges.groupBy("l").agg(F.min("low").alias("parent")))
         rounds.append(parents)
-        edges = edges.select("l", "r").join(parents, "l").select(F.col("parent").alias("l"), "r").distinct().checkpoint()
+        edges = stored(edges.select("l", "r").join(parents, "l").select(F.col("parent").alias("l"), "r").distinct())
     if not rounds:
         return edges.select(F.col("l").alias(left), F.col("l").alias("component")).limit(0)
     found = rounds.pop()
     while rounds:
         later = found.select(F.col("l").alias("parent"), F.col("parent").alias("next"))
-        found = rounds.pop().join(later, "parent", "left").select("l", F.coalesce("next", "parent").alias("parent"))
-        found = found.checkpoint()
+        found = stored(rounds.pop().join(later, "parent", "left").select("l", F.coalesce("next", "parent").alias("parent")))
     return found.select(F.col("l").alias(left), F.col("parent").alias("component"))
 
 

@@ -12,7 +12,7 @@ from roadlens.functions.geography import EARTH_RADIUS_KM, LOCATED, cube_of, grea
 from roadlens.operators.dedup import current_crashes
 from roadlens.operators.graph import merged_nodes
 from roadlens.plans.sqltext import CUR_SQL
-from roadlens.session import ensure_checkpoint_dir
+from roadlens.session import ensure_checkpoint_dir, stored
 from roadlens.sources.tables import CrashTables
 
 # ---------------------------------------------------------------------------------------
@@ -35,16 +35,15 @@ def crash_density_clusters(crashes: DataFrame, within_km: float = 0.5, min_crash
     spots of the other cells count their neighbours, and clusters are the components of a graph of cells,
     which has one link for each two cells that have a near pair of core spots.
     """
-    ensure_checkpoint_dir(crashes.sparkSession)
     reach = 2 * sin(within_km / EARTH_RADIUS_KM / 2) * (1 + 1e-9)
     cell_side, cube_side = reach / sqrt(3) * 0.999, 2 * reach
     reports = current_crashes(crashes, "LATITUDE", "LONGITUDE").where(LOCATED).select("CRASH_ID", "LATITUDE", "LONGITUDE")
     spots = reports.groupBy("LATITUDE", "LONGITUDE").agg(F.count(F.lit(1)).alias("n"), F.min("CRASH_ID").alias("first_id"))
     spots = spots.select("*", F.radians("LATITUDE").alias("lat"), F.radians("LONGITUDE").alias("lon"))
-    spots = spots.withColumn("point", unit_point(F.col("lat"), F.col("lon"))).select(
-        "*", cube_of(F.col("point"), cell_side).alias("cell"), cube_of(F.col("point"), cube_side).alias("cube")).checkpoint()
+    spots = stored(spots.withColumn("point", unit_point(F.col("lat"), F.col("lon"))).select(
+        "*", cube_of(F.col("point"), cell_side).alias("cell"), cube_of(F.col("point"), cube_side).alias("cube")))
     full = spots.groupBy("cell").agg(F.sum("n").alias("held")).where(F.col("held") >= min_crashes)
-    spots = spots.join(full, "cell", "left").checkpoint()
+    spots = stored(spots.join(full, "cell", "left"))
 
     thin = spots.where("held IS NULL")
     asking = touched_cubes(thin.select("first_id", "lat", "lon", "point"), "point", reach, cube_side, "cube")
@@ -52,12 +51,12 @@ def crash_density_clusters(crashes: DataFrame, within_km: float = 0.5, min_crash
             .groupBy("a.first_id").agg(F.sum("b.n").alias("around")).where(F.col("around") >= min_crashes))
     core = (spots.where("held IS NOT NULL").select("first_id")
             .unionByName(near.select("first_id")).withColumn("core", F.lit(True)))
-    spots = spots.join(core, "first_id", "left").withColumn("core", F.col("core").isNotNull()).checkpoint()
+    spots = stored(spots.join(core, "first_id", "left").withColumn("core", F.col("core").isNotNull()))
 
     # A cell is named by its smallest core crash, so the smallest name of a component is its cluster's id.
     cores = spots.where("core").select("cell", "cube", "lat", "lon", "point", "first_id")
     cells = cores.groupBy("cell").agg(F.min("first_id").alias("name"))
-    named = cores.join(cells, "cell").checkpoint()
+    named = stored(cores.join(cells, "cell"))
     places = cells.select("name", *[((F.col(f"cell.{c}") + 0.5) * cell_side).alias(c) for c in "xyz"])
     places = places.select("name", F.array("x", "y", "z").alias("middle"))
     places = places.withColumn("cube", cube_of(F.col("middle"), 2 * cube_side))
@@ -72,8 +71,8 @@ def crash_density_clusters(crashes: DataFrame, within_km: float = 0.5, min_crash
     edges = linked.select(F.col("other").alias("cell"), F.col("name").alias("hub")).unionByName(
         cells.select(F.col("name").alias("cell"), F.col("name").alias("hub")))
     merged = merged_nodes(edges, "cell", "hub").withColumnRenamed("cell", "name")
-    clusters = named.join(merged, "name", "left").select(
-        "first_id", "cube", "lat", "lon", F.coalesce("component", "name").alias("cluster_id")).checkpoint()
+    clusters = stored(named.join(merged, "name", "left").select(
+        "first_id", "cube", "lat", "lon", F.coalesce("component", "name").alias("cluster_id")))
 
     border = touched_cubes(thin.join(near, "first_id", "left_anti").select("first_id", "lat", "lon", "point"), "point",
                            reach, cube_side, "cube")
@@ -82,9 +81,9 @@ def crash_density_clusters(crashes: DataFrame, within_km: float = 0.5, min_crash
                .agg(F.min(F.struct("km", "b.first_id", "b.cluster_id")).alias("nearest"))
                .select("first_id", F.col("nearest.cluster_id").alias("cluster_id")))
     members = clusters.select("first_id", "cluster_id").unionByName(joining)
-    spots = spots.select("LATITUDE", "LONGITUDE", "first_id", "n", "core").join(members, "first_id", "left").checkpoint()
+    spots = stored(spots.select("LATITUDE", "LONGITUDE", "first_id", "n", "core").join(members, "first_id", "left"))
     sizes = spots.where("cluster_id IS NOT NULL").groupBy("cluster_id").agg(F.sum("n").alias("cluster_size"))
-    found = spots.join(sizes, "cluster_id", "left").drop("n", "first_id").checkpoint()
+    found = stored(spots.join(sizes, "cluster_id", "left").drop("n", "first_id"))
     return reports.join(found, ["LATITUDE", "LONGITUDE"]).select("CRASH_ID", "core", "cluster_id", "cluster_size")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.dedup import dedup_by_key
+from roadlens.operators.graph import merged_nodes
 from roadlens.operators.pairs import pair_counts
 from roadlens.operators.ranking import dense_rank_band, top_k
 
@@ -83,3 +84,11 @@ def test_heavy_hitters_keep_their_guarantee(spark, tail, heavy, partitions):
             assert v not in got
         if v in got:
             assert c - n / 251 <= got[v] <= c
+
+
+def test_estimates_do_not_grow_with_the_rounds_of_a_long_chain(spark):
+    """Each link of a chain in order takes a round. The estimated size must stay one that can be reckoned with."""
+    links = spark.createDataFrame([(i + k, i) for i in range(6) for k in (0, 1)], "l long, r long")
+    merged = merged_nodes(links, "l", "r")
+    assert {tuple(r) for r in merged.collect()} == {(i, 0) for i in range(7)}
+    assert merged._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
