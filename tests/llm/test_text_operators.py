@@ -196,7 +196,7 @@ def test_parts_of_passages_and_short_items_are_found(spark):
     got = decontaminate.find_passages(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (3, 8), (5, 7)]
     kept = decontaminate.without_contaminated(docs, items).collect()
-    assert sorted(r.doc_id for r in kept) == [2, 3, 4]
+    assert sorted(r.doc_id for r in kept) == [2, 4]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
