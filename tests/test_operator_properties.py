@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadlens.operators.dedup import dedup_by_key
 from roadlens.operators.graph import merged_nodes
 from roadlens.operators.pairs import pair_counts
+from roadlens.operators.quality import duplicate_rows
 from roadlens.operators.ranking import dense_rank_band, top_k
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -92,3 +93,12 @@ def test_estimates_do_not_grow_with_the_rounds_of_a_long_chain(spark):
     merged = merged_nodes(links, "l", "r")
     assert {tuple(r) for r in merged.collect()} == {(i, 0) for i in range(7)}
     assert merged._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
+def test_copies_are_counted_without_shuffling_whole_rows(spark):
+    """Made-up rows that are easily confused: NULL, the sign that stands for it, and texts split in another place."""
+    rows = [("a", "bc", 0.0), ("ab", "c", 0.0), ("a", "bc", -0.0), (None, "-", 1.5), ("-", None, 1.5), (None, "-", 1.5), ("", None, None)]
+    df = spark.createDataFrame(rows, "first string, second string, number double")
+    counted = duplicate_rows(df, "made_up")
+    assert tuple(counted.first()) == ("made_up", 7, df.distinct().count(), 2)
+    assert "hashpartitioning(first#" not in counted._jdf.queryExecution().executedPlan().toString()
