@@ -121,3 +121,14 @@ def test_empty_inputs_give_zero_counts_and_no_ranked_rows(spark):
     assert rows(R.insured_severe_no_property_damage(u, d)) == [(0,)]
     assert rows(R.top_speeding_makes(p, u, c)) == []
     assert rows(R.makes_by_injury_rank(u)) == []
+
+
+def test_copies_are_left_out_without_shuffling_whole_vehicle_rows(spark, scratch_dir):
+    """The plans run over stored tables, as Spark simplifies those over empty ones."""
+    for name in ("units", "persons"):
+        spark.createDataFrame([], S.TABLES[name]).write.parquet(f"{scratch_dir}/{name}")
+    units, persons = (spark.read.schema(S.TABLES[name]).parquet(f"{scratch_dir}/{name}") for name in ("units", "persons"))
+    for report in (R.top_ethnicity_per_body_style, R.top_makes_airbag_deaths):
+        plan = report(persons, units)._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+        assert shuffles and not any("VIN#" in line for line in shuffles)
