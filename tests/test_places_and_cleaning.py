@@ -194,3 +194,10 @@ def test_hotspots_leave_out_positions_that_are_no_numbers(spark):
     found = ml.crash_hotspot_kmeans(reports_at(spark, [(30.0, -97.0), (31.0, -98.0), (math.nan, 1.0), (None, 2.0)]), k=2)
     assert sorted((round(r.center_lat), r.crash_count) for r in found.collect()) == [(30, 1), (31, 1)]
     assert ml.crash_hotspot_kmeans(reports_at(spark, [(math.nan, 1.0)])).collect() == []
+
+
+def test_vehicle_ids_meet_by_hashes_only(spark, scratch_dir):
+    spark.createDataFrame([], S.UNITS).write.parquet(f"{scratch_dir}/units")
+    plan = mistyped_vehicle_ids(spark.read.schema(S.UNITS).parquet(f"{scratch_dir}/units"))._jdf.queryExecution().executedPlan()
+    grouped = [line for line in plan.toString().splitlines() if "hashpartitioning(left" in line]
+    assert grouped and not any("VEH_MAKE_ID#" in line for line in grouped)
