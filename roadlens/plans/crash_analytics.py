@@ -9,6 +9,9 @@ Calendar parts are taken in UTC (:mod:`roadlens.functions.calendar`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +58,12 @@ def speeding_crash_ids(charges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def crash_facts(crashes: DataFrame, units: DataFrame, persons: DataFrame, damages: DataFrame,
-                charges: DataFrame) -> DataFrame:
-    """One summary row per crash: current report plus vehicle, person, damage and charge facts."""
+                charges: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+    """One summary row per crash: current report plus vehicle, person, damage and charge facts.
+
+    ``keep`` is applied to each table's facts before they are joined. Given :func:`~roadlens.session.stored`, no task
+    has to hold the rows of all five tables at once.
+    """
     cur = current_crashes(crashes, "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID").select(
         "CRASH_ID", "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID")
     u = units.groupBy("CRASH_ID").agg(
@@ -68,8 +75,7 @@ def crash_facts(crashes: DataFrame, units: DataFrame, persons: DataFrame, damage
         F.sum(F.coalesce(F.col("DEATH_CNT"), F.lit(0))).cast("long").alias("death_count"))
     d = dedup_rows(damages).groupBy("CRASH_ID").agg(_count().alias("damage_rows"))
     c = dedup_rows(charges).groupBy("CRASH_ID").agg(_count().alias("charge_count"))
-    out = cur.join(u, "CRASH_ID", "left").join(p, "CRASH_ID", "left") \
-             .join(d, "CRASH_ID", "left").join(c, "CRASH_ID", "left")
+    out = reduce(lambda a, b: a.join(b, "CRASH_ID", "left"), map(keep, (cur, u, p, d, c)))
     return out.select(
         "CRASH_ID", "CRASH_TS", "CNTY_ID", "CRASH_SEV_ID",
         *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)

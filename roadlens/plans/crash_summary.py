@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from roadlens import schema as S
 from roadlens.plans.crash_analytics import crash_facts
-from roadlens.session import ensure_checkpoint_dir
+from roadlens.session import ensure_checkpoint_dir, stored
 from roadlens.sources.keyed_table import KeyedTable, read_parquet_or_empty
 
 
@@ -57,7 +57,8 @@ class CrashSummary:
             return rows.where(in_range).join(touched, "CRASH_ID", "left_semi")
 
         facts = F.struct(*self.columns)
-        now = crash_facts(*[of_touched(self._rows(name)) for name in S.TABLES]).select("CRASH_ID", facts.alias("now"))
+        now = crash_facts(*[of_touched(self._rows(name)) for name in S.TABLES], keep=stored)
+        now = now.select("CRASH_ID", facts.alias("now"))
         before = of_touched(self.read()).select("CRASH_ID", facts.alias("before"))
         different = now.join(before, "CRASH_ID", "left").where(~F.col("now").eqNullSafe(F.col("before")))
         revision = self._summary.next_batch_id()

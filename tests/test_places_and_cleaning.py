@@ -16,6 +16,7 @@ from roadlens.plans import cleaning, ml, places, protection
 from roadlens.plans.crash_analytics import crash_facts_job
 from roadlens.plans.crash_summary import CrashSummary
 from roadlens.plans.vehicle_ids import mistyped_vehicle_ids
+from roadlens.sources.keyed_table import KeyedTable
 from roadlens.sources.tables import CrashTables
 
 CASES = {
@@ -201,3 +202,16 @@ def test_vehicle_ids_meet_by_hashes_only(spark, scratch_dir):
     plan = mistyped_vehicle_ids(spark.read.schema(S.UNITS).parquet(f"{scratch_dir}/units"))._jdf.queryExecution().executedPlan()
     grouped = [line for line in plan.toString().splitlines() if "hashpartitioning(left" in line]
     assert grouped and not any("VEH_MAKE_ID#" in line for line in grouped)
+
+
+def test_summary_joins_stored_facts(spark, scratch_dir, monkeypatch):
+    plans, merge = [], KeyedTable.merge
+
+    def noting(table, batch, batch_id):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        return merge(table, batch, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "merge", noting)
+    tables = CrashTables(spark, data_dir("sf0.01"))
+    CrashSummary(spark, scratch_dir).apply("all", {name: tables.table(name) for name in S.TABLES})
+    assert plans[0].count("Aggregate") <= 1  # that of the summary so far, and none over the tables' rows
