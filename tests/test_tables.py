@@ -22,3 +22,11 @@ def test_reordered_extra_and_missing_columns(spark, scratch_dir):
     assert sorted(tuple(r) for r in charges.collect())[0] == (10, 1, 2, "SPEEDING", None, "X")
     # The extra column takes part in full-row de-duplication.
     assert dedup_rows(charges).count() == 2
+
+
+def test_whole_rows_are_not_gathered_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "x")] * 20_000 + [(3, "x")], "a int, b string")
+    distinct = dedup_rows(rows)
+    assert sorted(map(tuple, distinct.collect()), key=str) == [(1, None), (2, "x"), (3, "x")]
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.split("== Initial Plan ==")[-1].split("Exchange")[1]
