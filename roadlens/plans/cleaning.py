@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens import schema as S
+from roadlens.operators.dedup import merge_near_copies
 from roadlens.plans.sqltext import current_crashes_sql, units_by_key_sql
-from roadlens.session import shared_path
+from roadlens.session import shared_path, stored
 from roadlens.sources.tables import CrashTables
 
 #: Why a row is set aside, in the order in which the reasons apply.
@@ -61,9 +62,13 @@ class CleanExtract:
             rows(F.col("_reason") == CLEAN, "rows_out"))
 
 
-def _without_copies(rows: DataFrame) -> DataFrame:
-    """Each different row once, with ``_times``, how often it stands there. Copies are counted before the shuffle."""
-    return rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_times"))
+def _without_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each different row once, with ``_times``, how often it stands there.
+
+    Rows are shuffled by ``keys`` only, so that versions of a key can be compared without another shuffle.
+    """
+    return (merge_near_copies(rows).repartition(*[F.col(f"`{c}`") for c in keys])
+            .groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.sum("_times").alias("_times")))
 
 
 def _mark_versions(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -71,11 +76,18 @@ def _mark_versions(rows: DataFrame, keys: list[str], order: list[Column]) -> Dat
     return rows.withColumn("_reason", F.when(place > 1, "versions"))
 
 
-def _mark_missing(rows: DataFrame, keys: list[str], known: DataFrame, reason: str, exempt: Column) -> DataFrame:
-    """Give rows whose keys aren't in ``known`` (each key once) the reason, unless they have one."""
-    found = rows.join(known.select(*keys, F.lit(True).alias("_known")), keys, "left")
-    missing = F.col("_reason").isNull() & F.col("_known").isNull() & ~exempt
-    return found.withColumn("_reason", F.when(missing, reason).otherwise(F.col("_reason"))).drop("_known")
+def _mark_missing(marked: DataFrame, rows: DataFrame, keys: list[str], known: DataFrame, reason: str,
+                  exempt: Column) -> DataFrame:
+    """Give marked ``rows`` whose keys aren't in ``known`` the reason, unless they have one.
+
+    The missing keys are found and stored first. They are few, as a rule, and then whole rows needn't be shuffled.
+    The known keys are many but pack well, so Spark would take them for a small table and broadcast them.
+    """
+    missing = stored(rows.select(*keys).distinct().join(known.select(*keys).hint("merge"), keys, "left_anti"))
+    found = marked.join(missing.withColumn("_missing", F.lit(True)), keys, "left")
+    absent = reduce(Column.__or__, [F.col(k).isNull() for k in keys], F.col("_missing").isNotNull())
+    return found.withColumn("_reason", F.when(F.col("_reason").isNull() & absent & ~exempt, reason)
+                            .otherwise(F.col("_reason"))).drop("_missing")
 
 
 def clean_extract(tables: CrashTables, folder: str) -> CleanExtract:
@@ -90,19 +102,20 @@ def clean_extract(tables: CrashTables, folder: str) -> CleanExtract:
     never = F.lit(False)
     for name in S.TABLES:
         rows = tables.table(name)
-        columns, marked = rows.columns, _without_copies(rows)
+        columns = rows.columns
+        keys = {"crashes": ["CRASH_ID"], "units": ["CRASH_ID", "UNIT_NBR"]}.get(name, columns)
+        marked = _without_copies(rows, keys)
         if name == "crashes":
             rest = [F.col(c) for c in columns if c not in ("CRASH_ID", "RECEIVED_TS")]
-            marked = _mark_versions(marked, ["CRASH_ID"], [F.desc("RECEIVED_TS"), *rest])
+            marked = _mark_versions(marked, keys, [F.desc("RECEIVED_TS"), *rest])
         elif name == "units":
-            keys = ["CRASH_ID", "UNIT_NBR"]
             marked = _mark_versions(marked, keys, [F.asc_nulls_first(c) for c in columns if c not in keys])
         else:
             marked = marked.withColumn("_reason", F.lit(None).cast("string"))
         if name != "crashes":
-            marked = _mark_missing(marked, ["CRASH_ID"], result.table("crashes"), "no_report", never)
+            marked = _mark_missing(marked, rows, ["CRASH_ID"], result.table("crashes"), "no_report", never)
         if name in ("persons", "charges"):
-            marked = _mark_missing(marked, ["CRASH_ID", "UNIT_NBR"], result.table("units"), "no_vehicle",
+            marked = _mark_missing(marked, rows, ["CRASH_ID", "UNIT_NBR"], result.table("units"), "no_vehicle",
                                    F.col("UNIT_NBR").isNull())
         first = F.struct(F.coalesce("_reason", F.lit(CLEAN)).alias("_reason"), F.lit(1).cast("long").alias("_times"))
         others = F.struct(F.lit("copies").alias("_reason"), (F.col("_times") - 1).alias("_times"))

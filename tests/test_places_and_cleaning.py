@@ -215,3 +215,25 @@ def test_summary_joins_stored_facts(spark, scratch_dir, monkeypatch):
     tables = CrashTables(spark, data_dir("sf0.01"))
     CrashSummary(spark, scratch_dir).apply("all", {name: tables.table(name) for name in S.TABLES})
     assert plans[0].count("Aggregate") <= 1  # that of the summary so far, and none over the tables' rows
+
+
+def test_cleaning_shuffles_whole_rows_once(spark, scratch_dir, monkeypatch):
+    plans = []
+    writer = type(spark.range(1)).write.fget
+
+    def noting(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return writer(df)
+
+    monkeypatch.setattr(type(spark.range(1)), "write", property(noting))
+    cleaning.clean_extract(CrashTables(spark, data_dir("sf0.01")), scratch_dir)
+    whole = [plan for plan in plans if "VEH_TRVL_DIR_ID" in plan and "Window" in plan]
+    assert [plan.count("Exchange hashpartitioning") for plan in whole] == [1]
+
+
+def test_cleaning_counts_a_row_sent_very_often(spark, scratch_dir):
+    often = [{"CRASH_ID": 1, "CHARGE": None}] * 30_000 + [{"CRASH_ID": i, "CHARGE": "SPEEDING"} for i in range(9)]
+    tables = Tables(spark, charges=often, crashes=[{"CRASH_ID": i} for i in (1, 2)])
+    result = cleaning.clean_extract(tables, scratch_dir)
+    counts = {r.table_name: r for r in result.summary().collect()}["charges"]
+    assert (counts.rows_in, counts.copies, counts.no_report, counts.rows_out) == (30_009, 29_999, 7, 3)
