@@ -200,7 +200,7 @@ FROM k LEFT JOIN c USING (category)
 
 def casualty_rollup_make_body(units: DataFrame) -> DataFrame:
     """Deaths and injuries per (make, body style), per make and in total (a rollup)."""
-    kept = units_by_key(units)
+    kept = units_by_key(units, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "TOT_INJRY_CNT", "DEATH_CNT")
     out = kept.rollup(F.col("VEH_MAKE_ID").alias("make"), F.col("VEH_BODY_STYL_ID").alias("body_style")).agg(
         F.grouping_id().alias("_gid"), _count().alias("units"),
         F.coalesce(F.sum("DEATH_CNT"), F.lit(0)).cast("long").alias("deaths"),

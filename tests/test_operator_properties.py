@@ -3,12 +3,16 @@ ties and repeated rows)."""
 
 from __future__ import annotations
 
+import hashlib
+from unittest.mock import patch
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.dedup import dedup_by_key
+from roadlens.operators import dedup
+from roadlens.operators.dedup import columns_by_key, dedup_by_key, units_by_key
 from roadlens.operators.graph import merged_nodes
 from roadlens.operators.pairs import pair_counts
 from roadlens.operators.quality import duplicate_rows
@@ -52,6 +56,37 @@ def test_keyed_survivor_is_the_smallest_row_nulls_first(spark, rows):
     assert got == sorted(map(str, naive.collect()))
 
 
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 2), labels, st.one_of(st.none(), st.integers(0, 3)), labels), max_size=30),
+       st.sampled_from([1, 8, 2**27]))
+def test_columns_of_keyed_survivors_are_those_of_the_whole_rows(spark, rows, marks):
+    df = spark.createDataFrame(rows, "k int, l int, a string, b int, c string").repartition(3)
+    with patch.object(dedup, "MARKS", marks):  # with few marks, keys share them
+        got = columns_by_key(df, ["k", "l"], ["b", "c"]).collect()
+    assert sorted(map(str, got)) == sorted(map(str, dedup_by_key(df, ["k", "l"]).select("k", "l", "b", "c").collect()))
+
+
+def _shuffled_bytes(plan) -> int:
+    """Bytes of all rows that the stages of an executed plan shuffled."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    return own + sum(_shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_whole_vehicles_are_shuffled_only_where_their_versions_disagree(spark):
+    """Of 1,000 vehicles with a long text, one came in two versions."""
+    vehicles = spark.range(1001).selectExpr(
+        "id % 1000 AS CRASH_ID", "1 AS UNIT_NBR", "repeat(sha2(string(id), 512), 50) AS note", "id AS n")
+    kept = units_by_key(vehicles, "n")
+    first = min((0, 1000), key=lambda i: hashlib.sha512(str(i).encode()).hexdigest())
+    assert sorted(r.n for r in kept.collect()) == sorted([first, *range(1, 1000)])
+    assert 0 < _shuffled_bytes(kept._jdf.queryExecution().executedPlan()) < 200_000  # the texts take 6.4 MB
+
+
 @SETTINGS
 @given(st.lists(st.tuples(labels, st.integers(0, 4)), max_size=20, unique_by=lambda r: r[0]))
 def test_top_k_breaks_ties_by_the_smaller_label(spark, rows):
